@@ -1,0 +1,170 @@
+"""Graph algorithms on tables of ``source`` and ``target`` ids.
+
+Each step aggregates before it shuffles and joins through :func:`lookup`, so a hub's neighbours
+never gather in one task. Each step's result is a written table, which keeps plans short and
+lets a job go on after the loss of an executor.
+"""
+
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripstar.operators.lookup import is_small, lookup
+from tripstar.scratch import materialize, materialize_and_measure
+
+_LEVELS_PER_TABLE = 16
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with a ``component`` label that it shares with all nodes linked to it.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Every node takes the
+    name of its neighbour with the lowest hash, which shrinks any graph by a constant factor on
+    average, so even a long chain needs only a logarithmic number of ever smaller steps. The
+    label is the id of an arbitrary node of the component.
+    """
+    renamings = []
+    for step in count():
+        renaming = materialize(_lowest_neighbours(edges, seed=step))
+        renamings.append(renaming)
+        edges, remaining = materialize_and_measure(_contract(edges, renaming), F.count("*"))
+        if not remaining:
+            break
+
+    # From the smallest graph back to the first, so that each large table is shuffled only once.
+    later: list[DataFrame] = []
+    for renaming in reversed(renamings[1:]):
+        later = [renaming, *later] if is_small(renaming) else [_follow(renaming, later)]
+    return _follow(renamings[0], later)
+
+
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """The ``score`` of each ``node``. Repeated edges add weight; dead ends feed all nodes.
+
+    A score is ``base + damping * received``, with the same base for all nodes. Only the nodes
+    that both receive and send can pass on more than the base, and most places are visited just
+    once. So all iterations but the last run on those relay nodes alone.
+    """
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration.")
+    links = _weighted_links(edges)
+    ends = links.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("source").alias("node"), F.lit(None).cast("double").alias("share")),
+                F.struct(F.col("target").alias("node"), "share"),
+            )
+        )
+    )
+    nodes, (node_count, senders) = materialize_and_measure(
+        ends.groupBy("node").agg(
+            F.sum("share").alias("inflow"), F.bool_or(F.isnull("share")).alias("sends")
+        ),
+        F.array(F.count("*"), F.count_if("sends")),
+    )
+    if not node_count:
+        return nodes.select("node", F.col("inflow").alias("score"))
+
+    relays = materialize(nodes.where(F.col("sends") & F.isnotnull("inflow")))
+    relay_ids = relays.select(F.col("node").alias("target"))
+    relay_links = materialize(lookup(links, relay_ids, "target", "left_semi", spread_by="source"))
+
+    base, relayed = 1 / node_count, 0.0
+    received = relays.select("node", F.lit(0.0).alias("received"))
+    for remaining in reversed(range(iterations)):
+        passed_on = senders * base + damping * relayed
+        if remaining:
+            step = _pass_scores(relays, relay_links, received, base, damping)
+            total = F.coalesce(F.sum("received"), F.lit(0.0))
+            received, relayed = materialize_and_measure(step, total)
+        else:
+            received = _pass_scores(nodes, links, received, base, damping)
+        base = (1 - damping * passed_on) / node_count
+    return received.select("node", (base + damping * F.col("received")).alias("score"))
+
+
+def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each ``node`` that the starts reach, its fewest ``hops`` and its lowest ``previous`` node.
+
+    A breadth-first search: one step per hop, until a step finds nothing new.
+    """
+    legs = materialize(edges.where(F.col("source") != F.col("target")).distinct())
+    frontier, found = materialize_and_measure(
+        starts.select("node", F.lit(0).alias("hops"), F.lit(None).cast("bigint").alias("previous")),
+        F.count("*"),
+    )
+    levels = [frontier]
+    for hops in count(1):
+        reached = reduce(DataFrame.union, levels)
+        if not found:
+            return reached
+        if len(levels) == _LEVELS_PER_TABLE:
+            reached = materialize(reached)
+            levels = [reached]
+        sources = frontier.select(F.col("node").alias("source"))
+        onward = (
+            lookup(legs, sources, "source", "left_semi", spread_by="target")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.lit(hops).alias("hops"), F.min("source").alias("previous"))
+            .join(reached, "node", "left_anti")
+        )
+        frontier, found = materialize_and_measure(onward, F.count("*"))
+        levels.append(frontier)
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours has the lowest hash."""
+    source_wins = F.xxhash64(F.lit(seed), "source") <= F.xxhash64(F.lit(seed), "target")
+    offers = edges.select(
+        F.explode(F.array("source", "target")).alias("node"),
+        F.when(source_wins, F.col("source")).otherwise(F.col("target")).alias("offer"),
+    )
+    lowest = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
+    return offers.groupBy("node").agg(lowest.alias("component"))
+
+
+def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+    """The distinct edges that remain between different names."""
+    renamed = edges
+    for end, other in (("source", "target"), ("target", "source")):
+        names = renaming.toDF(end, f"new_{end}")
+        renamed = lookup(renamed, names, end, "inner", spread_by=other, keys_from=edges)
+    ends = ("new_source", "new_target")
+    between = renamed.where(F.col("new_source") != F.col("new_target"))
+    ordered = between.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+    return ordered.distinct()
+
+
+def _follow(renaming: DataFrame, later: list[DataFrame]) -> DataFrame:
+    """Carry a renaming through the later ones. A name that none of them lists is final."""
+    if not later:
+        return renaming
+    followed = renaming
+    for step in later:
+        names = step.toDF("component", "next")
+        followed = lookup(followed, names, "component", spread_by="node", keys_from=renaming)
+        followed = followed.select("node", F.coalesce("next", "component").alias("component"))
+    return materialize(followed)
+
+
+def _weighted_links(edges: DataFrame) -> DataFrame:
+    """Distinct edges, each with its ``share`` of the edges that leave its source."""
+    counted = materialize(edges.groupBy("source", "target").count())
+    totals = counted.groupBy("source").agg(F.sum("count").alias("total"))
+    weighted = lookup(counted, totals, "source", "inner", spread_by="target")
+    share = (F.col("count") / F.col("total")).alias("share")
+    return materialize(weighted.select("source", "target", share))
+
+
+def _pass_scores(
+    nodes: DataFrame, links: DataFrame, received: DataFrame, base: float, damping: float
+) -> DataFrame:
+    """What each of the nodes receives in the next iteration."""
+    from_base = nodes.select("node", (F.coalesce("inflow", F.lit(0.0)) * base).alias("amount"))
+    senders = received.withColumnRenamed("node", "source")
+    relayed = lookup(links, senders, "source", "inner", spread_by="target").select(
+        "target", damping * F.col("received") * F.col("share")
+    )
+    return from_base.union(relayed).groupBy("node").agg(F.sum("amount").alias("received"))
