@@ -3,9 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from tests.batches import STAR_ROWS
 from tests.odd_tables import ODD_TABLES
 from tests.support import settings, write_tables
 from tripstar.session import build_session
+from tripstar.sources.tables import STAR_TABLES, writable_warehouse
+from tripstar.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +56,18 @@ def root(tmp_path) -> str:
     return str(tmp_path / "warehouse")
 
 
+@pytest.fixture
+def plain_star(tmp_path) -> str:
+    """A plain folder with the tables that the hand-written uploads give."""
+    return write_tables(tmp_path / "plain", dict(zip(STAR_TABLES, STAR_ROWS)))
+
+
+@pytest.fixture
+def stocked(spark, plain_star, root) -> Warehouse:
+    """A warehouse that starts from those tables."""
+    return writable_warehouse(spark, plain_star, root)
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Plan joins the way they are planned when no table is small."""

@@ -103,6 +103,7 @@ def _raw_trips() -> list[tuple]:
 
 def _locations() -> list[tuple]:
     points = [POINTS[0], *POINTS[7::2], ("-0.0", "0.000"), (None, "1"), (None, "1"), ("", "")]
+    points += [("1.01", "10.07"), ("21.3", "-47.97"), ("-150", "7")]
     ids = [-4, *range(2, 2 * len(points) - 2, 2), 2**33]
     regions = ["Alder", None, "r" * 120, "", *(pick(REGIONS) for _ in points)]
     return [(id_, region, y, x) for id_, region, (x, y) in zip(ids, regions, points)]

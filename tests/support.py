@@ -1,16 +1,21 @@
 """Helpers for writing small tables and for comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.schema import Table
+from tripstar.sources.files import SharedPath
+from tripstar.sources.tables import Star, Store
 from tripstar.statements import sql_statement
 
 ARROW_TYPES = {
@@ -63,6 +68,17 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in order])
 
 
+def star_rows(store: Store) -> list[list[tuple]]:
+    return [rows_of(rows) for rows in Star.of(store)]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        with redirect_stdout(io.StringIO()) as printed:
+            rows.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     for got, wanted in zip(actual, expected):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
@@ -88,6 +104,27 @@ def settings(spark: SparkSession, changes: Mapping[str, str]):
             spark.conf.set(name, value)
 
 
+def stopping_before_commit():
+    """Expect a crash once a job has written its files, just before they would take effect."""
+    return _stopping(lambda path, text: None)
+
+
+def stopping_after_commit():
+    """Expect a crash right after a commit, before the job could take note of it."""
+    return _stopping(SharedPath.publish_text)
+
+
+@contextmanager
+def _stopping(last_step):
+    def crash(path, text):
+        last_step(path, text)
+        raise RuntimeError("simulated crash")
+
+    with patch.object(SharedPath, "publish_text", crash):
+        with pytest.raises(Exception, match="simulated crash"):
+            yield
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

@@ -10,11 +10,22 @@ from tripstar.plans.ingest.dry_runs import (
     validate_trip_rows,
 )
 from tripstar.plans.ingest.files import check_trip_csv, ingest_csv_files, read_trip_csv
-from tripstar.plans.ingest.members import upsert_datasources, upsert_locations
+from tripstar.plans.ingest.members import (
+    distinct_datasources,
+    distinct_locations,
+    upsert_datasources,
+    upsert_destinations,
+    upsert_locations,
+    upsert_origins,
+)
+from tripstar.plans.ingest.setup import create_star_schema
 from tripstar.plans.ingest.uploads import ingest_trips, load_and_answer_questions
 
 __all__ = [
     "check_trip_csv",
+    "create_star_schema",
+    "distinct_datasources",
+    "distinct_locations",
     "ingest_csv_files",
     "ingest_into_database",
     "ingest_report",
@@ -27,6 +38,8 @@ __all__ = [
     "resolve_trip_keys",
     "stage_trips",
     "upsert_datasources",
+    "upsert_destinations",
     "upsert_locations",
+    "upsert_origins",
     "validate_trip_rows",
 ]

@@ -1,4 +1,4 @@
-"""Maintaining one dimension alone, without loading any trip."""
+"""The members that uploads mention, and adding them to one dimension without loading any trip."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from tripstar.operators.dimensions import fits, unseen_members
 from tripstar.operators.loading import AS_ONE_BATCH
 from tripstar.operators.numbering import number_rows
-from tripstar.operators.staging import datasource_mentions, point_mentions, stage
-from tripstar.schema import DATASOURCES, LOCATIONS, RAW_TRIPS, Table
+from tripstar.operators.staging import (
+    DESTINATION,
+    ORIGIN,
+    datasource_mentions,
+    point_mentions,
+    stage,
+)
+from tripstar.schema import DATASOURCES, LOCATIONS, POINT, RAW_TRIPS, Table
 from tripstar.scratch import temporary_tables
 from tripstar.sources.tables import Store, read_table, writable_warehouse
 
@@ -26,15 +32,53 @@ def add_members(store: Store, table: Table, mentions: DataFrame, order: Sequence
     return store.read(table).withColumn("is_new", F.col("id") > highest_id)
 
 
+def distinct_datasources(spark: SparkSession, folder: str) -> DataFrame:
+    """List the uploads' datasource names in the order in which they first appear."""
+    names = datasource_mentions(_staged(spark, folder)).groupBy("source_name")
+    counted = names.agg(F.min("row_seq").alias("first_row_seq"), F.count("*").alias("mentions"))
+    return number_rows(counted, ["first_row_seq"], "position")
+
+
+def distinct_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """List the uploads' points once per role and region, origins first, in order of appearance."""
+    points = point_mentions(_staged(spark, folder)).groupBy("role", *POINT, "region")
+    counted = points.agg(F.min("row_seq").alias("first_row_seq"), F.count("*").alias("mentions"))
+    role = F.when(F.col("role") == ORIGIN, "origin").otherwise("destination")
+    return number_rows(counted, ["role", "first_row_seq"], "position").withColumn("role", role)
+
+
 def upsert_datasources(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Add the uploads' unseen datasource names, in the order in which they first appear."""
-    mentions = datasource_mentions(stage(read_table(spark, folder, RAW_TRIPS)))
+    mentions = datasource_mentions(_staged(spark, folder))
     warehouse = writable_warehouse(spark, folder, root)
     return add_members(warehouse, DATASOURCES, mentions, AS_ONE_BATCH.rows)
 
 
 def upsert_locations(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Add the uploads' unseen origins, then destinations, each with its first row's region."""
-    mentions = point_mentions(stage(read_table(spark, folder, RAW_TRIPS)))
+    return _upsert_points(spark, folder, root, [ORIGIN, DESTINATION])
+
+
+def upsert_origins(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Add only the unseen points at which the uploaded trips start."""
+    return _upsert_points(spark, folder, root, [ORIGIN])
+
+
+def upsert_destinations(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Add only the unseen points at which the uploaded trips end.
+
+    Run after :func:`upsert_origins`, it leaves the table that :func:`upsert_locations` does.
+    """
+    return _upsert_points(spark, folder, root, [DESTINATION])
+
+
+def _upsert_points(
+    spark: SparkSession, folder: str, root: str | None, roles: Sequence[int]
+) -> DataFrame:
+    mentions = point_mentions(_staged(spark, folder)).where(F.col("role").isin(roles))
     warehouse = writable_warehouse(spark, folder, root)
     return add_members(warehouse, LOCATIONS, mentions, AS_ONE_BATCH.points)
+
+
+def _staged(spark: SparkSession, folder: str) -> DataFrame:
+    return stage(read_table(spark, folder, RAW_TRIPS))

@@ -1,12 +1,7 @@
--- uses: mentions
-WITH unseen AS (
-    SELECT * FROM mentions ANTI JOIN dim_location USING (longitude, latitude)
-    WHERE length(longitude) <= 25 AND length(latitude) <= 25 AND coalesce(length(region), 0) <= 100
-    QUALIFY row_number() OVER (PARTITION BY longitude, latitude ORDER BY role, row_seq) = 1
-)
+-- uses: unseen_points
 SELECT id, region, latitude, longitude, false AS is_new FROM dim_location
 UNION ALL
-SELECT
-    (SELECT coalesce(max(id), 0) FROM dim_location) + row_number() OVER (ORDER BY role, row_seq),
-    region, latitude, longitude, true
-FROM unseen
+SELECT highest_id + row_number() OVER (ORDER BY role, row_seq), region, latitude, longitude, true
+FROM (
+    SELECT * FROM unseen_points QUALIFY role = min(role) OVER (PARTITION BY longitude, latitude)
+)

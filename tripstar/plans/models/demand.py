@@ -1,18 +1,19 @@
 """Forecasting each region's daily trips as (level + trend) × weekday factor.
 
-The level is the mean of the last eight weeks. The weekly rhythm is learned from the whole
-history, with recent weeks weighing more, which makes it far less noisy than eight samples per
-weekday. A trend is followed only if three spans of eight weeks in a row agree on it.
+One-off peak days are first replaced by usual ones. The level is then the mean of the last eight
+weeks. The weekly rhythm is learned from the whole history, with recent weeks weighing more,
+which makes it far less noisy than eight samples per weekday. A trend is followed only if three
+spans of eight weeks in a row agree on it.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.calendar import LAST_DAY, date_literal, date_series, day_of_week
 from tripstar.plans.models.scores import record_scores
-from tripstar.plans.reports.series import count_daily
+from tripstar.plans.reports.series import count_daily, is_unusual
 from tripstar.sources.tables import read_facts_and_locations
 
 DAYS_AHEAD = 28
@@ -25,41 +26,56 @@ _RHYTHM_HALF_LIFE_WEEKS = 16
 _PRIOR_TRIPS = 5.0
 
 
-def forecast_demand(counts: DataFrame, last_training_day: date, days_ahead: int) -> DataFrame:
-    """``forecast_trips`` per region and day ahead, from ``trips`` per region and ``trip_date``.
+def fit_demand(counts: DataFrame, last_training_day: date) -> DataFrame:
+    """One model per region, from ``trips`` per ``region`` and ``trip_date``.
 
-    ``baseline_trips``, the mean of the same weekday in the last span, is there to compare with.
+    ``levels`` holds the daily means of the last three spans, newest first. ``factors`` and
+    ``weekday_means`` hold one value per weekday; the means are those of the last span, as it was.
     """
-    last_day = date_literal(last_training_day)
-    age, trips = F.col("age"), F.col("trips")
-    history = counts.withColumn("age", F.datediff(last_day, "trip_date")).where(age >= 0)
+    age, span, weekday, trips = map(F.col, ("age", "span", "weekday", "trips"))
+    usual = F.median(trips).over(Window.partitionBy("region", span, weekday))
+    history = (
+        counts.withColumn("age", F.datediff(date_literal(last_training_day), "trip_date"))
+        .where(age >= 0)
+        .withColumn("span", F.floor(age / _SPAN_DAYS))
+        .withColumn("weekday", day_of_week(F.col("trip_date")))
+        .withColumn("calm", F.least(trips, F.when(is_unusual(trips, usual), usual)))
+    )
 
-    def total(values, where):
-        return F.coalesce(F.sum(F.when(where, values)), F.lit(0))
+    def total(values: Column, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, values)).cast("double"), F.lit(0.0))
 
-    span, weekday = F.floor(age / _SPAN_DAYS), day_of_week(F.col("trip_date"))
+    calm = F.col("calm")
     # Decimals add up alike in any order, which keeps reruns identical.
-    faded = (trips * F.pow(0.5, F.floor(age / 7) / _RHYTHM_HALF_LIFE_WEEKS)).cast("decimal(24,6)")
-    fitted = history.groupBy("region").agg(
-        F.array(*(total(trips, span == n) / _SPAN_DAYS for n in range(3))).alias("levels"),
-        F.array(*(total(faded, weekday == n) + _PRIOR_TRIPS for n in range(7))).alias("rhythm"),
-        (F.sum(faded) / 7 + _PRIOR_TRIPS).alias("mean_rhythm"),
-        F.array(*(total(trips, (weekday == n) & (span == 0)) for n in range(7))).alias("recent"),
+    faded = (calm * F.pow(0.5, F.floor(age / 7) / _RHYTHM_HALF_LIFE_WEEKS)).cast("decimal(24,6)")
+    mean_weekday = F.sum(faded) / 7.0 + _PRIOR_TRIPS
+    levels = [total(calm, span == n) / _SPAN_DAYS for n in range(3)]
+    factors = [(total(faded, weekday == n) + _PRIOR_TRIPS) / mean_weekday for n in range(7)]
+    means = [total(trips, (weekday == n) & (span == 0)) / (_SPAN_DAYS / 7) for n in range(7)]
+    return history.groupBy("region").agg(
+        F.array(*levels).alias("levels"),
+        F.array(*factors).alias("factors"),
+        F.array(*means).alias("weekday_means"),
     )
 
+
+def forecast_demand(fitted: DataFrame, last_training_day: date, days_ahead: int) -> DataFrame:
+    """``forecast_trips`` per region and day ahead, and the weekday's mean as a baseline."""
+    last_day, weekday = date_literal(last_training_day), day_of_week(F.col("trip_date"))
     level, earlier, earliest = (F.get("levels", n) for n in range(3))
     rise, earlier_rise = level - earlier, earlier - earliest
     gentler_rise = F.signum(rise) * F.least(F.abs(rise), F.abs(earlier_rise))
     trend = F.when((rise * earlier_rise > 0) & (earliest > 0), gentler_rise).otherwise(0.0)
-    spans_ahead = F.datediff("trip_date", last_day) / _SPAN_DAYS
+    # The level is that of the middle of the last span.
+    spans_ahead = F.datediff("trip_date", last_day) / _SPAN_DAYS + 0.5
     expected_level = F.greatest(level + trend * spans_ahead, F.lit(0.0))
 
     days = date_series(F.date_add(last_day, 1), F.date_add(last_day, days_ahead))
     return fitted.withColumn("trip_date", days).select(
         "region",
         "trip_date",
-        (expected_level * F.get("rhythm", weekday) / F.col("mean_rhythm")).alias("forecast_trips"),
-        (F.get("recent", weekday) / (_SPAN_DAYS / 7)).alias("baseline_trips"),
+        (expected_level * F.get("factors", weekday)).alias("forecast_trips"),
+        F.get("weekday_means", weekday).alias("baseline_trips"),
     )
 
 
@@ -79,7 +95,7 @@ def forecast_region_demand(
     day = F.struct("region", "trip_date").alias("day")
     actual = counts.select(day, F.col("trips").alias("actual_trips"))
     compared = (
-        forecast_demand(counts, last_training_day, days_ahead)
+        forecast_demand(fit_demand(counts, last_training_day), last_training_day, days_ahead)
         .select("*", day)
         .join(actual, "day", "left")
         .drop("day")

@@ -8,11 +8,13 @@ from tripstar.plans.reports.flows import (
 from tripstar.plans.reports.periods import (
     calendar_rollup,
     monthly_datasource_share,
+    trips_by_calendar_day,
     weekday_hour_profile,
 )
 from tripstar.plans.reports.questions import latest_datasource_top_regions, regions_for_datasource
 from tripstar.plans.reports.regions import (
     datasource_region_coverage,
+    endpoint_join,
     latest_datasource_per_region,
     region_endpoint_counts,
     top_region_trips_latest_first,
@@ -29,6 +31,7 @@ __all__ = [
     "daily_region_series",
     "daily_volume_anomalies",
     "datasource_region_coverage",
+    "endpoint_join",
     "latest_datasource_per_region",
     "latest_datasource_top_regions",
     "location_flow_balance",
@@ -39,6 +42,7 @@ __all__ = [
     "regions_for_datasource",
     "top_region_trips_latest_first",
     "top_routes_per_region",
+    "trips_by_calendar_day",
     "weekday_hour_profile",
     "weekly_average_by_region",
 ]

@@ -1,10 +1,13 @@
 """Trips by period: along the calendar's hierarchy, by month, and by hour of the week."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstar.functions.calendar import day_name, day_of_week, within_days
+from tripstar.functions.calendar import FIRST_DAY, LAST_DAY, day_name, day_of_week, within_days
 from tripstar.functions.times import month_start
+from tripstar.operators.calendar import build_calendar
 from tripstar.operators.star_joins import with_origin_region, with_source_name
 from tripstar.schema import FACTS
 from tripstar.sources.tables import Star, read_facts_and_locations, read_star, read_table
@@ -95,6 +98,23 @@ def profile_week_hours(facts: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def count_calendar_days(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every row of a calendar with the ``trips`` and the ``datasources`` of its day."""
+    days = facts.groupBy(F.col("datetime").cast("date").alias("full_date")).agg(
+        F.count("*").alias("trips"), F.count_distinct("datasource_id").alias("datasources")
+    )
+    counted = calendar.join(days, "full_date", "left").fillna(0, ["trips", "datasources"])
+    return counted.select(*calendar.columns, "trips", "datasources")
+
+
+def trips_by_calendar_day(
+    spark: SparkSession, folder: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
+    """Give each calendar day its trips, so that they can be sliced by week, weekday or month."""
+    facts = read_table(spark, folder, FACTS).where(within_days(F.col("datetime"), first, last))
+    return count_calendar_days(facts, build_calendar(spark, first, last))
+
+
 def calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Report trips by month, quarter and year, with a total and those outside the calendar."""
     return roll_up_calendar(read_table(spark, folder, FACTS))

@@ -15,6 +15,8 @@ from tripstar.operators.star_joins import (
 from tripstar.plans.reports.questions import busiest_first
 from tripstar.sources.tables import Star, read_facts_and_locations, read_star
 
+_END_COLUMNS = ("trip_id", "location_id", "region", "datetime", "datasource_id")
+
 
 def count_appearances(facts: DataFrame, locations: DataFrame) -> DataFrame:
     """Per region, its trip ends (``trip_count``) and the ``locations`` that they lie at."""
@@ -58,11 +60,10 @@ def list_top_region_trips(star: Star, regions: int = 2) -> DataFrame:
     """Every trip end in the busiest regions, numbered from the newest; untimed ones lead."""
     top = count_appearances(star.facts, star.locations).orderBy(*busiest_first()).take(regions)
     locations = star.locations.where(F.col("region").isin([row["region"] for row in top]))
-    ends = ends_with_regions(star.facts, locations).select(
-        F.col("id").alias("trip_id"), "location_id", "region", "datetime", "datasource_id"
-    )
+    ends = ends_with_regions(star.facts, locations).withColumnRenamed("id", "trip_id")
     order = [F.desc_nulls_first("datetime"), "region", "datasource_id", "trip_id", "location_id"]
-    numbered = number_rows(ends, order, "row_no").select("row_no", *ends.columns)
+    numbered = number_rows(ends.select(*_END_COLUMNS), order, "row_no")
+    numbered = numbered.select("row_no", *_END_COLUMNS)
     return with_source_name(numbered, star.datasources, spread_by="row_no")
 
 
@@ -105,6 +106,13 @@ def measure_coverage(star: Star) -> DataFrame:
     )
 
 
+def endpoint_join(spark: SparkSession, folder: str) -> DataFrame:
+    """List every trip once per location that it touches, with the region and the datasource."""
+    star = read_star(spark, folder)
+    ends = ends_with_regions(star.facts, star.locations).withColumnRenamed("id", "trip_id")
+    return with_source_name(ends.select(*_END_COLUMNS), star.datasources, spread_by="trip_id")
+
+
 def region_endpoint_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rank all regions by how often they appear at either end of a trip."""
     return rank_regions(*read_facts_and_locations(spark, folder))

@@ -79,19 +79,23 @@ def average_weeks(daily: DailyCounts) -> DataFrame:
     )
 
 
+def is_unusual(trips: Column, expected: Column) -> Column:
+    """Whether a day's count is too far from the expected one to be chance."""
+    gap = F.abs(trips - expected)
+    return (gap > _ANOMALY_SHARE * expected) & (gap * gap > _ANOMALY_DEVIATIONS**2 * (expected + 1))
+
+
 def flag_anomalies(daily: DailyCounts) -> DataFrame:
     """The days far off the median of the same weekday in the four weeks before."""
     days = Window.partitionBy("region").orderBy("trip_date")
     earlier = F.sort_array(F.array(*(F.lag("trips", 7 * n).over(days) for n in range(1, 5))))
     trips, expected = F.col("trips"), F.col("expected")
-    gap = F.abs(trips - expected)
     return (
         daily.gap_free()
         .withColumn("earlier", earlier)
         .where(F.get("earlier", 0).isNotNull())
         .withColumn("expected", (F.get("earlier", 1) + F.get("earlier", 2)) / 2)
-        .where(gap > _ANOMALY_SHARE * expected)
-        .where(gap * gap > _ANOMALY_DEVIATIONS**2 * (expected + 1))
+        .where(is_unusual(trips, expected))
         .withColumn("kind", F.when(trips > expected, "spike").otherwise("drop"))
         .drop("earlier")
     )

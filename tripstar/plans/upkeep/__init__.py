@@ -6,6 +6,7 @@ from tripstar.plans.upkeep.export import export_trips_csv
 from tripstar.plans.upkeep.imports import merge_imported_warehouse
 from tripstar.plans.upkeep.layout import clustered_write
 from tripstar.plans.upkeep.repairs import deduplicate_facts, merge_duplicate_locations
+from tripstar.plans.upkeep.undo import undo_resent_uploads
 
 __all__ = [
     "cascade_delete",
@@ -16,4 +17,5 @@ __all__ = [
     "merge_duplicate_locations",
     "merge_imported_warehouse",
     "prune_unused_members",
+    "undo_resent_uploads",
 ]

@@ -96,6 +96,19 @@ class Warehouse:
         """The number of the last micro-batch that a stream committed here; else -1."""
         return self._manifest["batches"].get(stream, -1)
 
+    def unused_folders(self) -> list[str]:
+        """Folders that rewrites and stopped runs have left behind.
+
+        They can be removed while no job runs, once all streams that follow the warehouse have
+        caught up. That decision is left to whoever operates it.
+        """
+        unused = []
+        for name, entry in self._manifest["tables"].items():
+            in_use = {folder.partition(f"/{_MONTH}=")[0] for folder in entry["folders"]}
+            written = SharedPath(self.spark, f"{self.root}/{name}").names()
+            unused += [f"{name}/{folder}" for folder in written if f"{name}/{folder}" not in in_use]
+        return sorted(f"{self.root}/{folder}" for folder in unused)
+
     def attach(self, paths: Mapping[Table, str]) -> None:
         """Make existing Parquet data part of tables. It is neither copied nor ever changed."""
         entries = {table.name: self._entry(table) for table in paths}
