@@ -11,7 +11,7 @@ LINE = "Alder,POINT (1.0 10.0),POINT (2.0 20.0),2021-03-01 08:00:00,kiosk"
 REGIONS = [
     *["Alder"] * 3,
     *[None] * 2,
-    *["alder", " Alder ", "", " ", "NA", "null", "Café", "Café", "～", "#1"],
+    *["alder", " Alder ", "", " ", "NA", "null", "Caf\u00e9", "Cafe\u0301", "\uff5e", "#1"],
     *['Birch, "East"', "back\\slash\\", "two\nlines", "cr\rlf\r\n", '""', "nul\0"],
     "\U0001f697" * 100,
 ]
@@ -25,7 +25,7 @@ POINTS = [
     *[("0", "0"), ("-0.0", "0.000"), ("-0.00001", "-0.00001"), ("-0.001", "0.01")],
     *[("21.29", "-47.90"), ("21.30", "-47.9001"), ("21.31", "-47.92"), ("100", "10")],
     *[("180", "5"), ("-179.99999", "5"), ("12", "90"), ("-100", "89.99995")],
-    *[("180.00000000000000000001", "5"), ("412.5", "5"), ("1.2.3", "-"), ("١", "٢.5")],
+    *[("180.00000000000000000001", "5"), ("412.5", "5"), ("1.2.3", "-"), ("\u0661", "\u0662.5")],
     *[("1." + "1" * 23, "2"), ("1.", ".5"), ("2.0", "20.07")],
 ]
 TIME_TEXTS = [
@@ -50,11 +50,11 @@ TIMES = [
 ]
 FILE_CONTENTS = [
     "",
-    "﻿",
+    "\ufeff",
     " \t\r\n\n",
     HEADER,
-    f"﻿\n \n{HEADER}\r{LINE}\r\r\t\r{LINE}",
-    f"﻿﻿{HEADER}\n{LINE}\n",
+    f"\ufeff\n \n{HEADER}\r{LINE}\r\r\t\r{LINE}",
+    f"\ufeff\ufeff{HEADER}\n{LINE}\n",
     f"{HEADER.upper()}\n{LINE},extra\n",
     f"{HEADER.replace(',', ';')}\n{LINE.replace(',', ';')}\n",
     f"{HEADER} \n{LINE}\n",
@@ -65,7 +65,7 @@ FILE_CONTENTS = [
     '"datasource","a,b",datetime,destination_coord,"origin_coord",region\n'
     '"say ""hi"", twice","",NA,POINT (3 4),"x POINT (2.0 20.0), y"," Cedar "\n'
     '"""",",",,POINT (3 4),POINT (3 4),""\n'
-    "back\\slash\\,#,null,POINT (5 6),POINT (7 8),\x0b \n",
+    "back\\slash\\,#,null,POINT (5 6),POINT (7 8),\x0b\u2028\n",
     f"{HEADER}\n{LINE}",
     f"{HEADER}\n{LINE}",
 ]
@@ -75,7 +75,8 @@ pick = _random.choice
 
 
 def _point() -> str:
-    return pick(["{}", "{}", "SRID=4326;{} POINT (9 9)"]).format("POINT ({} {})".format(*pick(POINTS)))
+    point = "POINT ({} {})".format(*pick(POINTS))
+    return pick([point, point, f"SRID=4326;{point} POINT (9 9)"])
 
 
 def _raw_trips() -> list[tuple]:

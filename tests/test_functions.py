@@ -30,8 +30,8 @@ def test_points_are_found_anywhere_and_kept_as_text(spark):
         "MULTIPOINT (1 2)": ["1", "2"],
         "POINT (1,2) POINT (3 4) POINT (5 6)": ["3", "4"],
         "POINT (1.2.3 -)": ["1.2.3", "-"],
-        "POINT (١.５ \U0001d7d8)": ["١.５", "\U0001d7d8"],
-        **dict.fromkeys([*no_point, "POINT (² 2)", None], [None, None]),
+        "POINT (\u0661.\uff15 \U0001d7d8)": ["\u0661.\uff15", "\U0001d7d8"],
+        **dict.fromkeys([*no_point, "POINT (\u00b2 2)", None], [None, None]),
     }
     parsed = evaluate(spark, lambda text: F.array(*points.parse_point(text)), list(cases))
     assert dict(zip(cases, parsed)) == cases
@@ -126,8 +126,8 @@ def test_csv_fields_come_back_as_they_were_written(spark, rows):
 
 
 def test_folding_ignores_case_outer_spaces_and_unicode_form(spark):
-    names = [" CAFÉ ", "Café", "cafe", "a  b\t", None]
-    assert evaluate(spark, fold_name, names) == ["café", "café", "cafe", "a  b\t", None]
+    names = [" CAF\u00c9 ", "Cafe\u0301", "cafe", "a  b\t", None]
+    assert evaluate(spark, fold_name, names) == ["caf\u00e9", "caf\u00e9", "cafe", "a  b\t", None]
 
 
 def test_the_calendar_describes_every_day(spark):

@@ -31,7 +31,7 @@ def test_snapping_stays_exact_in_crowds(spark, tmp_path):
     tables = {
         LOCATIONS: [(id_, None, y, x) for id_, (x, y) in enumerate(sites)],
         RAW_TRIPS: [
-            (seq, 1, None, f"POINT ({x} {y})", None, None, None) for seq, (x, y) in enumerate(points)
+            (n, 1, None, f"POINT ({x} {y})", None, None, None) for n, (x, y) in enumerate(points)
         ],
     }
     folder = write_tables(tmp_path, tables)

@@ -122,7 +122,8 @@ def test_the_forecast_follows_rhythm_and_growth_and_ignores_the_future(spark, tm
         FACTS: [(id_, 1, 1, 1, time) for id_, time in enumerate(times)],
     }
     last = (monday + timedelta(26 * 7 - 1)).date()
-    forecast = rows_of(models.forecast_region_demand(spark, write_tables(tmp_path, tables), last, 7))
+    folder = write_tables(tmp_path, tables)
+    forecast = rows_of(models.forecast_region_demand(spark, folder, last, days_ahead=7))
     assert [row[2] for row in forecast] == pytest.approx([46] * 5 + [138, 46], rel=0.06)
 
 

@@ -72,6 +72,13 @@ def test_rank(spark, folder):
     assert_same_rows(rows_of(network.location_rank(spark, folder)), page_rank(edges_in(folder), 20))
 
 
+def test_rank_with_a_hub_that_must_be_salted(spark, no_broadcasts):
+    spokes = range(1, 15_000)
+    edges = [*((0, n) for n in spokes), *((n, n // 3) for n in spokes), (7, -1)]
+    ranked = trip_graph.rank_locations(facts_of(spark, edges), iterations=4)
+    assert_same_rows(rows_of(ranked), page_rank(edges, 4))
+
+
 def test_hops(spark, folder):
     assert rows_of(network.hops_from_busiest_location(spark, folder)) == hops(edges_in(folder))
 
@@ -82,8 +89,19 @@ def test_a_long_chain_is_one_component(spark, no_broadcasts):
     assert rows_of(trip_graph.split_into_networks(facts_of(spark, edges))) == components(edges)
 
 
-def test_a_long_chain_is_followed_to_its_end(spark):
-    edges = sorted([(0, 0), *((n, n + 1) for n in range(20)), (20, 3), (30, 2)])
+def test_a_long_chain_with_detours_is_followed_to_its_end(spark):
+    draw = random.Random(8)
+    nodes = draw.sample(range(10_000), 3000)
+    detours = [(n, n + draw.randint(-3, 3)) for n in range(5, 2990, 150)]
+    links = [*[(0, 0)] * 3, *((n, n + 1) for n in range(2999)), *detours, (2999, 7)]
+    twins = [edge for n in range(9, 2990, 90) for edge in [(nodes[n], -n), (-n, nodes[n + 2])]]
+    edges = sorted([*((nodes[a], nodes[b]) for a, b in links), *twins, (-1, nodes[5])])
+    assert rows_of(trip_graph.reach_from_busiest(facts_of(spark, edges))) == hops(edges)
+
+
+def test_a_deep_graph_too_dense_for_shortcuts_is_followed_hop_by_hop(spark):
+    layers = [[0], *([100 * depth + n for n in range(40)] for depth in range(1, 23))]
+    edges = [(a, b) for near, far in zip(layers, layers[1:]) for a in near for b in far]
     assert rows_of(trip_graph.reach_from_busiest(facts_of(spark, edges))) == hops(edges)
 
 

@@ -8,13 +8,11 @@ that pass :func:`is_numeric_point`.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A point in an upload: longitude, then latitude.
-POINT_PATTERN = r"POINT \(([-\d.]+) ([-\d.]+)\)"
+# A point in an upload: longitude, then latitude, in the decimal digits of any script.
+POINT_PATTERN = r"POINT \(([-\p{Nd}.]+ [-\p{Nd}.]+)\)"
 
 EARTH_RADIUS_KM = 6371.0
 
-_UNICODE_DIGITS = "(?U)"
-
 # Plain decimals within ±180 and ±90. Matching the digits keeps the bounds exact at any length.
 _LONGITUDE = r"\A-?0*(?:180(?:\.0+)?|(?:1[0-7][0-9]|[0-9]{1,2})(?:\.[0-9]+)?)\z"
 _LATITUDE = r"\A-?0*(?:90(?:\.0+)?|[0-8]?[0-9](?:\.[0-9]+)?)\z"
@@ -22,8 +20,7 @@ _LATITUDE = r"\A-?0*(?:90(?:\.0+)?|[0-8]?[0-9](?:\.[0-9]+)?)\z"
 
 def parse_point(text: Column | str) -> tuple[Column, Column]:
     """Longitude and latitude of the first point anywhere in the text, or two nulls."""
-    point = F.regexp_substr(text, F.lit(_UNICODE_DIGITS + POINT_PATTERN))
-    coordinates = F.btrim(point, F.lit("POINT ()"))
+    coordinates = F.nullif(F.regexp_extract(text, POINT_PATTERN, 1), F.lit(""))
     return F.substring_index(coordinates, " ", 1), F.substring_index(coordinates, " ", -1)
 
 

@@ -4,7 +4,8 @@ One hub is the origin of a large share of all trips, and the location dimension
 trips, so neither a plain shuffle join nor a blind broadcast will do.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
+# A key is hot from about 10,000 rows. Any key beyond the thousand hottest has under 0.1% of all.
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 100
 _MAX_HOT_KEYS = 1000
-_MAX_SLICES = 2048
+_MAX_SLICES = 16_384
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -46,9 +48,8 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .limit(_MAX_HOT_KEYS)
         )
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hashes = tuple(row["hash"] for row in commonest.collect())
-        return cls(hashes, min(4 * partitions, _MAX_SLICES))
+        return cls(hashes, min(4 * _shuffle_partitions(rows), _MAX_SLICES))
 
     def spread(self, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
         """Deal the rows of hot keys over the slices.
@@ -72,7 +73,7 @@ def narrowed_to(members: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
     row_keys = rows.select(*keys)
     if is_small(members) or not is_small(row_keys):
         return members
-    return _join(members, F.broadcast(row_keys), list(keys), "left_semi", null_safe=False)
+    return _join(members, F.broadcast(row_keys), list(keys), "left_semi")
 
 
 def lookup(
@@ -118,8 +119,33 @@ def lookup(
     return _join(salted_rows, hot.repeat(members, keys), [*keys, SALT], how, null_safe).drop(SALT)
 
 
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, on: str, *, spread_by: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner :func:`lookup` of the same rows in changing members, as iterations need it.
+
+    Large rows are salted, shuffled and sorted only once, and cached for the block. Give it a
+    written table, from which a lost executor's share of the cache can be rebuilt.
+    """
+    if is_small(rows):
+        yield lambda members: lookup(rows, members, on, "inner", spread_by=spread_by)
+        return
+    hot, keys = HotKeys.find(rows, [on]), [on, SALT]
+    salted = hot.spread(rows, [on], [spread_by]).repartition(_shuffle_partitions(rows), *keys)
+    placed = salted.sortWithinPartitions(*keys).persist()
+    try:
+        yield lambda members: _join(placed, hot.repeat(members, [on]), keys, "inner").drop(SALT)
+    finally:
+        placed.unpersist()
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, null_safe: bool
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, null_safe: bool = False
 ) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [

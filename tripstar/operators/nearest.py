@@ -71,7 +71,8 @@ def _candidates(
         sparse = sites if is_finest else lookup(sites, cubes, "cube", "left_anti", spread_by="id")
         found.append(lookup(probes, sparse.drop(*_AXES), "cube", "inner", spread_by=key))
         if is_finest:
-            return reduce(DataFrame.union, (p.select(*key, "position", "id", "site") for p in found))
+            pairs = [level.select(*key, "position", "id", "site") for level in found]
+            return reduce(DataFrame.union, pairs)
 
         visits = _promising(lookup(probes, crowded, "cube", "inner", spread_by=key), key)
         found.append(visits)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.functions.points import is_numeric_point, map_cell
-from tripstar.operators.graph import connected_components
+from tripstar.operators.components import connected_components
 from tripstar.operators.lookup import lookup
 from tripstar.operators.star_joins import with_both_ends
 from tripstar.scratch import materialize, materialize_and_measure

@@ -47,8 +47,8 @@ def snap_points(raw: DataFrame, locations: DataFrame, radius_m: float = 10.0) ->
     """Each unseen numeric point, with the nearest stored location if one is within the radius."""
     uploaded = point_mentions(stage(raw)).select(*POINT).distinct()
     unseen = uploaded.join(locations.select(*POINT).distinct(), list(POINT), "left_anti")
-    nearest = nearest_sites(numeric_locations(unseen), POINT, numeric_locations(locations), radius_m)
-    return nearest.withColumnRenamed("id", "location_id")
+    points, sites = numeric_locations(unseen), numeric_locations(locations)
+    return nearest_sites(points, POINT, sites, radius_m).withColumnRenamed("id", "location_id")
 
 
 def trip_distance_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,6 +133,7 @@ def _unseen_trips(staged: DataFrame, star: Star) -> DataFrame:
     named = with_source_name(placed, star.datasources, spread_by="id", how="inner")
     known = named.select(stored_identity.alias("identity")).distinct()
 
-    sent = staged.select(F.struct(*TRIP_IDENTITY).alias("identity"), "row_seq", "upload_id", "region")
+    # Structs are equal if their nulls are, which makes two missing times the same time.
+    sent = staged.withColumn("identity", F.struct(*TRIP_IDENTITY)).drop(*TRIP_IDENTITY)
     unseen = first_mentions(sent, ["identity"], ["row_seq"]).join(known, "identity", "left_anti")
     return unseen.select("identity.*", "row_seq", "upload_id", "region")

@@ -24,7 +24,8 @@ SELECT
     rows_read,
     bad_rows,
     CASE WHEN bad_rows > 0 THEN 0 ELSE rows_read END AS facts_added,
-    (SELECT count(*) FROM accepted WHERE upload_id = u.upload_id AND datetime IS NULL) AS null_times,
+    (SELECT count(*) FROM accepted WHERE upload_id = u.upload_id AND datetime IS NULL)
+        AS null_times,
     (SELECT count(*) FROM new_names WHERE upload_id = u.upload_id) AS new_datasources,
     (SELECT count(*) FROM new_points WHERE upload_id = u.upload_id AND role = 0) AS new_origins,
     (SELECT count(*) FROM new_points WHERE upload_id = u.upload_id AND role = 1) AS new_destinations

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripstar.operators.lookup import lookup
 from tripstar.operators.star_joins import numeric_locations
-from tripstar.scratch import materialize
+from tripstar.scratch import materialize, temporary_tables
 from tripstar.sources.tables import read_facts_and_locations
 
 _QUADRANTS = 4
@@ -29,16 +29,20 @@ def fit_zones(points: DataFrame, zones: int = 8, iterations: int = 6) -> DataFra
     """Up to ``zones`` centres per region, each with its trips and their squared error."""
     if zones < _QUADRANTS:
         raise ValueError(f"A region needs room for at least {_QUADRANTS} zones.")
-    points = materialize(points)
-    centres = _quadrant_centres(points)
-    for _ in range(iterations):
-        centres = _improve(_assign(points, centres, zones), zones)
-
-    found = (
-        _assign(points, centres, zones)
-        .groupBy("region", "centre")
-        .agg(F.sum("trips").alias("trips"), F.sum("error").cast("double").alias("squared_error"))
-    )
+    # Sums are taken in decimals, which add up alike in any order and so keep reruns identical.
+    moments = {f"{a}_moment": F.col(a).cast("decimal(17,14)") * F.col("trips") for a in "xy"}
+    squared_error = F.sum(F.col("error").cast("decimal(38,20)")).cast("double")
+    with temporary_tables(points.sparkSession) as keep:
+        points = materialize(points.withColumns(moments))
+        centres = _quadrant_centres(points)
+        for _ in range(iterations):
+            centres = _improve(_assign(points, centres, zones), zones)
+        found = keep(
+            _assign(points, centres, zones)
+            .groupBy("region", "centre")
+            .agg(F.sum("trips").alias("trips"), squared_error.alias("squared_error"))
+        )
+
     region = Window.partitionBy("region")
     return found.select(
         "region",
@@ -79,7 +83,7 @@ def _assign(points: DataFrame, centres: DataFrame, zones: int) -> DataFrame:
     return measured.withColumns(
         {
             "centre": F.element_at("centres", F.array_position("to", nearest).cast("int")),
-            "error": (F.col("trips") * nearest).cast("decimal(38,20)"),
+            "error": F.col("trips") * nearest,
         }
     )
 
@@ -98,13 +102,5 @@ def _with_region_row(points: DataFrame, per_region: DataFrame) -> DataFrame:
 
 
 def _mean() -> Column:
-    """Summed as decimals, which add up alike in any order and so keep reruns identical."""
-    trips = F.col("trips")
-    return F.struct(
-        *(
-            (F.sum(F.col(axis).cast("decimal(17,14)") * trips).cast("double") / F.sum(trips)).alias(
-                axis
-            )
-            for axis in ("x", "y")
-        )
-    )
+    x, y = (F.sum(f"{axis}_moment").cast("double") / F.sum("trips") for axis in "xy")
+    return F.struct(x.alias("x"), y.alias("y"))

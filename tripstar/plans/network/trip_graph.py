@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.operators import graph
+from tripstar.operators.components import connected_components
 from tripstar.operators.lookup import lookup
+from tripstar.operators.page_rank import page_rank
+from tripstar.operators.paths import shortest_paths
 from tripstar.schema import FACTS
 from tripstar.scratch import materialize
 from tripstar.sources.tables import read_table
@@ -18,7 +20,7 @@ def trip_edges(facts: DataFrame) -> DataFrame:
 def split_into_networks(facts: DataFrame) -> DataFrame:
     """Each location with the lowest id, the size and the trips of the network it belongs to."""
     edges = trip_edges(facts)
-    labelled = graph.connected_components(edges)
+    labelled = connected_components(edges)
     departures = edges.groupBy(F.col("source").alias("node")).count()
     networks = (
         labelled.join(departures, "node", "left")
@@ -35,7 +37,7 @@ def split_into_networks(facts: DataFrame) -> DataFrame:
 
 def rank_locations(facts: DataFrame, iterations: int = 20) -> DataFrame:
     """Each location's PageRank ``score``. The scores add up to 1."""
-    return graph.page_rank(trip_edges(facts), iterations).toDF("location_id", "score")
+    return page_rank(trip_edges(facts), iterations).toDF("location_id", "score")
 
 
 def reach_from_busiest(facts: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def reach_from_busiest(facts: DataFrame) -> DataFrame:
     edges = trip_edges(facts)
     departures = edges.groupBy(F.col("source").alias("node")).count()
     busiest = departures.orderBy(F.desc("count"), "node").limit(1)
-    return graph.shortest_paths(edges, busiest).toDF("location_id", "hops", "previous_id")
+    return shortest_paths(edges, busiest).toDF("location_id", "hops", "previous_id")
 
 
 def location_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.aggregates import commonest
-from tripstar.functions.calendar import LAST_DAY, date_series, week_start, weeks_spanned, within_days
+from tripstar.functions.calendar import (
+    LAST_DAY,
+    date_series,
+    week_start,
+    weeks_spanned,
+    within_days,
+)
 from tripstar.operators.star_joins import with_origin_region
 from tripstar.scratch import materialize_and_measure
 from tripstar.sources.tables import read_facts_and_locations

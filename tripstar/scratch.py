@@ -7,9 +7,10 @@ tells the planner its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,7 +22,8 @@ _tables_in_scope: ContextVar[list[str] | None] = ContextVar("tables_in_scope", d
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet and that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/tripstar-{label}-{uuid.uuid4().hex}"
+    application = f"{_shared_folder(spark).rstrip('/')}/tripstar-{spark.sparkContext.applicationId}"
+    return f"{application}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,16 +44,17 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove, at the end of the block, the tables that were materialized inside it.
 
-    For jobs that commit their output elsewhere: no DataFrame built on those tables may be
-    used afterwards.
+    No DataFrame built on those tables may be used afterwards. The block gets a function that
+    materializes a result so that it outlasts the block.
     """
+    keep = partial(copy_context().run, materialize)
     written: list[str] = []
     token = _tables_in_scope.set(written)
     try:
-        yield
+        yield keep
     finally:
         _tables_in_scope.reset(token)
         for folder in written:

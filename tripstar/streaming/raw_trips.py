@@ -35,13 +35,14 @@ def count_by_hour(raw: DataFrame) -> DataFrame:
     hour_start = floor_to_minutes(F.col("datetime"), 60).alias("hour_start")
     return (
         staging.stage(raw)
-        .dropna(subset="datetime")
         .groupBy("region", hour_start)
         .agg(
             F.count("*").alias("trips"),
             F.count(staging.reasons(staging.load_rules())).alias("bad_rows"),
             F.max("datetime").alias("last_trip"),
         )
+        # Before the aggregate, this filter would be pushed down and parse every time again.
+        .dropna(subset="last_trip")
     )
 
 
