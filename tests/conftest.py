@@ -1,11 +1,13 @@
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tests.batches import STAR_ROWS
 from tests.odd_tables import ODD_TABLES
 from tests.support import settings, write_tables
+from tripstar.operators import lookup
 from tripstar.session import build_session
 from tripstar.sources.tables import STAR_TABLES, writable_warehouse
 from tripstar.sources.warehouse import Warehouse
@@ -30,6 +32,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def spark_at_scale(spark):
+    """A session that plans as if no table were small and every repeated key were hot."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with patch.multiple(lookup, _SAMPLE_FRACTION=1.0, _MIN_SAMPLED_ROWS=2):
+        yield session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

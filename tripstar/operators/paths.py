@@ -5,16 +5,13 @@ chains, on which one job per hop would never end. So the search joins its jumps
 doubling their length, for as long as a count shows that this doesn't multiply them.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.operators.lookup import lookup
-from tripstar.scratch import materialize, materialize_and_measure, temporary_tables
+from tripstar.scratch import GrowingTable, materialize, materialize_and_measure, temporary_tables
 
 _SINGLE_HOPS = 16
-_STEPS_PER_TABLE = 16
 
 # Jumps are joined only if that gives at most so many rows per edge, plus a few in any case.
 _JUMPS_PER_EDGE = 2
@@ -29,33 +26,28 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """
     with temporary_tables(edges.sparkSession) as keep:
         legs = edges.where(F.col("source") != F.col("target")).distinct()
-        jumps, edge_count = _counted(legs.withColumn("previous", F.col("source")))
-        no_node = F.lit(None).cast("bigint").alias("previous")
-        newest, found = _counted(starts.select("node", F.lit(0).alias("hops"), no_node))
+        jumps, edge_count = materialize_and_measure(
+            legs.withColumn("previous", F.col("source")), F.count("*")
+        )
+        reached = GrowingTable(edges.sparkSession, "node bigint, hops int, previous bigint")
+        newest, found = reached.append(starts.select("node", F.lit(0).alias("hops")))
 
         # All nodes up to ``depth`` hops are known, and every jump is ``stride`` hops long.
-        steps, depth, stride, next_attempt = [newest], 0, 1, _SINGLE_HOPS
+        depth, stride, next_attempt = 0, 1, _SINGLE_HOPS
         while found:
-            reached = reduce(DataFrame.union, steps)
-            if len(steps) == _STEPS_PER_TABLE:
-                reached = materialize(reached)
-                steps = [reached]
+            known = reached.read()
             if depth >= next_attempt:
-                settled = reached.where(F.col("hops") <= depth - 2 * stride)
+                settled = known.where(F.col("hops") <= depth - 2 * stride)
                 longer = _double(jumps, settled, _JUMPS_PER_EDGE * edge_count + _SPARE_JUMPS)
                 if longer is None:
                     next_attempt = 2 * depth
                 else:
                     jumps, stride = longer, 2 * stride
-                    newest = reached.where(F.col("hops") > depth - stride)
-            newest, found = _counted(_jump(newest, jumps, stride).join(reached, "node", "anti"))
-            steps.append(newest)
+                    newest = known.where(F.col("hops") > depth - stride)
+            onward = _jump(newest, jumps, stride).join(known, "node", "left_anti")
+            newest, found = reached.append(onward)
             depth += stride
-        return keep(reduce(DataFrame.union, steps))
-
-
-def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    return materialize_and_measure(rows, F.count("*"))
+        return keep(reached.read())
 
 
 def _jump(nodes: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:

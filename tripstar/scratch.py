@@ -14,6 +14,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tripstar.sources.files import SharedPath
 
@@ -28,12 +29,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them as a table without lineage."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
-    if (written := _tables_in_scope.get()) is not None:
-        written.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(_write(rows))
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -43,6 +39,24 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return table, observation.get["measure"]
 
 
+class GrowingTable:
+    """An intermediate table that an iteration adds to, and that is read in a single scan."""
+
+    def __init__(self, spark: SparkSession, ddl: str):
+        self._reader = spark.read.schema(ddl)
+        self._folders: list[str] = []
+
+    def append(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Compute and add rows. Returns them, without lineage, and their number."""
+        observation = Observation()
+        self._folders.append(_write(rows.observe(observation, F.count("*").alias("rows"))))
+        return self._reader.parquet(self._folders[-1]), observation.get["rows"]
+
+    def read(self) -> DataFrame:
+        """The rows added so far."""
+        return self._reader.parquet(*self._folders)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove, at the end of the block, the tables that were materialized inside it.
@@ -62,6 +76,14 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
             table.file_system.delete(table.path, True)
 
 
+def _write(rows: DataFrame) -> str:
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    if (written := _tables_in_scope.get()) is not None:
+        written.append(folder)
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
