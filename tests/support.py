@@ -2,8 +2,10 @@
 
 import io
 import math
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
@@ -44,10 +46,13 @@ def write_tables(folder: Path, tables: Mapping[Table, Iterable[Sequence]]) -> st
 
 
 def append_file(folder: Path, table: Table, rows: Iterable[Sequence]) -> None:
-    """Add one more file to a table that is kept as a folder."""
+    """Add one more file to a table that is kept as a folder, dated a year before the last."""
     parts = folder / f"{table.name}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), parts / f"{len(list(parts.iterdir()))}.parquet")
+    number = len(list(parts.iterdir()))
+    pq.write_table(arrow_table(table, rows), parts / f"{number}.parquet")
+    changed = datetime(2025 - number, 1, 1).timestamp()
+    os.utime(parts / f"{number}.parquet", (changed, changed))
 
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:

@@ -11,11 +11,13 @@ def test_from_files_to_answers(spark, tmp_path, root, capsys):
         status = main([str(argument) for argument in arguments])
         return status, capsys.readouterr().out.replace(" ", "")
 
-    for name, lines in {"a.csv": FIRST, "b.csv": SECOND, "c.csv": SPOILED}.items():
-        (tmp_path / name).write_text(csv_text(lines))
+    (tmp_path / "a.csv").write_text(csv_text(FIRST))
+    (tmp_path / "c.csv").write_text(csv_text(SPOILED))
+    local_time = SECOND[1].replace("2021-03-30 12:00:00", "30/03/2021")
+    (tmp_path / "b.csv").write_text(csv_text([SECOND[0], local_time]))
 
     assert run("screen", tmp_path / "*.csv")[0] == 0
-    assert run("load", root, tmp_path / "*.csv")[0] == 1
+    assert run("load", root, tmp_path / "*.csv", "--time-format", "dd/MM/yyyy")[0] == 1
     assert "|rejected|2|1|" in run("status", root)[1]
     answers = run("ask", root, "--datasource", "tram")[1]
     assert "|latest_datasource|Alder|kiosk|1|2021-03-30|" in answers
@@ -23,6 +25,7 @@ def test_from_files_to_answers(spark, tmp_path, root, capsys):
     dated = "SELECT count(*) FROM fact_trips JOIN dim_time ON date(datetime) = full_date"
     assert "|7|" in run("sql", root, dated)[1]
 
+    run("compact", root)
     run("undo", root, 1, 3)
     assert "|2|" in run("sql", root, dated)[1]
     outcomes = run("sql", root, "SELECT upload_id, status FROM upload_log ORDER BY 1")[1]

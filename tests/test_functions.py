@@ -63,6 +63,13 @@ def test_formatted_times_parse_back(spark, moments):
     assert again == texts
 
 
+def test_times_in_another_layout_are_rewritten_and_the_rest_is_left(spark):
+    others = ["31/02/2021 01:02", "14/03/2021 02:30 pm", "2021-03-04", '"', "", None]
+    texts = ["14/03/2021 02:30", *others]
+    rewritten = evaluate(spark, lambda text: times.to_iso(text, "dd/MM/yyyy HH:mm"), texts)
+    assert rewritten == ["2021-03-14 02:30:00", *others]
+
+
 def test_slots_must_divide_an_hour(spark):
     with pytest.raises(ValueError):
         times.floor_to_minutes(F.col("time"), 45)

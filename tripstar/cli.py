@@ -17,6 +17,7 @@ from tripstar.plans.ingest.database import prepare_database
 from tripstar.plans.ingest.files import load_files, screen_files
 from tripstar.plans.ingest.setup import create_warehouse
 from tripstar.plans.reports.questions import DEFAULT_DATASOURCE, answer_both
+from tripstar.plans.upkeep.layout import compact
 from tripstar.plans.upkeep.undo import undo_uploads
 from tripstar.schema import UPLOAD_LOG
 from tripstar.session import build_session
@@ -59,7 +60,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_create, store)
     add(_screen, output).add_argument("paths", nargs="+")
-    add(_load, store, output).add_argument("paths", nargs="+")
+    load = add(_load, store, output)
+    load.add_argument("paths", nargs="+")
+    load.add_argument("--time-format", help="a further layout of times, such as 'dd/MM/yyyy HH:mm'")
     land = add(_land)
     land.add_argument("warehouse")
     land.add_argument("landing")
@@ -73,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     undo = add(_undo)
     undo.add_argument("warehouse")
     undo.add_argument("upload_ids", nargs="+", type=int)
+    add(_compact).add_argument("warehouse")
     add(_unused).add_argument("warehouse")
     add(_jobs)
     run = add(_run, output)
@@ -96,7 +100,7 @@ def _screen(options: argparse.Namespace) -> int:
 
 def _load(options: argparse.Namespace) -> int:
     """Load CSV files, each as one upload."""
-    report = load_files(_open_store(options, create=True), options.paths)
+    report = load_files(_open_store(options, create=True), options.paths, options.time_format)
     _emit(report.orderBy("upload_id"), options)
     return 0 if report.where(F.col("status") == "rejected").isEmpty() else 1
 
@@ -133,6 +137,11 @@ def _undo(options: argparse.Namespace) -> None:
     undo_uploads(warehouse, uploads)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Gather the many small files that frequent loads leave."""
+    compact(_existing_warehouse(options.warehouse))
+
+
 def _unused(options: argparse.Namespace) -> None:
     """List the folders that no table of a warehouse uses any more."""
     for folder in _existing_warehouse(options.warehouse).unused_folders():

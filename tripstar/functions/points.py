@@ -38,9 +38,8 @@ def is_numeric_point(
 
 def canonical_decimal(text: Column | str) -> Column:
     """One spelling per decimal value: no padding zeros and no negative zero."""
-    unpadded = F.regexp_replace(text, r"\A(-?)0+(?=[0-9])", "$1")
-    trimmed = F.when(unpadded.contains("."), F.rtrim(F.rtrim(unpadded, F.lit("0")), F.lit(".")))
-    return F.regexp_replace(trimmed.otherwise(unpadded), r"\A-0\z", "0")
+    unpadded = F.regexp_replace(text, r"\A(-?)0*([0-9]+)(?:\.0+|(\.[0-9]*[1-9])0*)?\z", "$1$2$3")
+    return F.regexp_replace(unpadded, r"\A-0\z", "0")
 
 
 def map_cell(coordinate: Column | str) -> Column:

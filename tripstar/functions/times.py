@@ -22,6 +22,17 @@ def parse_timestamp(text: Column | str) -> Column:
     return F.nullif(F.regexp_extract(text, _TIME, 1), F.lit("")).try_cast("timestamp_ntz")
 
 
+def to_iso(text: Column | str, pattern: str) -> Column:
+    """Rewrite times in a layout such as ``dd/MM/yyyy HH:mm`` for :func:`parse_timestamp`.
+
+    Other text stays as it is. Of Spark's parsers, only those of its file formats take a pattern,
+    ignore the session's zone and give null instead of failing.
+    """
+    wrapped = F.to_json(F.named_struct(F.lit("time"), text))
+    parsed = F.from_json(wrapped, "time timestamp_ntz", {"timestampNTZFormat": pattern})
+    return F.coalesce(parsed["time"].cast("string"), text)
+
+
 def format_timestamp(time: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, with six decimals if there is a fraction of a second."""
     text = time.cast("string")

@@ -8,7 +8,7 @@ something better than the best representative seen so far.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from tripstar.functions.points import EARTH_RADIUS_KM, great_circle_km
 from tripstar.operators.lookup import lookup
 from tripstar.parallel import in_parallel
-from tripstar.scratch import materialize, materialize_and_measure
+from tripstar.scratch import materialize, materialize_and_measure, temporary_tables
 
 _AXES = ("a", "b", "c")
 _SITES_PER_CUBE = 32
 _REFINEMENT = 4
 
+# With an edge of this many radii, a point has two or three cubes within reach on average.
+_FIRST_CUBE_REACHES = 6
+
 # More than the error of double arithmetic at the Earth's size. No cube is made smaller.
 _TOLERANCE_M = 1e-6
 
@@ -39,47 +42,53 @@ def nearest_sites(
     :param sites: rows with an ``id`` and a ``position``.
     """
     distinct_sites = sites.groupBy(F.col("position").alias("site")).agg(F.min("id").alias("id"))
-    points, sites = in_parallel(
-        points.sparkSession,
-        lambda: materialize(points.select(*key, "position")),
-        lambda: materialize(distinct_sites.withColumns(_in_space("site"))),
-    )
     distance = F.col("distance_m")
-    best = (
-        _candidates(points, key, sites, reach_m=radius_m + 0.001)
-        .withColumn("distance_m", _metres_to_site())
-        .where(_millimetres(distance) <= radius_m * 1000)
-        .groupBy(*key)
-        .agg(F.min(F.struct(_millimetres(distance), "id", distance)).alias("best"))
-        .select(*key, "best.id", "best.distance_m")
-    )
-    return points.select(*key).join(best, list(key), "left")
+    with temporary_tables(points.sparkSession) as keep:
+        points, sites = in_parallel(
+            points.sparkSession,
+            partial(materialize, points.select(*key, "position", _point_number())),
+            partial(materialize, distinct_sites.withColumns(_in_space("site"))),
+        )
+        best = (
+            _candidates(points.drop(*key), sites, reach_m=radius_m + 0.001)
+            .withColumn("distance_m", _metres_to_site())
+            .where(_millimetres(distance) <= radius_m * 1000)
+            .groupBy("point")
+            .agg(F.min(F.struct(_millimetres(distance), "id", distance)).alias("best"))
+        )
+        return keep(points.join(best, "point", "left").select(*key, "best.id", "best.distance_m"))
 
 
-def _candidates(
-    points: DataFrame, key: Sequence[str], sites: DataFrame, reach_m: float
-) -> DataFrame:
+def _point_number() -> Column:
+    """A short stand-in for a point's key. It is stable once it has been materialized."""
+    return F.monotonically_increasing_id().alias("point")
+
+
+def _candidates(points: DataFrame, sites: DataFrame, reach_m: float) -> DataFrame:
     """Pairs of a point and a site, among which is each point's nearest site within reach."""
-    size = 6 * reach_m
+    size = _FIRST_CUBE_REACHES * reach_m
     probes = _cubes_within_reach(points, size, reach_m)
     found = []
     while True:
         sites = sites.withColumn("cube", _cube(size))
-        crowded, crowds = materialize_and_measure(_crowded_cubes(sites, size), F.count("*"))
+        counts = sites.groupBy("cube").count()
+        crowded, crowds = materialize_and_measure(
+            counts.where(F.col("count") > _SITES_PER_CUBE).select("cube"), F.count("*")
+        )
         is_finest = not crowds or size < _TOLERANCE_M
-        cubes = crowded.select("cube")
-        sparse = sites if is_finest else lookup(sites, cubes, "cube", "left_anti", spread_by="id")
-        found.append(lookup(probes, sparse.drop(*_AXES), "cube", "inner", spread_by=key))
+        sparse = sites if is_finest else lookup(sites, crowded, "cube", "left_anti", spread_by="id")
+        found.append(lookup(probes, sparse.drop(*_AXES), "cube", "inner", spread_by="point"))
         if is_finest:
-            pairs = [level.select(*key, "position", "id", "site") for level in found]
+            pairs = [level.select("point", "position", "id", "site") for level in found]
             return reduce(DataFrame.union, pairs)
 
-        visits = _promising(lookup(probes, crowded, "cube", "inner", spread_by=key), key)
+        sites = materialize(lookup(sites, crowded, "cube", "left_semi", spread_by="id"))
+        summaries = _summarize_cubes(sites, size)
+        visits = _promising(lookup(probes, summaries, "cube", "inner", spread_by="point"))
         found.append(visits)
         probes = visits.where("may_improve").select(
-            *key, "position", F.explode("finer_cubes").alias("cube")
+            "point", "position", F.explode("finer_cubes").alias("cube")
         )
-        sites = materialize(lookup(sites, cubes, "cube", "left_semi", spread_by="id"))
         size /= _REFINEMENT
 
 
@@ -88,23 +97,21 @@ def _cubes_within_reach(points: DataFrame, size: float, reach_m: float) -> DataF
     for axis in _AXES:
         low, high = (F.floor((F.col(axis) + offset) / size) for offset in (-reach_m, reach_m))
         probes = probes.withColumn(axis, F.explode(F.sequence(low, high)))
-    return probes.select(*points.columns, F.struct(*_AXES).alias("cube"))
+    return probes.select(*points.columns, F.xxhash64(*_AXES).alias("cube"))
 
 
-def _crowded_cubes(sites: DataFrame, size: float) -> DataFrame:
-    """The cubes with too many sites: a representative, a bounding box and the occupied parts."""
-    summary = sites.groupBy("cube").agg(
-        F.count("*").alias("sites"),
+def _summarize_cubes(sites: DataFrame, size: float) -> DataFrame:
+    """Each cube's representative, its bounding box, and its occupied parts on the next grid."""
+    return sites.groupBy("cube").agg(
         F.min("id").alias("id"),
         F.min_by("site", "id").alias("site"),
         F.collect_set(_cube(size / _REFINEMENT)).alias("finer_cubes"),
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
-    return summary.where(F.col("sites") > _SITES_PER_CUBE)
 
 
-def _promising(visits: DataFrame, key: Sequence[str]) -> DataFrame:
+def _promising(visits: DataFrame) -> DataFrame:
     """Of the crowded cubes that a point visits, the best and those that may hold better."""
     gaps = [
         F.greatest(F.col(f"low_{axis}") - at, at - F.col(f"high_{axis}"), F.lit(0.0))
@@ -114,11 +121,11 @@ def _promising(visits: DataFrame, key: Sequence[str]) -> DataFrame:
     at_best = F.struct(_millimetres(to_box).alias("mm"), "id")
     represented = F.struct(_millimetres(_metres_to_site()).alias("mm"), "id")
     judged = visits.withColumns(
-        {"at_best": at_best, "to_beat": F.min(represented).over(Window.partitionBy(*key))}
+        {"at_best": at_best, "to_beat": F.min(represented).over(Window.partitionBy("point"))}
     )
     may_improve = (F.col("at_best") < F.col("to_beat")).alias("may_improve")
     kept = judged.where(F.col("at_best") <= F.col("to_beat"))
-    return materialize(kept.select(*key, "position", "id", "site", "finer_cubes", may_improve))
+    return materialize(kept.select("point", "position", "id", "site", "finer_cubes", may_improve))
 
 
 def _in_space(position: str) -> dict[str, Column]:
@@ -129,7 +136,8 @@ def _in_space(position: str) -> dict[str, Column]:
 
 
 def _cube(size: float) -> Column:
-    return F.struct(*(F.floor(F.col(axis) / size).alias(axis) for axis in _AXES))
+    """A hash names the cube. Two cubes that share one merely offer more candidates."""
+    return F.xxhash64(*(F.floor(F.col(axis) / size) for axis in _AXES))
 
 
 def _metres_to_site() -> Column:

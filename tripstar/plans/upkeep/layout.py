@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripstar.operators.lookup import lookup
 from tripstar.operators.numbering import sort_in_ranges
 from tripstar.operators.star_joins import location_regions
-from tripstar.schema import FACTS, LOCATIONS, Table
+from tripstar.schema import DATASOURCES, FACT_LINEAGE, FACTS, LOCATIONS, UPLOAD_LOG, Table
 from tripstar.sources.tables import writable_warehouse
 from tripstar.sources.warehouse import Warehouse
 
@@ -20,7 +20,7 @@ def cluster_tables(
     """Rewrite tables in key order, so that Parquet's statistics let a filter skip most of them.
 
     The surrogate key breaks ties, which lets a hub continue over neighbouring files instead
-    of filling one. The rewrite also gathers the small files that many loads leave.
+    of filling one.
     """
     rewritten = {}
     for table, columns in keys.items():
@@ -29,6 +29,12 @@ def cluster_tables(
     warehouse.commit(replace=rewritten)
 
 
+def compact(warehouse: Warehouse) -> None:
+    """Cluster all tables to which each load adds a folder, so that each is one folder again."""
+    by_key = dict.fromkeys((DATASOURCES, UPLOAD_LOG), ())
+    cluster_tables(warehouse, {**USUAL_LOOKUPS, **by_key, FACT_LINEAGE: ("id",)})
+
+
 def clustered_write(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Cluster facts by datasource and origin and locations by id, and read the facts back."""
     warehouse = writable_warehouse(spark, folder, root)

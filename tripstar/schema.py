@@ -20,8 +20,8 @@ class Table:
     """A table's name, column types and rules.
 
     ``key`` is the surrogate key and ``natural_key`` what identifies a dimension member.
-    A table with ``month_of`` is stored in one folder per month of that column, so that an
-    update rewrites only the months it touches.
+    A table without a key may be stored in one folder per month of its column ``month_of``, so
+    that an update rewrites only the months it touches.
     """
 
     name: str

@@ -3,6 +3,16 @@
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every new file.
+
+    By default Spark passes over files that were last changed a week before the newest one, as
+    a backfill that is moved into place may well have been.
+    """
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 class SharedPath:

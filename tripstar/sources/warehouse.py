@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 from tripstar.functions.times import month_number
 from tripstar.parallel import in_parallel
 from tripstar.schema import Table
-from tripstar.sources.files import SharedPath
+from tripstar.sources.files import SharedPath, file_stream_reader
 
 _MANIFESTS = "_manifests"
 _MONTH = "stored_month"
 _COMMITS_PER_BATCH = 1000
 
+# The folders that a write filled, and the highest key in them.
+_Written = tuple[list[str], int | None]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the warehouse after this one had opened it."""
@@ -79,7 +82,7 @@ class Warehouse:
 
     def commit_stream(self) -> DataFrame:
         """A stream with one row per commit, for :meth:`appended_by`."""
-        reader = self.spark.readStream.schema("appended map<string, array<string>>")
+        reader = file_stream_reader(self.spark).schema("appended map<string, array<string>>")
         reader = reader.options(multiLine=True, maxFilesPerTrigger=_COMMITS_PER_BATCH)
         return reader.json(f"{self.root}/{_MANIFESTS}")
 
@@ -136,10 +139,14 @@ class Warehouse:
         :param batch: the stream and micro-batch that the change belongs to.
         """
         append, replace = append or {}, replace or {}
-        writes = [partial(self._write, table, rows, ()) for table, rows in append.items()]
-        writes += [partial(self._write, table, rows, months) for table, rows in replace.items()]
+        if append.keys() & replace.keys():
+            raise ValueError("One commit can't both append to a table and replace it.")
+        kept = {table: self._entry(table)["folders"] for table in append}
+        kept |= {table: self._other_months(table, months) for table in replace}
+        changes = {**append, **replace}
+        writes = [partial(self._write, table, rows, kept[table]) for table, rows in changes.items()]
         entries = {table.name: self._entry(table) for table in create}
-        for table, entry in zip([*append, *replace], in_parallel(self.spark, *writes)):
+        for table, entry in zip(changes, in_parallel(self.spark, *writes)):
             entries[table.name] = entry
         self._publish(entries, appended_to=append, batch=batch)
 
@@ -150,41 +157,37 @@ class Warehouse:
         paths = [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
-    def _write(
-        self, table: Table, rows: DataFrame, replaced_months: Collection[int] | None
-    ) -> dict[str, Any]:
-        """Write rows to a new folder, and return the table's entry with that folder in it."""
-        entry = self._entry(table)
-        if replaced_months is None:
-            entry["folders"] = []
-        elif replaced_months:
-            entry["folders"] = [
-                folder
-                for folder in entry["folders"]
-                if table.month_of and _month_of_folder(folder) not in replaced_months
-            ]
-
-        rows = conform(rows, table)
-        written = Observation()
-        if table.key:
-            rows = rows.observe(written, F.max(table.key).alias("highest"))
-        entry["folders"] += self._write_folders(table, rows)
-        if table.key:
-            marks = [self._high_water_mark(table), written.get["highest"]]
-            entry["highest_id"] = max((mark for mark in marks if mark is not None), default=None)
-            entry["ids_measured"] = True
-        return entry
-
-    def _write_folders(self, table: Table, rows: DataFrame) -> list[str]:
+    def _other_months(self, table: Table, months: Collection[int] | None) -> list[str]:
+        if months is None or not table.month_of:
+            return []
+        folders = self._entry(table)["folders"]
+        return [folder for folder in folders if _month_of_folder(folder) not in months]
+
+    def _write(self, table: Table, rows: DataFrame, kept_folders: list[str]) -> dict[str, Any]:
+        """Write rows to a new folder, and return the table's entry for the next manifest."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
+        write = self._write_months if table.month_of else self._write_folder
+        new_folders, highest_id = write(conform(rows, table), table, folder)
+        marks = [self._high_water_mark(table), highest_id]
+        return self._entry(table) | {
+            "folders": kept_folders + new_folders,
+            "highest_id": max((mark for mark in marks if mark is not None), default=None),
+            "ids_measured": True,
+        }
+
+    def _write_folder(self, rows: DataFrame, table: Table, folder: str) -> _Written:
+        written = Observation()
+        highest = F.max(table.key or F.lit(None).cast("bigint")).alias("highest")
+        observed = rows.observe(written, F.count("*").alias("rows"), highest)
+        observed.write.parquet(f"{self.root}/{folder}")
+        return [folder] if written.get["rows"] else [], written.get["highest"]
+
+    def _write_months(self, rows: DataFrame, table: Table, folder: str) -> _Written:
         path = f"{self.root}/{folder}"
-        if not table.month_of:
-            rows.write.parquet(path)
-            return [folder]
         by_month = rows.withColumn(_MONTH, month_number(F.col(table.month_of)))
         by_month.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(path)
         names = SharedPath(self.spark, path).names()
-        return [f"{folder}/{name}" for name in names if name.startswith(_MONTH)]
+        return [f"{folder}/{name}" for name in names if name.startswith(_MONTH)], None
 
     def _high_water_mark(self, table: Table) -> int | None:
         entry = self._manifest["tables"].get(table.name)

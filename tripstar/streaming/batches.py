@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.schema import Table
 from tripstar.scratch import temporary_tables
+from tripstar.sources.files import file_stream_reader
 from tripstar.sources.warehouse import Warehouse
 
 # Commits a micro-batch's rows to the warehouse, passing on the mark that identifies the batch.
@@ -16,7 +17,7 @@ def table_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table of a plain folder as a file stream."""
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     pattern = f"{folder.rstrip('/')}/{{{table.name}.parquet}}"
-    return spark.readStream.schema(table.ddl).parquet(pattern)
+    return file_stream_reader(spark).schema(table.ddl).parquet(pattern)
 
 
 def run_until_idle(

@@ -2,6 +2,7 @@
 
 Each micro-batch is reduced by the batch code, which copes with hubs and with a large location
 dimension, and is then merged into a small stored table. That table is all the state there is.
+The dimensions are opened anew for each batch, so that they are never older than its facts.
 """
 
 from functools import partial
@@ -13,7 +14,7 @@ from tripstar.operators.star_joins import location_regions, trip_ends, with_sour
 from tripstar.plans.reports.questions import busiest_first, pool_standings, region_standings
 from tripstar.schema import FACTS, Table
 from tripstar.scratch import materialize
-from tripstar.sources.tables import Star, output_warehouse, read_star
+from tripstar.sources.tables import output_warehouse, read_star
 from tripstar.sources.warehouse import Warehouse
 from tripstar.streaming.batches import follow_table
 
@@ -50,7 +51,7 @@ def stream_latest_datasource_top_regions(
 ) -> DataFrame:
     """Publish at ``root``, after each batch, the busiest regions and their latest datasources."""
     output = output_warehouse(spark, root)
-    publish = partial(_publish_top_regions, read_star(spark, folder), regions)
+    publish = partial(_publish_top_regions, folder, regions)
     follow_table(folder, FACTS, output, TOP_REGIONS.name, publish)
     return output.read(TOP_REGIONS)
 
@@ -60,14 +61,15 @@ def stream_datasource_regions(
 ) -> DataFrame:
     """Append a row at ``root`` whenever a datasource appears in a region for the first time."""
     output = output_warehouse(spark, root)
-    announce = partial(_announce_new_pairs, read_star(spark, folder))
+    announce = partial(_announce_new_pairs, folder)
     follow_table(folder, FACTS, output, FIRST_APPEARANCES.name, announce)
     return output.read(FIRST_APPEARANCES)
 
 
 def _publish_top_regions(
-    star: Star, regions: int, output: Warehouse, facts: DataFrame, batch: tuple[str, int]
+    folder: str, regions: int, output: Warehouse, facts: DataFrame, batch: tuple[str, int]
 ) -> None:
+    star = read_star(output.spark, folder)
     so_far = output.read(REGION_STANDINGS).unionByName(region_standings(facts, star.locations))
     standings = materialize(pool_standings(so_far, "region"))
 
@@ -85,8 +87,9 @@ def _publish_top_regions(
 
 
 def _announce_new_pairs(
-    star: Star, output: Warehouse, facts: DataFrame, batch: tuple[str, int]
+    folder: str, output: Warehouse, facts: DataFrame, batch: tuple[str, int]
 ) -> None:
+    star = read_star(output.spark, folder)
     visits = trip_ends(facts).groupBy("location_id", "datasource_id").agg(F.min("id").alias("id"))
     pair = F.struct("datasource_id", "region").alias("pair")
     unseen = (

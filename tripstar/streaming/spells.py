@@ -5,12 +5,12 @@ drops late ones. Here trips first shrink to one piece per location and half hour
 no spell can break. A location thus has at most 48 pieces a day, however busy it is.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.times import floor_to_minutes, month_number
 from tripstar.schema import FACTS, Table
-from tripstar.scratch import materialize, materialize_and_measure
+from tripstar.scratch import materialize_and_measure
 from tripstar.sources.tables import output_warehouse
 from tripstar.sources.warehouse import Warehouse
 from tripstar.streaming.batches import follow_table
@@ -49,8 +49,7 @@ def number_spells(pieces: DataFrame) -> DataFrame:
     """Add ``spell``: a number that a location's pieces share if they are in the same spell."""
     in_order = Window.partitionBy("location_id").orderBy("spell_start")
     reached = F.max("spell_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    longest_gap = F.make_dt_interval(mins=F.lit(LONGEST_GAP_MINUTES))
-    marked = pieces.withColumn("after_break", F.col("spell_start") > reached + longest_gap)
+    marked = pieces.withColumn("after_break", F.col("spell_start") > reached + _longest_gap())
     return marked.withColumn("spell", F.count_if("after_break").over(in_order)).drop("after_break")
 
 
@@ -63,10 +62,20 @@ def stream_location_busy_spells(
     return output.read(SPELLS).where(F.col("trips") > 1)
 
 
+def _longest_gap() -> Column:
+    return F.make_dt_interval(mins=F.lit(LONGEST_GAP_MINUTES))
+
+
 def _merge_departures(output: Warehouse, facts: DataFrame, batch: tuple[str, int]) -> None:
     """Replace the stored spells that the new trips touch, rewriting only their months."""
-    new = materialize(departure_pieces(facts))
-    old = output.read(SPELLS).join(new.select("location_id").distinct(), "location_id", "left_semi")
+    reach = F.array(F.min("spell_start") - _longest_gap(), F.max("spell_end") + _longest_gap())
+    new, times = materialize_and_measure(departure_pieces(facts), reach.cast("array<string>"))
+    earliest, latest = (F.lit(time).cast("timestamp_ntz") for time in times)
+    old = (
+        output.read(SPELLS)
+        .where((F.col("spell_end") >= earliest) & (F.col("spell_start") <= latest))
+        .join(new.select("location_id").distinct(), "location_id", "left_semi")
+    )
     pieces = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
     has_grown = F.bool_or("is_new").over(Window.partitionBy("location_id", "spell"))
     touched, months = materialize_and_measure(
