@@ -79,6 +79,11 @@ def test_plain_tables_are_never_changed(spark, plain_star):
     assert [rows_of(rows) for rows in read_star(spark, plain_star)] == STAR_ROWS
 
 
+def test_a_root_that_holds_only_reports_still_starts_from_the_plain_tables(spark, plain_star, root):
+    Warehouse(spark, root).commit(create=[MONTHLY])
+    assert star_rows(writable_warehouse(spark, plain_star, root)) == STAR_ROWS
+
+
 def test_a_warehouse_can_be_copied_elsewhere(spark, root, tmp_path):
     Warehouse(spark, root).commit(append={FACTS: frame(spark, FACTS, FACT_ROWS)})
     facts = Warehouse(spark, shutil.copytree(root, str(tmp_path / "the copy"))).read(FACTS)

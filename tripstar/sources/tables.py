@@ -75,14 +75,14 @@ def read_imported_star(spark: SparkSession, folder: str) -> Star:
 def writable_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
     """The warehouse that a job changes.
 
-    That is the one at ``root``, or else ``folder`` itself if it is a warehouse. One that doesn't
-    exist yet starts from the plain tables in ``folder``, which stay where and as they are.
+    That is the one at ``root``, or else ``folder`` itself if it is a warehouse. One that has no
+    facts table yet starts from the plain tables in ``folder``, which stay where and as they are.
     Without a ``root`` it is made in the shared scratch folder.
     """
     warehouse = Warehouse(spark, root or folder)
-    if warehouse.version:
+    if FACTS.name in warehouse.tables():
         return warehouse
-    warehouse = Warehouse(spark, root or scratch_folder(spark, "warehouse"))
+    warehouse = output_warehouse(spark, root)
     warehouse.attach({table: table_path(folder, table) for table in STAR_TABLES})
     return warehouse
 
