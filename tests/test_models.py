@@ -22,7 +22,7 @@ def recorded(spark, root):
 
 
 def check_classifier(rows, predictions, scores, enough, slack):
-    """``rows`` maps ids to (baseline group, label, held out). Returns the gain in accuracy."""
+    """``rows`` maps ids to (baseline group, label, held out)."""
     votes = defaultdict(Counter)
     for group, label, held_out in rows.values():
         if label is not None and not held_out:

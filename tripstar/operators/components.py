@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from tripstar.operators.lookup import is_small, lookup
 from tripstar.scratch import materialize, materialize_and_measure, temporary_tables
 
+# With the same hash again, a hub keeps the lowest name around it and swallows all its spokes.
+# A new hash from time to time guards against an unlucky order.
+_STEPS_PER_SEED = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the ``source`` and ``target`` pairs, with its ``component``.
@@ -23,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with temporary_tables(edges.sparkSession) as keep:
         renamings = []
         for step in count():
-            renaming = materialize(_lowest_neighbours(edges, seed=step))
+            renaming = materialize(_lowest_neighbours(edges, seed=step // _STEPS_PER_SEED))
             renamings.append(renaming)
             edges, remaining = materialize_and_measure(_contract(edges, renaming), F.count("*"))
             if not remaining:

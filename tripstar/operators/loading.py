@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.operators import staging
-from tripstar.operators.dimensions import plan_members, resolve_keys
+from tripstar.operators.dimensions import Members, plan_members, resolve_keys
 from tripstar.operators.lookup import lookup
 from tripstar.operators.numbering import number_sorted, sort_in_ranges
 from tripstar.parallel import in_parallel
@@ -57,15 +57,14 @@ def judge_uploads(raw: DataFrame, uploads: DataFrame | None = None) -> DataFrame
     it has a ``problem`` column, an upload with a problem is rejected for that reason.
     """
     rules = staging.load_rules()
+    broken_by_any_row = {name: F.bool_or(test) for name, test in rules.items()}
     verdicts = (
         staging.stage(raw)
         .groupBy("upload_id")
         .agg(
             F.count("*").alias("rows_read"),
             F.count(staging.reasons(rules)).alias("bad_rows"),
-            staging.reasons({name: F.bool_or(test) for name, test in rules.items()}).alias(
-                "reasons"
-            ),
+            staging.reasons(broken_by_any_row).alias("reasons"),
         )
     )
     if uploads is not None:
@@ -94,7 +93,7 @@ def number_trips(store: Store, raw: DataFrame, order: LoadOrder) -> DataFrame:
 def plan_additions(store: Store, trips: DataFrame, order: LoadOrder) -> Additions:
     """What loadable, numbered trips add to the store. Nothing is written to it yet."""
 
-    def members_of(table: Table, mentions: DataFrame, mention_order: Sequence[str]):
+    def members_of(table: Table, mentions: DataFrame, mention_order: Sequence[str]) -> Members:
         stored, highest_id = store.read(table), store.highest_id(table)
         return plan_members(mentions, stored, table, mention_order, highest_id)
 

@@ -60,15 +60,8 @@ def with_reasons(raw: DataFrame) -> DataFrame:
 def point_mentions(staged: DataFrame) -> DataFrame:
     """One row for each end of a staged trip that has a point, with its ``role``."""
     ends = [
-        F.struct(
-            F.lit(role).alias("role"),
-            F.col(longitude).alias("longitude"),
-            F.col(latitude).alias("latitude"),
-        )
-        for role, (longitude, latitude) in {
-            ORIGIN: ORIGIN_POINT,
-            DESTINATION: DESTINATION_POINT,
-        }.items()
+        F.struct(F.lit(role).alias("role"), F.col(x).alias("longitude"), F.col(y).alias("latitude"))
+        for role, (x, y) in ((ORIGIN, ORIGIN_POINT), (DESTINATION, DESTINATION_POINT))
     ]
     mentions = staged.select("upload_id", "row_seq", "region", F.inline(F.array(*ends)))
     return mentions.where(F.isnotnull("longitude"))

@@ -81,12 +81,18 @@ def find_frequent_points(raw: DataFrame, share: float = 0.001) -> DataFrame:
 def approx_distinct_locations(
     spark: SparkSession, folder: str, root: str | None = None
 ) -> DataFrame:
-    """Estimate how many places each datasource serves, from sketches stored at ``root``."""
+    """Estimate how many places each datasource serves, from sketches stored at ``root``.
+
+    One row per datasource and month, and one with a null month for all its months together.
+    """
     output = output_warehouse(spark, root)
     output.commit(replace={LOCATION_SKETCHES: sketch_locations(read_table(spark, folder, FACTS))})
     return estimate_locations(output.read(LOCATION_SKETCHES))
 
 
 def approx_frequent_points(spark: SparkSession, folder: str, share: float = 0.001) -> DataFrame:
-    """Find the few points that dominate the uploads, such as hubs and false positions."""
+    """Find the few points that dominate the uploads, such as hubs and false positions.
+
+    Gives each point's ``mentions_estimate`` next to the exact ``total_mentions`` of all points.
+    """
     return find_frequent_points(read_table(spark, folder, RAW_TRIPS), share)

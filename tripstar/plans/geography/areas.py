@@ -63,7 +63,10 @@ def average_weeks_by_area(facts: DataFrame, locations: DataFrame, areas: DataFra
 
 
 def weekly_average_by_area(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the average number of trips per week that start or end inside each bounding box."""
+    """Give the average number of trips per week that start or end inside each bounding box.
+
+    Every box of ``report_areas`` gets a row. Only trips on the calendar's days count.
+    """
     areas = read_table(spark, folder, REPORT_AREAS)
     return average_weeks_by_area(*read_facts_and_locations(spark, folder), areas)
 

@@ -66,12 +66,18 @@ def outline_zones(cells: DataFrame) -> DataFrame:
 
 
 def similar_trip_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Group trips that have a nearby origin, a nearby destination and the same hour."""
+    """Group trips that have a nearby origin, a nearby destination and the same hour.
+
+    One row per pair of cells and hour, with its trips, its datasources and its first trip.
+    """
     return group_similar_trips(*read_facts_and_locations(spark, folder))
 
 
 def hotspot_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """Outline zones of high demand by uniting neighbouring cells in which many trips start."""
+    """Outline zones of high demand by uniting neighbouring cells in which many trips start.
+
+    One row per dense cell, with its own trips and the name and trips of its zone.
+    """
     return outline_zones(find_dense_cells(*read_facts_and_locations(spark, folder)))
 
 

@@ -52,16 +52,25 @@ def snap_points(raw: DataFrame, locations: DataFrame, radius_m: float = 10.0) ->
 
 
 def trip_distance_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Sum up straight-line trip distances for each region and datasource."""
+    """Sum up straight-line trip distances for each region and datasource.
+
+    Kilometres by great circle. ``measured_trips`` are those with two numeric ends.
+    """
     return sum_up_distances(*read_facts_and_locations(spark, folder))
 
 
 def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the median and the long tail of trip distance in each region."""
+    """Estimate the median and the long tail of trip distance in each region.
+
+    Each estimate is the length of a real trip, within 0.05% of the wanted rank.
+    """
     return estimate_distance_quantiles(*read_facts_and_locations(spark, folder))
 
 
 def snap_points_to_locations(spark: SparkSession, folder: str, radius_m: float = 10.0) -> DataFrame:
-    """Match unseen points to stored locations close by, so that noise needn't add members."""
+    """Match unseen points to stored locations close by, so that noise needn't add members.
+
+    One row per unseen point; ``location_id`` and ``distance_m`` are null if nothing is in reach.
+    """
     raw, locations = read_table(spark, folder, RAW_TRIPS), read_table(spark, folder, LOCATIONS)
     return snap_points(raw, locations, radius_m)

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.frames import constants
 from tripstar.operators import loading, staging
 from tripstar.operators.dimensions import first_mentions
 from tripstar.operators.lookup import lookup
@@ -78,16 +79,18 @@ def merge_trips(warehouse: Warehouse, raw: DataFrame) -> None:
         trips = number_rows(unseen, order.rows, after=warehouse.highest_id(FACTS))
         added = trips.count()
         counts = dict(zip(MERGE_LOG.columns, (added, rows_read - unloadable - added, unloadable)))
-        report = spark.range(1, numPartitions=1).withColumns(
-            {name: F.lit(count) for name, count in counts.items()}
-        )
+        report = constants(spark, *(F.lit(count).alias(name) for name, count in counts.items()))
         rows = loading.plan_additions(warehouse, trips, order).by_table()
         warehouse.commit(append={**rows, MERGE_LOG: report})
     log.info("Merged trips: %s", counts)
 
 
 def ingest_with_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Backfill the waiting rows, and give for each its new fact or the rules that it breaks."""
+    """Backfill the waiting rows, and give for each its new fact or the rules that it breaks.
+
+    Each raw row has the ``outcome`` ``loaded``, with its fact's columns, or ``quarantined``, with
+    its ``reasons``.
+    """
     warehouse = writable_warehouse(spark, folder, root)
     highest_before = warehouse.highest_id(FACTS)
     earlier_uploads = warehouse.read(QUARANTINE).select("upload_id").distinct()
@@ -107,7 +110,11 @@ def ingest_with_quarantine(spark: SparkSession, folder: str, root: str | None =
 
 
 def merge_new_trips(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Merge the waiting rows so that resent files add no trip twice; give the added facts."""
+    """Merge the waiting rows so that resent files add no trip twice; give the added facts.
+
+    Two rows are the same trip if their points, datasource and parsed time agree. The numbers of
+    added, known and unloadable rows go to the warehouse's ``merge_log``.
+    """
     warehouse = writable_warehouse(spark, folder, root)
     highest_before = warehouse.highest_id(FACTS)
     merge_trips(warehouse, read_table(spark, folder, RAW_TRIPS))

@@ -74,23 +74,36 @@ def preview_load(
 
 
 def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Split both points of every raw trip into coordinates, and parse its time."""
+    """Split both points of every raw trip into coordinates, and parse its time.
+
+    Keeps every row. Coordinates stay text, and empty or unparseable values become null.
+    """
     return staging.stage(read_table(spark, folder, RAW_TRIPS))
 
 
 def validate_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """List the rows that would fail a load, rule by rule, so that senders can mend them."""
+    """List the rows that would fail a load, rule by rule, so that senders can mend them.
+
+    Gives ``row_seq``, ``upload_id`` and the name of the ``rule``; loadable rows don't appear.
+    """
     return list_broken_rules(read_table(spark, folder, RAW_TRIPS))
 
 
 def resolve_trip_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Look up every raw trip's origin, destination and datasource, inserting nothing."""
+    """Look up every raw trip's origin, destination and datasource, inserting nothing.
+
+    Keeps every row once. An id is null where no member matches, and the lowest where several do.
+    """
     read = partial(read_table, spark, folder)
     return look_up_keys(read(RAW_TRIPS), read(LOCATIONS), read(DATASOURCES))
 
 
 def key_match_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which uploaded points are new, which are known and which are stored ambiguously."""
+    """Show which uploaded points are new, which are known and which are stored ambiguously.
+
+    One row per distinct point, with its ``origin_rows``, ``destination_rows`` and
+    ``stored_matches``.
+    """
     read = partial(read_table, spark, folder)
     return count_matches(read(RAW_TRIPS), read(LOCATIONS))
 

@@ -48,14 +48,21 @@ def distinct_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_datasources(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Add the uploads' unseen datasource names, in the order in which they first appear."""
+    """Add the uploads' unseen datasource names, in the order in which they first appear.
+
+    Missing and over-long names are skipped. Gives the whole dimension, with ``is_new``.
+    """
     mentions = datasource_mentions(_staged(spark, folder))
     warehouse = writable_warehouse(spark, folder, root)
     return add_members(warehouse, DATASOURCES, mentions, AS_ONE_BATCH.rows)
 
 
 def upsert_locations(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Add the uploads' unseen origins, then destinations, each with its first row's region."""
+    """Add the uploads' unseen origins, then destinations, each with its first row's region.
+
+    An end is skipped if its coordinates or its row's region are too long; the rest of its row
+    doesn't matter. Gives the whole dimension, with ``is_new``.
+    """
     return _upsert_points(spark, folder, root, [ORIGIN, DESTINATION])
 
 

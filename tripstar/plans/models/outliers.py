@@ -20,8 +20,8 @@ from tripstar.sources.tables import Star, read_star
 
 ASPECTS = ("origin", "destination", "length", "hour")
 
-# A trip is suspicious if it is about a thousand times less likely than a usual one.
-SUSPICIOUS_BITS = 10.0
+# A trip is suspicious if it is about 30,000 times less likely than a usual one.
+SUSPICIOUS_BITS = 15.0
 
 _GROUP = ("region", "datasource_id")
 _CELL_DEGREES = 0.1
@@ -95,7 +95,11 @@ def rank_unusual_trips(star: Star) -> DataFrame:
 
 
 def score_unusual_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank trips by how odd their places, length and hour are, so that the worst get a look."""
+    """Rank trips by how odd their places, length and hour are, so that the worst get a look.
+
+    Gives each trip its ``rank``, the bits of surprise per aspect, their sum as ``score``, whether
+    it is ``suspicious``, and the strongest aspect as the ``reason``.
+    """
     return rank_unusual_trips(read_star(spark, folder))
 
 

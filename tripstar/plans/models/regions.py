@@ -70,12 +70,9 @@ def predict_missing_regions(spark: SparkSession, folder: str, root: str | None =
 
 def _finest_cell() -> list[Column]:
     """Counted from the globe's south-western corner, so that no index is negative."""
-    return [
-        (F.floor(F.col("position")[axis] * _CELLS_PER_DEGREE) + limit * _CELLS_PER_DEGREE).alias(
-            axis
-        )
-        for axis, limit in (("x", 180), ("y", 90))
-    ]
+    x = F.floor(F.col("position.x") * _CELLS_PER_DEGREE) + 180 * _CELLS_PER_DEGREE
+    y = F.floor(F.col("position.y") * _CELLS_PER_DEGREE) + 90 * _CELLS_PER_DEGREE
+    return [x.alias("x"), y.alias("y")]
 
 
 def _cells_around() -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.frames import constants
 from tripstar.schema import Table
 from tripstar.scratch import materialize_and_measure
 from tripstar.sources.tables import output_warehouse
@@ -35,6 +36,6 @@ def record_scores(
 
     spark = predictions.sparkSession
     by_metric = F.map_from_arrays(F.lit(list(scores)), F.lit(list(scores.values())))
-    rows = spark.range(1, numPartitions=1).select(F.lit(model), F.explode(by_metric))
+    rows = constants(spark, F.lit(model), F.explode(by_metric))
     output_warehouse(spark, root).commit(append={MODEL_SCORES: rows.toDF(*MODEL_SCORES.columns)})
     return predictions

@@ -58,7 +58,11 @@ def fit_zones(points: DataFrame, zones: int = 8, iterations: int = 6) -> DataFra
 def cluster_origin_zones(
     spark: SparkSession, folder: str, zones: int = 8, iterations: int = 6
 ) -> DataFrame:
-    """Learn each region's pick-up zones from where its trips start."""
+    """Learn each region's pick-up zones from where its trips start.
+
+    One row per zone, numbered from west to east, with its centre, its trips and their squared
+    distances to the centre in degrees.
+    """
     return fit_zones(weighted_origins(*read_facts_and_locations(spark, folder)), zones, iterations)
 
 

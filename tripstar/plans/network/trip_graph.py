@@ -49,7 +49,10 @@ def reach_from_busiest(facts: DataFrame) -> DataFrame:
 
 
 def location_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the locations into sets that trips link, directly or through other places."""
+    """Split the locations into sets that trips link, directly or through other places.
+
+    Direction doesn't matter. Each location gets its set's lowest id, size and number of trips.
+    """
     return split_into_networks(read_table(spark, folder, FACTS))
 
 
@@ -59,5 +62,8 @@ def location_rank(spark: SparkSession, folder: str, iterations: int = 20) -> Dat
 
 
 def hops_from_busiest_location(spark: SparkSession, folder: str) -> DataFrame:
-    """Find where trips lead from the busiest origin, in how few legs and by which way."""
+    """Find where trips lead from the busiest origin, in how few legs and by which way.
+
+    ``previous_id`` is the stop before on a shortest way; it is null for the start itself.
+    """
     return reach_from_busiest(read_table(spark, folder, FACTS))

@@ -64,11 +64,18 @@ def find_silences(facts: DataFrame, datasources: DataFrame) -> DataFrame:
 
 
 def arrival_delay_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how late each datasource's rows arrive, and count those dated ahead."""
+    """Measure how late each datasource's rows arrive, and count those dated ahead.
+
+    Delays are in seconds. ``early_trips`` have a negative one, and ``late_trips`` one of over a
+    week. Rows without a parsed time or a known upload are left out.
+    """
     raw, uploads = read_table(spark, folder, RAW_TRIPS), read_table(spark, folder, TRIP_UPLOADS)
     return measure_delays(raw, uploads)
 
 
 def datasource_silences(spark: SparkSession, folder: str) -> DataFrame:
-    """Find outages: stretches of more than a day in which a datasource reported no trip."""
+    """Find outages: stretches of more than a day in which a datasource reported no trip.
+
+    One row per gap, from the last trip before it to the first trip after it.
+    """
     return find_silences(read_table(spark, folder, FACTS), read_table(spark, folder, DATASOURCES))

@@ -1,5 +1,6 @@
 """The constraints that a database would enforce, as checks on tables held in files."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,17 +58,27 @@ def find_orphans(star: Star) -> DataFrame:
 
 
 def check_columns(spark: SparkSession, folder: str, imported: bool = True) -> DataFrame:
-    """Count the nulls and over-long values in the imported tables, or else the stored ones."""
+    """Count the nulls and over-long values in the imported tables, or else the stored ones.
+
+    One row per rule, with ``rows_checked`` and ``violations``, even if there are none.
+    """
     return _check_each_table(count_rule_violations, spark, folder, imported)
 
 
 def check_primary_keys(spark: SparkSession, folder: str, imported: bool = True) -> DataFrame:
-    """Find missing and repeated ids in the imported tables, or else the stored ones."""
+    """Find missing and repeated ids in the imported tables, or else the stored ones.
+
+    One row per offending id, whose ``problem`` is ``null_key`` or ``duplicate_key``.
+    """
     return _check_each_table(find_key_problems, spark, folder, imported)
 
 
 def check_foreign_keys(spark: SparkSession, folder: str, imported: bool = True) -> DataFrame:
-    """Find facts without their members in the imported tables, or else the stored ones."""
+    """Find facts without their members in the imported tables, or else the stored ones.
+
+    One row per column and ``missing_id``, with the number of facts that carry it and the first of
+    them. Null keys are left to :func:`check_columns`.
+    """
     return find_orphans(_open(spark, folder, imported))
 
 
@@ -75,7 +86,9 @@ def _open(spark: SparkSession, folder: str, imported: bool) -> Star:
     return read_imported_star(spark, folder) if imported else read_star(spark, folder)
 
 
-def _check_each_table(check, spark: SparkSession, folder: str, imported: bool) -> DataFrame:
+def _check_each_table(
+    check: Callable[[DataFrame, Table], DataFrame], spark: SparkSession, folder: str, imported: bool
+) -> DataFrame:
     findings = []
     for table, rows in _open(spark, folder, imported).by_table().items():
         name = IMPORTED[table].name if imported else table.name

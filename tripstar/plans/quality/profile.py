@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.frames import constants
 from tripstar.functions.aggregates import commonest
 from tripstar.functions.text import empty_to_null
 from tripstar.schema import RAW_TRIPS, TRIP_FIELDS
@@ -18,9 +19,8 @@ def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", empty_to_null("text").alias("value"))
         .count()
     )
-    even_if_empty = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))), F.lit(None), F.lit(0)
-    )
+    names = F.explode(F.lit(list(columns)))
+    even_if_empty = constants(rows.sparkSession, names, F.lit(None), F.lit(0))
     top = commonest("value", "count")
     return (
         counts.union(even_if_empty)

@@ -40,7 +40,10 @@ def find_resent_uploads(raw: DataFrame) -> DataFrame:
 
 
 def resent_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Spot uploads that were sent before, since loading them would double their trips."""
+    """Spot uploads that were sent before, since loading them would double their trips.
+
+    Rows are compared as unparsed text. Gives each repeat with the ``original_upload_id``.
+    """
     return find_resent_uploads(read_table(spark, folder, RAW_TRIPS))
 
 

@@ -59,15 +59,27 @@ def find_name_variants(raw: DataFrame) -> DataFrame:
 
 
 def region_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Find points for which "the first row wins" may store the wrong region."""
+    """Find points for which "the first row wins" may store the wrong region.
+
+    Sets each such point's ``first_region``, which a load would keep, against its
+    ``majority_region``.
+    """
     return find_region_conflicts(read_table(spark, folder, RAW_TRIPS))
 
 
 def coordinate_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Find stored locations that are one place in numbers, such as ``1.5`` and ``1.50``."""
+    """Find stored locations that are one place in numbers, such as ``1.5`` and ``1.50``.
+
+    Gives every location of such a place, with the place's lowest id as ``canonical_id`` and its
+    number of ``spellings``.
+    """
     return find_spelling_variants(read_table(spark, folder, LOCATIONS))
 
 
 def name_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Find uploaded names that differ only in case, outer spaces or Unicode form."""
+    """Find uploaded names that differ only in case, outer spaces or Unicode form.
+
+    One row per ``spelling`` that has a rival, with the ``folded`` form that they share and the
+    ``suggested`` spelling.
+    """
     return find_name_variants(read_table(spark, folder, RAW_TRIPS))

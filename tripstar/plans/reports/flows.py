@@ -79,15 +79,24 @@ def balance_locations(facts: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def region_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the trips from each region to each region, next to the opposite flow."""
+    """Count the trips from each region to each region, next to the opposite flow.
+
+    ``share`` is the part of the origin region's trips. Trips with an unknown end are left out.
+    """
     return count_region_flows(*read_facts_and_locations(spark, folder))
 
 
 def top_routes_per_region(spark: SparkSession, folder: str, routes: int = 10) -> DataFrame:
-    """List the most travelled routes that start in each region."""
+    """List the most travelled routes that start in each region.
+
+    A route is a directed pair of location ids; ``route_rank`` breaks ties by those ids.
+    """
     return rank_routes(*read_facts_and_locations(spark, folder), routes)
 
 
 def location_flow_balance(spark: SparkSession, folder: str) -> DataFrame:
-    """Show where vehicles pile up or run short: arrivals less departures per location."""
+    """Show where vehicles pile up or run short: arrivals less departures per location.
+
+    A round trip counts as a departure and as an arrival. Unused locations appear with zeros.
+    """
     return balance_locations(*read_facts_and_locations(spark, folder))

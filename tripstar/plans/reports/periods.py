@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripstar.frames import constants
 from tripstar.functions.calendar import FIRST_DAY, LAST_DAY, day_name, day_of_week, within_days
 from tripstar.functions.times import month_start
 from tripstar.operators.calendar import build_calendar
@@ -35,12 +36,11 @@ def roll_up_calendar(facts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("trips"))
         .select(F.explode(_periods_of(F.col("month"))).alias("period"), "datasource_id", "trips")
     )
-    always = facts.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.array(_period("total"), _period("outside"))).alias("period")
-    )
+    overall = F.explode(F.array(_period("total"), _period("outside")))
+    even_if_empty = constants(facts.sparkSession, overall.alias("period"))
     return (
         trips.unionByName(origins, allowMissingColumns=True)
-        .unionByName(always, allowMissingColumns=True)
+        .unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("period")
         .agg(
             F.sum("trips").alias("trips"),
@@ -116,7 +116,11 @@ def trips_by_calendar_day(
 
 
 def calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Report trips by month, quarter and year, with a total and those outside the calendar."""
+    """Report trips by month, quarter and year, with a total and those outside the calendar.
+
+    ``level`` is ``month``, ``quarter``, ``year``, ``total`` or ``outside``; the last covers the
+    trips without a time or beyond the calendar. The distinct counts are exact.
+    """
     return roll_up_calendar(read_table(spark, folder, FACTS))
 
 
@@ -126,7 +130,11 @@ def monthly_datasource_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Show when in the week each region travels."""
+    """Show when in the week each region travels.
+
+    Counts departures per ``day_of_week`` (Sunday is 0) and ``hour``, with their ``share`` of the
+    region's.
+    """
     return profile_week_hours(*read_facts_and_locations(spark, folder))
 
 

@@ -99,14 +99,21 @@ def answer_both(star: Star, name: str = DEFAULT_DATASOURCE) -> DataFrame:
 
 
 def latest_datasource_top_regions(spark: SparkSession, folder: str, regions: int = 2) -> DataFrame:
-    """Name the datasource that reported last in the regions that appear most often."""
+    """Name the datasource that reported last in the regions that appear most often.
+
+    At most one row: the datasource's name and id, the trip's region and its date. Ties go to the
+    lowest region, then to the lowest datasource id.
+    """
     return latest_in_top_regions(read_star(spark, folder), regions)
 
 
 def regions_for_datasource(
     spark: SparkSession, folder: str, name: str = DEFAULT_DATASOURCE
 ) -> DataFrame:
-    """List the regions in which a datasource has appeared, sorted, the missing region last."""
+    """List the regions in which a datasource has appeared, sorted, the missing region last.
+
+    An unknown name gives no rows; a name that is stored twice is an error.
+    """
     star = read_star(spark, folder)
     regions = regions_touched_by(star, find_datasource(star.datasources, name))
     return regions.orderBy(F.asc_nulls_last("region"))

@@ -114,12 +114,19 @@ def endpoint_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def region_endpoint_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank all regions by how often they appear at either end of a trip."""
+    """Rank all regions by how often they appear at either end of a trip.
+
+    ``trip_count`` counts ends, so a trip between two places of one region counts twice there, and
+    once in ``distinct_trips``.
+    """
     return rank_regions(*read_facts_and_locations(spark, folder))
 
 
 def top_region_trips_latest_first(spark: SparkSession, folder: str, regions: int = 2) -> DataFrame:
-    """List the trip ends in the busiest regions, newest first, with their datasources."""
+    """List the trip ends in the busiest regions, newest first, with their datasources.
+
+    ``row_no`` gives the order. The missing region can take one of the places, but lists nothing.
+    """
     return list_top_region_trips(read_star(spark, folder), regions)
 
 
@@ -129,5 +136,8 @@ def latest_datasource_per_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def datasource_region_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Show in which regions each datasource appears, how often, and from when to when."""
+    """Show in which regions each datasource appears, how often, and from when to when.
+
+    A trip counts once in each region that it touches. Datasources are told apart by id.
+    """
     return measure_coverage(read_star(spark, folder))

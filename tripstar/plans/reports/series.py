@@ -108,15 +108,25 @@ def flag_anomalies(daily: DailyCounts) -> DataFrame:
 
 
 def daily_region_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each region a gap-free daily series with a seven-day mean and a running total."""
+    """Give each region a gap-free daily series with a seven-day mean and a running total.
+
+    All regions share one span, from the first trip to the last. Days without trips have zeros.
+    """
     return smooth_series(count_daily(*read_facts_and_locations(spark, folder)))
 
 
 def weekly_average_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each region's average number of trips per week, and its busiest week."""
+    """Give each region's average number of trips per week, and its busiest week.
+
+    Weeks run from Monday to Sunday. All regions divide by the same number of ``weeks``, empty and
+    incomplete ones included; ``peak_week`` is a Monday.
+    """
     return average_weeks(count_daily(*read_facts_and_locations(spark, folder)))
 
 
 def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag the days on which a region had far more or far fewer trips than usual."""
+    """Flag the days on which a region had far more or far fewer trips than usual.
+
+    Gives the day's ``trips``, the ``expected`` number and the ``kind``: ``spike`` or ``drop``.
+    """
     return flag_anomalies(count_daily(*read_facts_and_locations(spark, folder)))

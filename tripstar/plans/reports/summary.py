@@ -74,7 +74,11 @@ def merge_into_summary(warehouse: Warehouse, raw: DataFrame) -> None:
 
 
 def refresh_daily_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Bring the stored trips per datasource and day up to date with the waiting uploads."""
+    """Bring the stored trips per datasource and day up to date with the waiting uploads.
+
+    Gives the summary, in which ``change`` says whether a row was ``inserted``, ``updated`` or
+    left ``unchanged``.
+    """
     warehouse = output_warehouse(spark, root)
     facts, datasources = read_table(spark, folder, FACTS), read_table(spark, folder, DATASOURCES)
     create_summary(warehouse, facts, datasources)

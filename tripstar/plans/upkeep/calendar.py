@@ -22,5 +22,8 @@ def add_missing_years(warehouse: Warehouse) -> DataFrame:
 
 
 def extend_calendar(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Add whole years to the calendar until every trip's date has a row in it."""
+    """Add whole years to the calendar until every trip's date has a row in it.
+
+    Gives the added days, whose ``time_id`` continues after the stored ones in date order.
+    """
     return add_missing_years(writable_warehouse(spark, folder, root))

@@ -65,7 +65,10 @@ def prune_members(warehouse: Warehouse) -> DataFrame:
 
 
 def cascade_delete(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Apply the delete requests, and list the ids that remain in the three tables."""
+    """Apply the delete requests, and list the ids that remain in the three tables.
+
+    A member takes all its trips with it, but a member that only loses its trips stays.
+    """
     warehouse = writable_warehouse(spark, folder, root)
     delete_members(warehouse, read_table(spark, folder, DELETE_REQUESTS))
     locations, datasources, facts = (
@@ -76,5 +79,8 @@ def cascade_delete(spark: SparkSession, folder: str, root: str | None = None) ->
 
 
 def prune_unused_members(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Remove the locations and datasources that no trip uses, and list them."""
+    """Remove the locations and datasources that no trip uses, and list them.
+
+    Gives ``table_name``, ``id`` and ``label``, which is the region or the datasource's name.
+    """
     return prune_members(writable_warehouse(spark, folder, root))

@@ -28,7 +28,11 @@ def to_upload_format(star: Star) -> DataFrame:
 
 
 def export_trips_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Export all trips as CSV files into the new folder ``target``, and read them back."""
+    """Export all trips as CSV files into the new folder ``target``, and read them back.
+
+    The files have the fact's ``id`` and the five fields of an upload. A field whose member is
+    missing stays empty.
+    """
     target = target or scratch_folder(spark, "export")
     trips = to_upload_format(read_star(spark, folder))
     write_csv(trips, target)

@@ -36,7 +36,8 @@ def merge_star(warehouse: Warehouse, imported: Star) -> None:
     """Add an imported star's members, matched by natural key, and its facts under new ids.
 
     A row is usable if its id is present and unique, its values fit, and, for a fact, all three
-    members are usable. The others go to a quarantine table. All of it is one commit.
+    members are usable. The others go to a quarantine table. All of it is one commit, so a
+    run that stopped can be repeated; repeating one that finished adds the facts again.
     """
     with temporary_tables(warehouse.spark):
         locations, datasources, facts = in_parallel(
@@ -73,7 +74,10 @@ def merge_star(warehouse: Warehouse, imported: Star) -> None:
 def merge_imported_warehouse(
     spark: SparkSession, folder: str, root: str | None = None
 ) -> DataFrame:
-    """Merge the imported tables into the stored ones; give the new facts and their former ids."""
+    """Merge the imported tables into the stored ones; give the new facts and their former ids.
+
+    Rows that can't be used are kept, with the reasons, in ``import_quarantine``.
+    """
     warehouse = writable_warehouse(spark, folder, root)
     highest_before = warehouse.highest_id(FACTS)
     merge_star(warehouse, read_imported_star(spark, folder))

@@ -36,7 +36,10 @@ def compact(warehouse: Warehouse) -> None:
 
 
 def clustered_write(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Cluster facts by datasource and origin and locations by id, and read the facts back."""
+    """Cluster facts by datasource and origin and locations by id, and read the facts back.
+
+    No value changes. Gives every fact with the ``origin_region`` from the rewritten dimension.
+    """
     warehouse = writable_warehouse(spark, folder, root)
     cluster_tables(warehouse)
     regions = location_regions(warehouse.read(LOCATIONS), "location_orig_id")

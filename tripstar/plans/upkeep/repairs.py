@@ -73,10 +73,17 @@ def remove_repeated_facts(warehouse: Warehouse) -> DataFrame:
 def merge_duplicate_locations(
     spark: SparkSession, folder: str, root: str | None = None
 ) -> DataFrame:
-    """Reduce points that are stored several times to one location each, and repoint the trips."""
+    """Reduce points that are stored several times to one location each, and repoint the trips.
+
+    The lowest id survives; ``merged_locations`` records who replaced whom. Gives all facts, with
+    ``repointed`` marking those that changed.
+    """
     return merge_locations(writable_warehouse(spark, folder, root))
 
 
 def deduplicate_facts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Remove the repeated trips that loading a file twice leaves behind."""
+    """Remove the repeated trips that loading a file twice leaves behind.
+
+    Gives the facts that stay, each with the number of ``copies`` that it stands for.
+    """
     return remove_repeated_facts(writable_warehouse(spark, folder, root))

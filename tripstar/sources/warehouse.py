@@ -21,6 +21,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.frames import conform, empty_table
 from tripstar.functions.times import month_number
 from tripstar.parallel import in_parallel
 from tripstar.schema import Table
@@ -38,21 +39,6 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the warehouse after this one had opened it."""
 
 
-def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Fit rows to a table by column name: others are dropped, and missing ones are null."""
-    present = set(rows.columns)
-    columns = [
-        f"CAST({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`"
-        for name, kind in table.columns.items()
-    ]
-    return rows.selectExpr(*columns)
-
-
-def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    """No rows, with the table's columns."""
-    return conform(spark.range(1).limit(0), table)
-
-
 class Warehouse:
     """The tables under one root folder. It takes one writer at a time, and any readers."""
 

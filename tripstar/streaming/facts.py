@@ -59,7 +59,10 @@ def stream_latest_datasource_top_regions(
 def stream_datasource_regions(
     spark: SparkSession, folder: str, root: str | None = None
 ) -> DataFrame:
-    """Append a row at ``root`` whenever a datasource appears in a region for the first time."""
+    """Append a row at ``root`` whenever a datasource appears in a region for the first time.
+
+    Gives all pairs so far, each with a ``trip_id`` that showed it.
+    """
     output = output_warehouse(spark, root)
     announce = partial(_announce_new_pairs, folder)
     follow_table(folder, FACTS, output, FIRST_APPEARANCES.name, announce)

@@ -77,7 +77,11 @@ def stream_hourly_region_counts(
 def stream_deduplicate_trips(
     spark: SparkSession, folder: str, root: str | None = None
 ) -> DataFrame:
-    """Append each distinct trip once to a table at ``root``, however often it is sent."""
+    """Append each distinct trip once to a table at ``root``, however often it is sent.
+
+    Rows are compared as unparsed text. Gives the table, with the ``row_seq`` and ``upload_id`` of
+    the copy that was passed on.
+    """
     output = output_warehouse(spark, root)
     trips = first_arrivals(table_stream(spark, folder, RAW_TRIPS))
     commit_batches(trips, output, DISTINCT_TRIPS.name, _append_trips, "update")

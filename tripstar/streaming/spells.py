@@ -56,7 +56,10 @@ def number_spells(pieces: DataFrame) -> DataFrame:
 def stream_location_busy_spells(
     spark: SparkSession, folder: str, root: str | None = None
 ) -> DataFrame:
-    """Keep at ``root`` the runs of departures at most half an hour apart, late ones included."""
+    """Keep at ``root`` the runs of departures at most half an hour apart, late ones included.
+
+    Gives the spells of two trips or more, with the times of their first and last departure.
+    """
     output = output_warehouse(spark, root)
     follow_table(folder, FACTS, output, SPELLS.name, _merge_departures)
     return output.read(SPELLS).where(F.col("trips") > 1)
