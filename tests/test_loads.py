@@ -1,17 +1,27 @@
 from datetime import date
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.batches import FACT_ROWS, FIRST, SECOND, SPOILED, STAR_ROWS, raw_rows
-from tests.support import frame, rows_of, star_rows, stopping_before_commit
+from tests.support import (
+    frame,
+    rows_of,
+    run_sql,
+    star_rows,
+    stopping_after_commit,
+    stopping_before_commit,
+)
 from tripstar.plans import ingest
 from tripstar.plans.ingest.backfill import MERGE_LOG, QUARANTINE, backfill, merge_trips
 from tripstar.plans.ingest.dry_runs import NEW_DATASOURCES
 from tripstar.plans.ingest.uploads import load_uploads
-from tripstar.plans.reports import questions
+from tripstar.plans.reports import questions, summary
 from tripstar.schema import DATASOURCES, FACTS, LOCATIONS, RAW_TRIPS, UPLOAD_LOG
-from tripstar.sources.tables import Star
+from tripstar.sources.tables import Star, output_warehouse, read_star, read_table
 from tripstar.sources.warehouse import Warehouse
+from tripstar.statements import sql_statement
 
 
 @pytest.fixture
@@ -36,6 +46,32 @@ def test_a_stopped_load_is_finished_by_running_it_again(spark, root, uploads):
     ]
 
 
+points = st.sampled_from(["1 1", "1.0 1", "2 2", "3 3", "4 4", "5 5", "6 6", "7 7"])
+trips = st.tuples(st.sampled_from(["", "Alder", "Birch"]), points, points, st.sampled_from("abcd"))
+
+
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(trips, min_size=2, max_size=4), min_size=3, max_size=5))
+def test_one_pass_equals_loading_row_by_row(spark, uploads):
+    names, places, facts = {}, {}, []
+    for upload in uploads:
+        for end in (1, 2):
+            for trip in upload:
+                places.setdefault(trip[end], (len(places) + 1, trip[0] or None))
+        for _, origin, destination, name in upload:
+            source = names.setdefault(name, len(names) + 1)
+            facts.append((len(facts) + 1, places[origin][0], places[destination][0], source, None))
+
+    lines = [["{},POINT ({}),POINT ({}),,{}".format(*trip) for trip in rows] for rows in uploads]
+    warehouse = output_warehouse(spark)
+    load_uploads(warehouse, frame(spark, RAW_TRIPS, raw_rows(dict(enumerate(lines)))[::-1]))
+    assert star_rows(warehouse) == [
+        [(*stored, *reversed(point.split())) for point, stored in places.items()],
+        [(id_, name) for name, id_ in names.items()],
+        facts,
+    ]
+
+
 def test_a_resent_upload_adds_facts_but_no_members(spark, stocked, no_broadcasts):
     load_uploads(stocked, frame(spark, RAW_TRIPS, raw_rows({9: FIRST})))
     again = [(id_ + 8, *rest) for id_, *rest in FACT_ROWS[:6]]
@@ -86,6 +122,22 @@ def test_the_report_names_the_upload_behind_each_new_datasource(spark, folders,
     assert {"beacon", "a,b"} <= {name for _, name in brought}
 
 
+def test_the_daily_summary_counts_each_upload_once(spark, folders, root):
+    folder = folders["odd"]
+    raw, star = read_table(spark, folder, RAW_TRIPS), read_star(spark, folder)
+    summary.create_summary(Warehouse(spark, root), star.facts, star.datasources)
+    with stopping_after_commit():
+        summary.merge_into_summary(Warehouse(spark, root), raw.where("upload_id < 8"))
+    with stopping_before_commit():
+        summary.refresh_daily_summary(spark, folder, root)
+
+    finished = summary.refresh_daily_summary(spark, folder, root)
+    totals = ("source_name", "trip_date", "trips")
+    at_once = run_sql(folder, sql_statement("refresh_daily_summary"))
+    assert rows_of(finished, *totals) == rows_of(at_once, *totals)
+    assert rows_of(summary.refresh_daily_summary(spark, folder, root)) == rows_of(finished)
+
+
 def test_the_latest_datasource_depends_on_the_number_of_regions(spark, stocked):
     def answer(regions):
         return rows_of(questions.latest_datasource_top_regions(spark, stocked.root, regions))

@@ -8,7 +8,7 @@ doubling their length, for as long as a count shows that this doesn't multiply t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.operators.lookup import lookup
+from tripstar.operators.lookup import is_small, lookup, narrowed_to
 from tripstar.scratch import GrowingTable, materialize, materialize_and_measure, temporary_tables
 
 _SINGLE_HOPS = 16
@@ -44,8 +44,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
                 else:
                     jumps, stride = longer, 2 * stride
                     newest = known.where(F.col("hops") > depth - stride)
-            onward = _jump(newest, jumps, stride).join(known, "node", "left_anti")
-            newest, found = reached.append(onward)
+            newest, found = reached.append(_unknown(_jump(newest, jumps, stride), known))
             depth += stride
         return keep(reached.read())
 
@@ -58,6 +57,14 @@ def _jump(nodes: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
     return landings.groupBy(F.col("target").alias("node")).agg(best).select("node", "best.*")
 
 
+def _unknown(nodes: DataFrame, known: DataFrame) -> DataFrame:
+    if not is_small(known):
+        # The last steps find few nodes, and shouldn't shuffle all that was reached before.
+        nodes = materialize(nodes)
+        known = narrowed_to(known, nodes, ["node"])
+    return nodes.join(known, "node", "left_anti")
+
+
 def _double(jumps: DataFrame, settled: DataFrame, budget: int) -> DataFrame | None:
     """Jumps of twice the length that start beyond the settled nodes; none if over the budget."""
     behind = settled.select(F.col("node").alias("source"))

@@ -97,5 +97,6 @@ def _feeds_of_region(combinations: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _decimals(coordinate: str) -> Column:
-    fraction = F.split_part(F.coalesce(coordinate, F.lit("")), F.lit("."), F.lit(2))
-    return F.least(F.length(fraction), F.lit(MAX_COORDINATE_LENGTH))
+    dot = F.instr(coordinate, ".")
+    decimals = F.when(dot > 0, F.length(coordinate) - dot).otherwise(0)
+    return F.least(decimals, F.lit(MAX_COORDINATE_LENGTH))

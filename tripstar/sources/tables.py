@@ -1,5 +1,6 @@
 """Opening the tables that jobs read."""
 
+import logging
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from tripstar.schema import DATASOURCES, FACTS, IMPORTED, LOCATIONS, Table
 from tripstar.scratch import scratch_folder
 from tripstar.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 STAR_TABLES = (LOCATIONS, DATASOURCES, FACTS)
 
 
@@ -89,4 +92,7 @@ def writable_warehouse(spark: SparkSession, folder: str, root: str | None = None
 
 def output_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
     """A place for a job's own tables: at ``root``, or new in the shared scratch folder."""
-    return Warehouse(spark, root or scratch_folder(spark, "warehouse"))
+    if root is None:
+        root = scratch_folder(spark, "warehouse")
+        log.info("No root was given; this job's tables go to %s.", root)
+    return Warehouse(spark, root)
