@@ -37,13 +37,20 @@ def test_a_job_takes_its_options_and_writes_its_result(spark, plain_star, tmp_pa
     job = ["run", "latest_datasource_top_regions", plain_star]
     assert main([*job, "regions=3", "--output", str(tmp_path / "answer")]) == 0
     assert pq.read_table(tmp_path / "answer")["latest_datasource"].to_pylist() == ["tram"]
-    with pytest.raises(SystemExit, match="no option 'colour'"):
-        main([*job, "colour=red"])
 
 
-def test_a_missing_warehouse_is_an_error_and_not_an_empty_answer(spark, root):
-    with pytest.raises(SystemExit, match="no warehouse"):
-        main(["ask", root])
+@pytest.mark.parametrize(
+    "arguments, message",
+    [
+        (["ask", "nowhere"], "There is no warehouse at nowhere"),
+        (["screen", "nothing.csv"], "Path does not exist"),
+        (["run", "stage_trips", "anywhere", "colour=red"], "has no option 'colour'"),
+    ],
+)
+def test_a_wrong_request_gets_a_message_and_not_an_empty_answer(spark, capsys, arguments, message):
+    with pytest.raises(SystemExit, match="2"):
+        main(arguments)
+    assert message in capsys.readouterr().err
 
 
 def test_all_jobs_are_listed(capsys):

@@ -9,6 +9,7 @@ from datetime import date
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from tripstar.schema import UPLOAD_LOG
 from tripstar.session import build_session
 from tripstar.sources.database import Database
 from tripstar.sources.tables import Star, Store
-from tripstar.sources.warehouse import Warehouse
+from tripstar.sources.warehouse import ConcurrentWriteError, Warehouse
 from tripstar.streaming.landing import load_landed_files, load_landed_uploads
 
 _OPTION_TYPES: dict[Any, Callable[[str], Any]] = {
@@ -34,11 +35,15 @@ _OPTION_TYPES: dict[Any, Callable[[str], Any]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a file was rejected or is unreadable."""
+    """Run one command. The exit status is 1 if a file was refused, and 2 for a wrong request."""
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tripstar").setLevel(logging.INFO)
-    options = _parser().parse_args(arguments)
-    return options.command(options) or 0
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        return options.command(options) or 0
+    except (AnalysisException, ConcurrentWriteError, ValueError) as error:
+        parser.exit(2, f"tripstar: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -164,7 +169,7 @@ def _run(options: argparse.Namespace) -> None:
     for setting in options.settings:
         name, _, text = setting.partition("=")
         if name not in parameters:
-            raise SystemExit(f"{options.job} has no option {name!r}, only {list(parameters)}.")
+            raise ValueError(f"{options.job} has no option {name!r}, only {list(parameters)}.")
         settings[name] = _OPTION_TYPES.get(parameters[name].annotation, json.loads)(text)
     _emit(job(build_session(), options.folder, **settings), options)
 
@@ -184,7 +189,7 @@ def _open_store(options: argparse.Namespace, create: bool = False) -> Store:
 def _existing_warehouse(root: str) -> Warehouse:
     warehouse = Warehouse(build_session(), root)
     if not warehouse.version:
-        raise SystemExit(f"There is no warehouse at {root}.")
+        raise ValueError(f"There is no warehouse at {root}.")
     return warehouse
 
 

@@ -35,6 +35,10 @@ class SharedPath:
         """Whether there is a file or a folder at the path."""
         return self.file_system.exists(self.path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file at the path."""
+        return self.file_system.isFile(self.path)
+
     def names(self) -> list[str]:
         """The names in a folder; none if it doesn't exist."""
         if not self.exists():
