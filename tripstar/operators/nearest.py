@@ -3,11 +3,11 @@
 Positions become points in space and are joined on the cubes of a grid, so poles and the date
 line need no special care. Position noise can put any number of sites and points into one cube,
 and pairing them all would be quadratic. So a crowded cube is represented by its bounding box
-and its site with the lowest id; a point looks into it, on a finer grid, only if it could hold
-something better than the best representative seen so far.
+and its site with the lowest id. The nearest representative shortens a point's reach, and the
+point looks on, in a finer grid, only where something better could lie.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from operator import add
 
@@ -20,11 +20,11 @@ from tripstar.parallel import in_parallel
 from tripstar.scratch import materialize, materialize_and_measure, temporary_tables
 
 _AXES = ("a", "b", "c")
-_SITES_PER_CUBE = 32
+_SITES_PER_CUBE = 16
 _REFINEMENT = 4
 
 # With an edge of this many radii, a point has two or three cubes within reach on average.
-_FIRST_CUBE_REACHES = 6
+_FIRST_CUBE_RADII = 6
 
 # More than the error of double arithmetic at the Earth's size. No cube is made smaller.
 _TOLERANCE_M = 1e-6
@@ -41,103 +41,122 @@ def nearest_sites(
     :param points: rows with a unique ``key`` and a ``position``.
     :param sites: rows with an ``id`` and a ``position``.
     """
+    numbered = points.select(
+        *key, _in_space("position"), F.monotonically_increasing_id().alias("point")
+    )
     distinct_sites = sites.groupBy(F.col("position").alias("site")).agg(F.min("id").alias("id"))
     distance = F.col("distance_m")
     with temporary_tables(points.sparkSession) as keep:
         points, sites = in_parallel(
             points.sparkSession,
-            partial(materialize, points.select(*key, "position", _point_number())),
-            partial(materialize, distinct_sites.withColumns(_in_space("site"))),
+            partial(materialize, numbered),
+            partial(materialize, distinct_sites.select("id", _in_space("site"))),
         )
         best = (
-            _candidates(points.drop(*key), sites, reach_m=radius_m + 0.001)
+            _candidates(points.drop(*key), sites, radius_m)
             .withColumn("distance_m", _metres_to_site())
-            .where(_millimetres(distance) <= radius_m * 1000)
+            .where(_millimetres(distance) <= F.col("reach_mm"))
             .groupBy("point")
             .agg(F.min(F.struct(_millimetres(distance), "id", distance)).alias("best"))
         )
         return keep(points.join(best, "point", "left").select(*key, "best.id", "best.distance_m"))
 
 
-def _point_number() -> Column:
-    """A short stand-in for a point's key. It is stable once it has been materialized."""
-    return F.monotonically_increasing_id().alias("point")
-
-
-def _candidates(points: DataFrame, sites: DataFrame, reach_m: float) -> DataFrame:
+def _candidates(points: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
     """Pairs of a point and a site, among which is each point's nearest site within reach."""
-    size = _FIRST_CUBE_REACHES * reach_m
-    probes = _cubes_within_reach(points, size, reach_m)
+    margin_m = radius_m + 0.001
+    size = _FIRST_CUBE_RADII * margin_m
+    reaching = points.withColumn("reach_mm", _millimetres(F.lit(radius_m)))
+    probes = _cubes_around(reaching, size, margin_m)
     found = []
     while True:
-        sites = sites.withColumn("cube", _cube(size))
+        sites = sites.withColumn("cube", _cube_name(_grid_index(size)))
         counts = sites.groupBy("cube").count()
         crowded, crowds = materialize_and_measure(
             counts.where(F.col("count") > _SITES_PER_CUBE).select("cube"), F.count("*")
         )
         is_finest = not crowds or size < _TOLERANCE_M
         sparse = sites if is_finest else lookup(sites, crowded, "cube", "left_anti", spread_by="id")
-        found.append(lookup(probes, sparse.drop(*_AXES), "cube", "inner", spread_by="point"))
+        found.append(lookup(probes, sparse, "cube", "inner", spread_by="point"))
         if is_finest:
-            pairs = [level.select("point", "position", "id", "site") for level in found]
+            pairs = [level.select(*reaching.columns, "id", "site") for level in found]
             return reduce(DataFrame.union, pairs)
 
         sites = materialize(lookup(sites, crowded, "cube", "left_semi", spread_by="id"))
+        size /= _REFINEMENT
         summaries = _summarize_cubes(sites, size)
         visits = _promising(lookup(probes, summaries, "cube", "inner", spread_by="point"))
         found.append(visits)
-        probes = visits.where("may_improve").select(
-            "point", "position", F.explode("finer_cubes").alias("cube")
-        )
-        size /= _REFINEMENT
+        probes = _parts_within_reach(visits.where("may_improve"), size)
 
 
-def _cubes_within_reach(points: DataFrame, size: float, reach_m: float) -> DataFrame:
-    probes = points.withColumns(_in_space("position"))
+def _cubes_around(points: DataFrame, size: float, margin_m: float) -> DataFrame:
+    probes = points
     for axis in _AXES:
-        low, high = (F.floor((F.col(axis) + offset) / size) for offset in (-reach_m, reach_m))
+        at = F.col("position")[axis]
+        low, high = F.floor((at - margin_m) / size), F.floor((at + margin_m) / size)
         probes = probes.withColumn(axis, F.explode(F.sequence(low, high)))
-    return probes.select(*points.columns, F.xxhash64(*_AXES).alias("cube"))
+    return probes.select(*points.columns, _cube_name(F.struct(*_AXES)).alias("cube"))
 
 
-def _summarize_cubes(sites: DataFrame, size: float) -> DataFrame:
-    """Each cube's representative, its bounding box, and its occupied parts on the next grid."""
+def _summarize_cubes(sites: DataFrame, part_size: float) -> DataFrame:
+    """Each cube's representative, its bounding box, and its occupied ``parts`` in a finer grid."""
     return sites.groupBy("cube").agg(
         F.min("id").alias("id"),
         F.min_by("site", "id").alias("site"),
-        F.collect_set(_cube(size / _REFINEMENT)).alias("finer_cubes"),
-        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
-        *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
+        F.collect_set(_grid_index(part_size)).alias("parts"),
+        F.struct(*(F.min(f"site.{axis}").alias(axis) for axis in _AXES)).alias("low"),
+        F.struct(*(F.max(f"site.{axis}").alias(axis) for axis in _AXES)).alias("high"),
     )
 
 
 def _promising(visits: DataFrame) -> DataFrame:
     """Of the crowded cubes that a point visits, the best and those that may hold better."""
-    gaps = [
-        F.greatest(F.col(f"low_{axis}") - at, at - F.col(f"high_{axis}"), F.lit(0.0))
-        for axis, at in _in_space("position").items()
-    ]
-    to_box = F.sqrt(reduce(add, (gap * gap for gap in gaps))) - _TOLERANCE_M
-    at_best = F.struct(_millimetres(to_box).alias("mm"), "id")
+    to_box = _least_millimetres(lambda axis: (F.col("low")[axis], F.col("high")[axis]))
     represented = F.struct(_millimetres(_metres_to_site()).alias("mm"), "id")
-    judged = visits.withColumns(
-        {"at_best": at_best, "to_beat": F.min(represented).over(Window.partitionBy("point"))}
+    at_best, to_beat = F.col("at_best"), F.col("to_beat")
+    kept = (
+        visits.withColumn("at_best", F.struct(to_box.alias("mm"), "id"))
+        .where(at_best["mm"] <= F.col("reach_mm"))
+        .withColumn("to_beat", F.min(represented).over(Window.partitionBy("point")))
+        .where(at_best <= to_beat)
     )
-    may_improve = (F.col("at_best") < F.col("to_beat")).alias("may_improve")
-    kept = judged.where(F.col("at_best") <= F.col("to_beat"))
-    return materialize(kept.select("point", "position", "id", "site", "finer_cubes", may_improve))
+    reach = F.least("reach_mm", to_beat["mm"]).alias("reach_mm")
+    may_improve = (at_best < to_beat).alias("may_improve")
+    return materialize(kept.select("point", "position", reach, "id", "site", "parts", may_improve))
+
 
+def _parts_within_reach(visits: DataFrame, size: float) -> DataFrame:
+    part = F.col("part")
+    to_part = _least_millimetres(lambda axis: (part[axis] * size, (part[axis] + 1) * size))
+    near = visits.withColumn("part", F.explode("parts")).where(to_part <= F.col("reach_mm"))
+    return near.select("point", "position", "reach_mm", _cube_name(part).alias("cube"))
 
-def _in_space(position: str) -> dict[str, Column]:
-    """Metres from the Earth's centre along each axis."""
+
+def _least_millimetres(bounds: Callable[[str], tuple[Column, Column]]) -> Column:
+    """How near a point can be to a site in a box, given the box's bounds along each axis."""
+    gaps = []
+    for axis in _AXES:
+        at, (low, high) = F.col("position")[axis], bounds(axis)
+        gaps.append(F.pow(F.greatest(low - at, at - high, F.lit(0.0)), 2))
+    return _millimetres(F.sqrt(reduce(add, gaps)) - _TOLERANCE_M)
+
+
+def _in_space(position: str) -> Column:
+    """A position, extended by its metres from the Earth's centre along each axis."""
     east, north = F.radians(f"{position}.x"), F.radians(f"{position}.y")
     unit = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
-    return {axis: value * (EARTH_RADIUS_KM * 1000) for axis, value in zip(_AXES, unit)}
+    metres = [(value * (EARTH_RADIUS_KM * 1000)).alias(axis) for axis, value in zip(_AXES, unit)]
+    return F.struct(f"{position}.x", f"{position}.y", *metres).alias(position)
+
+
+def _grid_index(size: float) -> Column:
+    return F.struct(*(F.floor(F.col("site")[axis] / size).alias(axis) for axis in _AXES))
 
 
-def _cube(size: float) -> Column:
-    """A hash names the cube. Two cubes that share one merely offer more candidates."""
-    return F.xxhash64(*(F.floor(F.col(axis) / size) for axis in _AXES))
+def _cube_name(index: Column) -> Column:
+    """A hash, which is quicker to join on. Cubes that share one merely offer more candidates."""
+    return F.xxhash64(*(index[axis] for axis in _AXES))
 
 
 def _metres_to_site() -> Column:
