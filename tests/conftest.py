@@ -37,7 +37,7 @@ def spark_at_scale(spark):
     """A session that plans as if no table were small and every repeated key were hot."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    with patch.multiple(lookup, _SAMPLE_FRACTION=1.0, _MIN_SAMPLED_ROWS=2):
+    with patch.multiple(lookup, _SAMPLE_FRACTION=1.0, _MIN_SAMPLED_ROWS=2, _MIN_ROWS_PER_SLICE=0):
         yield session
 
 

@@ -55,6 +55,7 @@ def test_only_small_sides_are_broadcast(spark, skewed, members):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, members, "key", spread_by="id"))
     narrowed = physical_plan(lookup(skewed, large, "key", spread_by="id"))
     assert "LeftSemi, BuildRight" in narrowed and "LeftOuter, BuildRight" not in narrowed
+    assert SALT in narrowed
 
 
 def test_a_small_batch_finds_its_members_in_a_large_table(spark, skewed):

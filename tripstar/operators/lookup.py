@@ -13,18 +13,24 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
-# A key is hot from about 10,000 rows. Any key beyond the thousand hottest has under 0.1% of all.
 _SAMPLE_FRACTION = 0.01
-_MIN_SAMPLED_ROWS = 100
+_MIN_SAMPLED_ROWS = 20
+
+# Any key beyond the thousand hottest has under 0.1% of the rows.
 _MAX_HOT_KEYS = 1000
+
+# A hot key's member is copied into every slice, which pays only if the slices aren't nearly empty.
 _MAX_SLICES = 16_384
+_MIN_ROWS_PER_SLICE = 10
+
+# A batch can rule out most of a table only if the table is at least this many times larger.
+_NARROWING_RATIO = 8
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size <= limit
+    return _estimated_bytes(rows) <= limit
 
 
 @dataclass(frozen=True)
@@ -40,16 +46,17 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Estimate the hot keys in one pass over the key columns."""
+        slices = min(4 * _shuffle_partitions(rows), _MAX_SLICES)
+        enough = max(_MIN_SAMPLED_ROWS, slices * _MIN_ROWS_PER_SLICE * _SAMPLE_FRACTION)
         sampled = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
         commonest = (
             sampled.groupBy(F.xxhash64(*keys).alias("hash"))
             .count()
-            .where(F.col("count") >= _MIN_SAMPLED_ROWS)
+            .where(F.col("count") >= enough)
             .orderBy(F.desc("count"))
             .limit(_MAX_HOT_KEYS)
         )
-        hashes = tuple(row["hash"] for row in commonest.collect())
-        return cls(hashes, min(4 * _shuffle_partitions(rows), _MAX_SLICES))
+        return cls(tuple(row["hash"] for row in commonest.collect()), slices)
 
     def spread(self, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
         """Deal the rows of hot keys over the slices.
@@ -68,12 +75,15 @@ class HotKeys:
         return F.xxhash64(*keys).isin(list(self.hashes))
 
 
-def narrowed_to(members: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed_to(
+    members: DataFrame, rows: DataFrame, keys: Sequence[str], null_safe: bool = False
+) -> DataFrame:
     """Of a large table, only what a small batch can match, so that the rest isn't shuffled."""
     row_keys = rows.select(*keys)
-    if is_small(members) or not is_small(row_keys):
+    pays_off = _estimated_bytes(members) > _NARROWING_RATIO * _estimated_bytes(row_keys)
+    if is_small(members) or not (pays_off and is_small(row_keys)):
         return members
-    return _join(members, F.broadcast(row_keys), list(keys), "left_semi")
+    return _join(members, F.broadcast(row_keys.distinct()), list(keys), "left_semi", null_safe)
 
 
 def lookup(
@@ -88,9 +98,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``members``, which holds only a few rows per key.
 
-    Small members are broadcast. Failing that, the keys of a small batch of rows are broadcast,
-    so that the members are scanned but not shuffled. Otherwise both sides are shuffled, with
-    the hot keys salted.
+    Small members are broadcast. Otherwise both sides are shuffled, with the hot keys salted;
+    for a small batch of rows, only the members that it can match take part.
 
     :param on: key columns, of the same name and type on both sides.
     :param how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -105,14 +114,11 @@ def lookup(
     if is_small(members):
         return _join(rows, F.broadcast(members), keys, how, null_safe)
 
-    row_keys = (rows if keys_from is None else keys_from).select(*keys)
-    if is_small(row_keys):
-        wanted = _join(members, F.broadcast(row_keys), keys, "left_semi", null_safe)
-        return _join(rows, wanted, keys, how, null_safe)
-
     if rows.select(*keys).dtypes != members.select(*keys).dtypes:
         raise TypeError(f"The key {keys} must have the same types on both sides to hash alike.")
-    hot = HotKeys.find(row_keys, keys)
+    keyed = rows if keys_from is None else keys_from
+    members = narrowed_to(members, keyed, keys, null_safe)
+    hot = HotKeys.find(keyed, keys)
     if not hot.hashes:
         return _join(rows, members, keys, how, null_safe)
     salted_rows = hot.spread(rows, keys, _as_list(spread_by))
@@ -140,6 +146,10 @@ def repeated_lookup(
         placed.unpersist()
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
