@@ -11,10 +11,10 @@ from tripstar.llm.contamination import decontaminate
 from tripstar.llm.mixing import mix_sources, repetition_rates
 from tripstar.llm.quality import score_quality, train_quality_model
 from tripstar.llm.queries import MAX_BIT_DISTANCE, SHARDS, SHINGLE_WORDS, read_corpus_table
-from tripstar.llm.rows import keeping_columns
+from tripstar.llm.rows import keeping_columns, working_tables
 from tripstar.llm.sharding import assign_shards
 from tripstar.llm.simhash import drop_near_duplicates
-from tripstar.scratch import materialize, temporary_tables
+from tripstar.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    with temporary_tables(spark) as keep:
+    with working_tables(spark) as keep:
         for _, stage in earlier:
             docs = materialize(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))

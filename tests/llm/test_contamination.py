@@ -30,7 +30,8 @@ def best_score(item, passage) -> int:
     for word in item:
         above, row = row, [0]
         for at, other in enumerate(passage):
-            row.append(max(0, above[at] + (1 if word == other else -1), above[at + 1] - 1, row[-1] - 1))
+            paired = above[at] + (1 if word == other else -1)
+            row.append(max(0, paired, above[at + 1] - 1, row[-1] - 1))
         best = max(best, *row)
     return best
 
@@ -83,7 +84,8 @@ def test_odd_rows_and_items(spark):
     items = table(spark, [(7, item), (7, item), (8, None), (9, ""), (None, "ka lo")], ITEMS)
 
     flagged = records(flag_contamination(docs, with_clashes(items, "words")))
-    assert bag([row for row in flagged if row["contaminated"]], "doc_id", "text") == Counter(leaking)
+    caught = [row for row in flagged if row["contaminated"]]
+    assert bag(caught, "doc_id", "text") == Counter(leaking)
     whole = {"similarity": 1.0, "item_id": 7, "score": 30, "start_word": 50_000, "end_word": 50_030}
     assert [row["leaks"] for row in flagged if row["doc_id"] == 1] == [[whole]]
     kept = records(decontaminate(docs, items))

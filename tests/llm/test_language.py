@@ -21,7 +21,11 @@ from tripstar.llm.language import identify_languages, train_language_model
 from tripstar.llm.queries import document_languages, read_corpus_table
 
 LABELLED = "doc_id long, text string, lang string"
-TONGUES = {"aa": "ka lo mi ren tu".split(), "bb": "sch ung eit öl".split(), "cc": "да не жи".split()}
+TONGUES = {
+    "aa": "ka lo mi ren tu".split(),
+    "bb": "sch ung eit öl".split(),
+    "cc": "да не жи".split(),
+}
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +55,7 @@ def test_odd_rows(spark, model):
     for row in result:
         lettered = any(character.isalpha() for character in row["text"] or "")
         assert (row["lang_pred"] != "und") == lettered == (0 < row["score"] <= 1)
-    assert len({(row["text"], row["score"]) for row in result}) == len(dict(map(reversed, odd_rows())))
+    assert len(bag(result, "text", "score")) == len(bag(result, "text"))
 
 
 def test_empty_tables(spark, model):

@@ -61,7 +61,8 @@ def test_matches_brute_force_with_a_hot_line(spark, min_lines, min_chars):
         for n in range(70)
     ]
     rows = list(enumerate([*texts, *texts[:5], *[texts[7]] * 20, "hot\n" * 25]))
-    with settings(spark, FINELY_CUT), patch.multiple(lines, _BLOCK_SUFFIXES=32, _BLOCKS_PER_MERGE=8):
+    small_blocks = patch.multiple(lines, _BLOCK_SUFFIXES=32, _BLOCKS_PER_MERGE=8)
+    with settings(spark, FINELY_CUT), small_blocks:
         docs = documents(spark, rows)
         result = records(remove_repeated_lines(docs, min_lines=min_lines, min_chars=min_chars))
     assert outcome(result) == brute_force(rows, min_lines, min_chars)

@@ -36,7 +36,8 @@ def brute_force(docs, queries, k: int) -> list[tuple]:
 
 
 def assert_same_hits(found, expected) -> None:
-    found, expected = (sorted(of, key=lambda hit: (str(hit[:3]), hit[3])) for of in (found, expected))
+    for hits in (found, expected):
+        hits.sort(key=lambda hit: (str(hit[:3]), hit[3]))
     assert [hit[:3] for hit in found] == [hit[:3] for hit in expected]
     assert [hit[3] for hit in found] == pytest.approx([hit[3] for hit in expected])
 
@@ -82,7 +83,9 @@ def test_odd_rows(spark):
     assert_same_hits(found, brute_force(rows, rows, 20))
 
 
-@pytest.mark.parametrize("docs, queries", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "")])])
+@pytest.mark.parametrize(
+    "docs, queries", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "")])]
+)
 def test_nothing_to_search_or_to_search_for(spark, docs, queries):
     asked = documents(spark, queries).toDF("query_id", "text")
     result = search(build_index(documents(spark, docs)), asked)

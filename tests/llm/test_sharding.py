@@ -54,7 +54,7 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
 
 
 def test_the_matrix_has_exact_margins_for_billions_of_rows(spark):
-    sizes = spark.range(5).select(F.col("id").alias("part"), (F.col("id") * 10**9 + 1).alias("count"))
+    sizes = spark.range(5).select("id", F.col("id") * 10**9 + 1).toDF("part", "count")
     matrix = np.array([counts for _, counts in sorted(communication_matrix(sizes, 3, 0).collect())])
     assert matrix.sum(axis=1).tolist() == [part * 10**9 + 1 for part in range(5)]
     assert matrix.sum(axis=0).tolist() == [3_333_333_335] * 3

@@ -26,7 +26,7 @@ def plain_fingerprint(text: str | None) -> int:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
-    hashes = np.array([xxhash.xxh64(of.encode(), seed=42).intdigest() for of in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64(of.encode(), 42).intdigest() for of in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 

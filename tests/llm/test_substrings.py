@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from itertools import pairwise
 from unittest.mock import patch
 
 import numpy as np
@@ -66,7 +67,8 @@ def test_pieces_in_one_cell_find_every_repeat(texts, length):
     batch = pa.record_batch({"key": range(len(texts)), "text": texts})
     with patch.object(pieces, "_STRIP", 64):
         located = pa.Table.from_batches(pieces.locate_pieces([batch], length)).to_pylist()
-    cell = [of | {"bytes": texts[of["key"]][of["start"] : of["end"]], "sliced": 0} for of in located]
+    cut = [texts[piece["key"]][piece["start"] : piece["end"]] for piece in located]
+    cell = [piece | {"bytes": data, "sliced": False} for piece, data in zip(located, cut)]
     spans = pieces.find_repeats(pa.Table.from_pylist(cell), length, seed=0).to_pylist()
     spans += [of | {"end": of["end"] + of["echo"]} for of in located if of["echo"]]
     found = {(of["key"], at) for of in spans for at in range(of["start"], of["end"])}
@@ -86,13 +88,13 @@ def test_collisions_are_caught_and_the_sort_is_repeated():
         rows, common = sorter.sort(everyone, 0 * everyone, 0 * everyone)
     ordered = [row[:12].tobytes() for row in matrix[rows]]
     assert attempts.call_count > 1 and ordered == sorted(row[:12].tobytes() for row in matrix)
-    assert common[1:].tolist() == [len(os.path.commonprefix(of)) for of in zip(ordered, ordered[1:])]
+    assert common[1:].tolist() == [len(os.path.commonprefix(of)) for of in pairwise(ordered)]
 
 
 @pytest.mark.parametrize("length", [12, 60])
 def test_crowded_anchors_are_sliced_without_loss(spark, no_broadcasts, length):
     draw, shared = random.Random(length), prose(0, 20)[: length - 2]
-    texts = [prose(draw.randrange(150), 3) + shared + prose(draw.randrange(150), 3) for _ in range(150)]
+    texts = [shared.join(prose(draw.randrange(150), 3) for _ in range(2)) for _ in range(150)]
     rows = list(enumerate([*texts, *[prose(1000, 30)] * 70, "ab" * 100, prose(1001, 40)]))
     with patch.object(substrings, "_CELL_PIECES", 16):
         result = records(remove_repeated_substrings(documents(spark, rows), min_bytes=length))

@@ -14,7 +14,7 @@ PAGES = "url string, bad boolean"
 RULED = [
     ("http://a.com/x", "a.com", "/x", "com/", "allow"),
     ("http://a.com", "a.com", "", None, "allow"),
-    ("https://EXAMPLE.com/en/1?to=http://b.net/es/", "example.com", "/en/1", "example.com/en/", "block"),
+    ("https://EXAMPLE.com/en/1?x://b.net/es/", "example.com", "/en/1", "example.com/en/", "block"),
     ("http://m.example.com/en/#x", "m.example.com", "/en/", "example.com/en/", "block"),
     ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
     ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),

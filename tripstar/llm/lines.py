@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.llm.prefix_doubling import suffix_array
-from tripstar.llm.rows import keyed, readable, unpacked
-from tripstar.scratch import materialize, materialize_and_measure, temporary_tables
+from tripstar.llm.rows import keyed, readable, unpacked, working_tables
+from tripstar.scratch import materialize, materialize_and_measure
 
 # A task walks this many entries of the suffix array, or what this many such tasks left open.
 _BLOCK_SUFFIXES = 1 << 15
@@ -39,7 +39,7 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 1, min_chars: int
         unless they repeat as part of something longer.
     """
     rows = keyed(docs)
-    with temporary_tables(docs.sparkSession) as keep:
+    with working_tables(docs.sparkSession) as keep:
         ids, count = materialize_and_measure(_line_ids(rows), F.count("*"))
         copies = _later_copies(suffix_array(ids, ["high", "low"]), count)
         long_enough = copies.where(F.col("lcp") >= min_lines)

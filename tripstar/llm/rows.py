@@ -1,12 +1,15 @@
 """Carrying a caller's rows through an operator, whatever their columns and ids."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstar.operators.numbering import number_rows
-from tripstar.scratch import materialize
+from tripstar.scratch import materialize, temporary_tables
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
@@ -63,6 +66,22 @@ def uniform(*values: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(1 << 52)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like :func:`temporary_tables`, and each step also frees its shuffle files as it ends.
+
+    A step's result is a written table, so nothing reads those files again. Left alone, they would
+    add up on the executors' disks until the next garbage collection.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with temporary_tables(spark) as keep:
+            yield keep
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def bounded_batches(rows: DataFrame, weight: Column, limit: int) -> Iterator[DataFrame]:
     """Cut a table into batches that are each safe to broadcast.
 

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.llm.anchors import link_fingerprints
-from tripstar.llm.rows import keyed, text_bytes, unpacked
+from tripstar.llm.rows import keyed, text_bytes, unpacked, working_tables
 from tripstar.operators.components import connected_components
 from tripstar.operators.lookup import lookup
-from tripstar.scratch import materialize, materialize_and_measure, temporary_tables
+from tripstar.scratch import materialize, materialize_and_measure
 
 _HASH_SEED = 42
 
@@ -46,7 +46,7 @@ def near_duplicate_groups(
     the smallest ``doc_id`` that links lead to; it is null only if all of them are. Texts without
     words share the fingerprint zero, and so a component. Repeated rows are each returned.
     """
-    with temporary_tables(docs.sparkSession) as keep:
+    with working_tables(docs.sparkSession) as keep:
         grouped = _grouped(keyed(docs.select("doc_id", "text")), shingle_words, max_distance)
         return keep(grouped.select("doc_id", "fingerprint", "component_id"))
 
@@ -56,7 +56,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each of the :func:`near_duplicate_groups`: one with its smallest id."""
     rows = keyed(docs)
-    with temporary_tables(docs.sparkSession) as keep:
+    with working_tables(docs.sparkSession) as keep:
         grouped = _grouped(rows, shingle_words, max_distance)
         copies = keep(grouped.where(F.col("key") != F.col("leader")).select("key"))
     return unpacked(rows.join(copies, "key", "left_anti"))

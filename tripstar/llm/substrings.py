@@ -24,9 +24,9 @@ from tripstar.llm.pieces import (
     find_repeats,
     locate_pieces,
 )
-from tripstar.llm.rows import keyed, text_bytes, unpacked
+from tripstar.llm.rows import keyed, text_bytes, unpacked, working_tables
 from tripstar.operators.lookup import lookup
-from tripstar.scratch import materialize, materialize_and_measure, temporary_tables
+from tripstar.scratch import materialize, materialize_and_measure
 
 # Cells and slices hold about this many pieces. An anchor with an eighth of that gets its own cell.
 _CELL_PIECES = 1 << 13
@@ -47,7 +47,7 @@ def remove_repeated_substrings(docs: DataFrame, *, min_bytes: int = 400) -> Data
     if min_bytes < 1:
         raise ValueError("A string has at least one byte.")
     rows = keyed(docs)
-    with temporary_tables(docs.sparkSession) as keep:
+    with working_tables(docs.sparkSession) as keep:
         found = _repeated_spans(rows.select("key", text_bytes("row.text").alias("text")), min_bytes)
         listed = found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         merged = keep(listed.withColumn("spans", F.arrow_udf(_merge_lists, _SPANS)("spans")))
