@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripstar.llm.alignment import Items, Seeds, align_texts, rarest_seeds
 from tripstar.llm.arrays import flat_list
-from tripstar.llm.rows import bounded_batches, keyed, readable, unpacked
+from tripstar.llm.rows import bounded_batches, keyed, readable, unpacked, without_keys
 from tripstar.llm.texts import blocks, positions_in, split_words, words_of
 from tripstar.scratch import GrowingTable, materialize
 
@@ -68,7 +68,7 @@ def decontaminate(
 ) -> DataFrame:
     """The documents that :func:`flag_contamination` finds clean, unchanged."""
     rows = keyed(docs)
-    return unpacked(rows.join(_find_leaks(rows, benchmark, evidence), "key", "left_anti"))
+    return unpacked(without_keys(rows, _find_leaks(rows, benchmark, evidence)))
 
 
 def _find_leaks(rows: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.llm.prefix_doubling import suffix_array
-from tripstar.llm.rows import keyed, readable, unpacked, working_tables
+from tripstar.llm.rows import keyed, readable, unpacked, with_findings, working_tables
 from tripstar.scratch import materialize, materialize_and_measure
 
 # A task walks this many entries of the suffix array, or what this many such tasks left open.
@@ -58,7 +58,7 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 1, min_chars: int
     outcome += ", removed_runs array<struct<line: int, lines: int>>"
     cleaned = F.arrow_udf(delete, outcome)(readable("row.text"), "runs")
     return unpacked(
-        rows.join(runs, "key", "left").withColumn("cleaned", cleaned),
+        with_findings(rows, runs).withColumn("cleaned", cleaned),
         text=F.coalesce("cleaned.text", "row.text"),
         **{name: F.col("cleaned")[name] for name in ("n_lines", "n_removed", "removed_runs")},
     )

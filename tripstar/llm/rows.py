@@ -11,6 +11,9 @@ from tripstar.scratch import materialize, temporary_tables
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# 16 MiB of keys: little to send, next to shuffling the texts that they are joined to.
+_MAX_BROADCAST_KEYS = 1 << 21
+
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns as one struct, ``row``, so that no working column can clash."""
@@ -51,6 +54,22 @@ def keyed(docs: DataFrame) -> DataFrame:
     return number_rows(rows, order, "key").select("row", "key")
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join one row of findings per ``key``, by the same plan at every size.
+
+    Lists per document grow with the corpus, and their compressed size says little about their size
+    in memory, so they are never broadcast.
+    """
+    return rows.join(findings.hint("merge"), "key", how)
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` isn't in a written table. A counted few are broadcast."""
+    keys = unwanted.select("key")
+    few = keys.count() <= _MAX_BROADCAST_KEYS
+    return rows.join(F.broadcast(keys) if few else keys, "key", "left_anti")
+
+
 def readable(text: Column | str) -> Column:
     """The text as valid UTF-8, and empty where it is null."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

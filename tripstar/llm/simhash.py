@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.llm.anchors import link_fingerprints
-from tripstar.llm.rows import keyed, text_bytes, unpacked, working_tables
+from tripstar.llm.rows import keyed, text_bytes, unpacked, without_keys, working_tables
 from tripstar.operators.components import connected_components
 from tripstar.operators.lookup import lookup
 from tripstar.scratch import materialize, materialize_and_measure
@@ -59,7 +59,7 @@ def drop_near_duplicates(
     with working_tables(docs.sparkSession) as keep:
         grouped = _grouped(rows, shingle_words, max_distance)
         copies = keep(grouped.where(F.col("key") != F.col("leader")).select("key"))
-    return unpacked(rows.join(copies, "key", "left_anti"))
+    return unpacked(without_keys(rows, copies))
 
 
 def _grouped(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
