@@ -24,7 +24,7 @@ from tripstar.llm.pieces import (
     find_repeats,
     locate_pieces,
 )
-from tripstar.llm.rows import keyed, text_bytes, unpacked, working_tables
+from tripstar.llm.rows import keyed, text_bytes, unpacked, with_findings, working_tables
 from tripstar.operators.lookup import lookup
 from tripstar.scratch import materialize, materialize_and_measure
 
@@ -56,7 +56,7 @@ def remove_repeated_substrings(docs: DataFrame, *, min_bytes: int = 400) -> Data
     kept = F.arrow_udf(_cut_out, "binary")(original, spans)
     text = F.arrow_udf(_cut_out_of_text, "string")(original, spans)
     return unpacked(
-        rows.join(merged, "key", "left"),
+        with_findings(rows, merged),
         text=F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(text),
         n_bytes=F.length(original).cast("long"),
         removed_spans=spans,
@@ -76,7 +76,7 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             break
         wanted = materialize(_assign_cells(pieces, shared, total))
         findings, open_windows = materialize_and_measure(
-            _sort_cells(texts.join(wanted, "key"), length, attempt), F.count("anchor")
+            _sort_cells(with_findings(texts, wanted, "inner"), length, attempt), F.count("anchor")
         )
         spans.append(findings.where(F.col("anchor").isNull()).drop("anchor"))
         if not open_windows:
