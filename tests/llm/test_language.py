@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     assert_clashes_survive,
+    bag,
     documents,
     odd_rows,
     prose,
