@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 
 from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tripstar.operators import paths
 from tripstar.plans import network
 from tripstar.plans.network import trip_graph
 from tripstar.schema import FACTS
@@ -105,6 +107,15 @@ def test_a_deep_graph_too_dense_for_shortcuts_is_followed_hop_by_hop(spark):
     assert rows_of(trip_graph.reach_from_busiest(facts_of(spark, edges))) == hops(edges)
 
 
+def test_the_jumps_through_a_hub_are_joined_in_tiles(spark, no_broadcasts):
+    spokes = spark.range(1, 41)
+    inward = spokes.selectExpr("id AS source", "0L AS target", "id AS previous")
+    jumps = inward.union(spokes.selectExpr("0L", "-id", "0L"))
+    with patch.object(paths, "_TILE_JUMPS", 7):
+        doubled = paths._double(jumps, spark.range(0).toDF("node"), budget=1600)
+    assert rows_of(doubled) == [(a, b, 0) for a in range(1, 41) for b in range(-40, 0)]
+
+
 @pytest.mark.parametrize("iterations", [1, 3])
 def test_rank_without_any_relay(spark, iterations):
     edges = [(1, 2), (1, 2), (1, 3), (4, 3)]

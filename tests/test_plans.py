@@ -49,6 +49,12 @@ def test_the_first_question_reads_the_facts_once_and_no_coordinates(plan_of):
     assert "latitude" not in plan
 
 
+def test_the_first_question_aggregates_trip_ends_without_sorting_them(plan_of):
+    plan = plan_of("latest_datasource_top_regions")
+    assert not re.search(r"SortAggregate\(key=\[location_id", plan)
+    assert re.search(r"HashAggregate\(keys=\[location_id.*partial_max\(datetime", plan)
+
+
 def test_filters_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(datasource_id,", plan_of("regions_for_datasource"))
 

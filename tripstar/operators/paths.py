@@ -5,10 +5,13 @@ chains, on which one job per hop would never end. So the search joins its jumps
 doubling their length, for as long as a count shows that this doesn't multiply them.
 """
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.operators.lookup import is_small, lookup, narrowed_to
+from tripstar.operators.lookup import is_small, lookup, narrowed_to, repeated_lookup
 from tripstar.scratch import GrowingTable, materialize, materialize_and_measure, temporary_tables
 
 _SINGLE_HOPS = 16
@@ -17,6 +20,9 @@ _SINGLE_HOPS = 16
 _JUMPS_PER_EDGE = 2
 _SPARE_JUMPS = 100_000
 
+# A node's arriving and leaving jumps meet in tiles with about this many of each.
+_TILE_JUMPS = 1000
+
 
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each ``node`` that the starts reach, its fewest ``hops`` and its lowest ``previous`` node.
@@ -24,7 +30,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     :param edges: directed pairs of ``source`` and ``target``.
     :param starts: distinct values of ``node``.
     """
-    with temporary_tables(edges.sparkSession) as keep:
+    with temporary_tables(edges.sparkSession) as keep, ExitStack() as placed:
         legs = edges.where(F.col("source") != F.col("target")).distinct()
         jumps, edge_count = materialize_and_measure(
             legs.withColumn("previous", F.col("source")), F.count("*")
@@ -34,6 +40,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
         # All nodes up to ``depth`` hops are known, and every jump is ``stride`` hops long.
         depth, stride, next_attempt = 0, 1, _SINGLE_HOPS
+        follow = placed.enter_context(repeated_lookup(jumps, "source", spread_by="target"))
         while found:
             known = reached.read()
             if depth >= next_attempt:
@@ -43,16 +50,19 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
                     next_attempt = 2 * depth
                 else:
                     jumps, stride = longer, 2 * stride
+                    placed.close()
+                    by_source = repeated_lookup(jumps, "source", spread_by="target")
+                    follow = placed.enter_context(by_source)
                     newest = known.where(F.col("hops") > depth - stride)
-            newest, found = reached.append(_unknown(_jump(newest, jumps, stride), known))
+            newest, found = reached.append(_unknown(_jump(newest, follow, stride), known))
             depth += stride
         return keep(reached.read())
 
 
-def _jump(nodes: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
+def _jump(nodes: DataFrame, follow: Callable[[DataFrame], DataFrame], stride: int) -> DataFrame:
     """Where one jump leads from the nodes, by the fewest hops."""
     sources = nodes.select(F.col("node").alias("source"), (F.col("hops") + stride).alias("hops"))
-    landings = lookup(jumps, sources, "source", "inner", spread_by="target")
+    landings = follow(sources)
     best = F.min(F.struct("hops", "previous")).alias("best")
     return landings.groupBy(F.col("target").alias("node")).agg(best).select("node", "best.*")
 
@@ -74,8 +84,21 @@ def _double(jumps: DataFrame, settled: DataFrame, budget: int) -> DataFrame | No
 
     arriving = first.groupBy("via").agg(F.count("*").cast("double").alias("arriving"))
     leaving = second.groupBy("via").agg(F.count("*").alias("leaving"))
-    size = F.sum(F.col("arriving") * F.col("leaving"))
-    if (arriving.join(leaving, "via").agg(size).first()[0] or 0) > budget:
+    degrees, pairs = materialize_and_measure(
+        arriving.join(leaving, "via"), F.sum(F.col("arriving") * F.col("leaving"))
+    )
+    if (pairs or 0) > budget:
         return None
-    joined = first.join(second, "via")
+    slices = {side: F.ceil(F.col(side) / _TILE_JUMPS) for side in ("arriving", "leaving")}
+    hubs = materialize(degrees.withColumns(slices).where(F.greatest(*slices) > 1))
+
+    def tiled(side: DataFrame, own: str, other: str, far_end: str) -> DataFrame:
+        """Deal a hub's jumps over their own side's slices, and repeat them for the other's."""
+        sized = lookup(side, hubs, "via", spread_by=far_end).fillna(1, list(slices))
+        dealt = sized.withColumn(own, F.pmod(F.xxhash64(far_end), F.col(own)))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    joined = tiled(first, "arriving", "leaving", "source").join(
+        tiled(second, "leaving", "arriving", "target"), ["via", *slices]
+    )
     return materialize(joined.groupBy("source", "target").agg(F.min("previous").alias("previous")))

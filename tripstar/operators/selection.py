@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.operators.lookup import lookup
-from tripstar.scratch import materialize, materialize_and_measure
+from tripstar.scratch import materialize, materialize_and_measure, temporary_tables
 
 _VALUE_BITS_PER_BUCKET = 16
 _DRAWS_PER_BUCKET = 1_000_000
@@ -60,7 +60,11 @@ def stratified_sample(
     The rows whose unique ``key`` hashes lowest are drawn, so the sample depends on the seed
     but not on the order or the partitioning of the input.
     """
-    drawn = _rank_of(fraction)
+    with temporary_tables(rows.sparkSession) as keep:
+        return keep(_lowest_draws(rows, group, key, _rank_of(fraction), seed))
+
+
+def _lowest_draws(rows: DataFrame, group: str, key: str, drawn: Column, seed: int) -> DataFrame:
     rows, row_count = materialize_and_measure(rows, F.count("*"))
     bits = max(_MIN_DRAW_BUCKET_BITS, (row_count // _DRAWS_PER_BUCKET).bit_length())
     draw = F.xxhash64(F.lit(seed), key)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripstar.operators.lookup import lookup
 from tripstar.operators.numbering import number_rows
 from tripstar.operators.star_joins import with_distance, with_source_name
-from tripstar.scratch import materialize
+from tripstar.scratch import materialize, temporary_tables
 from tripstar.sources.tables import Star, read_star
 
 ASPECTS = ("origin", "destination", "length", "hour")
@@ -68,17 +68,18 @@ def learn_surprises(trips: DataFrame) -> DataFrame:
 
 def rank_unusual_trips(star: Star) -> DataFrame:
     """All trips that have an origin, from the most unusual down, with the reason for each."""
-    trips = scored = materialize(describe_trips(star.facts, star.locations))
-    surprises = learn_surprises(trips)
     parts = [f"{aspect}_bits" for aspect in ASPECTS]
-    for aspect, part in zip(ASPECTS, parts):
-        key = [*_GROUP, aspect]
-        known = surprises.where(F.col("aspect") == aspect).drop("aspect").toDF(*key, part)
-        scored = lookup(scored, known, key, spread_by="id", null_safe=True, keys_from=trips)
-
-    score = F.round(reduce(add, map(F.col, parts)), 3)
-    scored = scored.withColumn("score", score).drop(*ASPECTS)
-    ranked = number_rows(scored, [F.desc("score"), "id"], "rank")
+    with temporary_tables(star.facts.sparkSession) as keep:
+        trips = scored = materialize(describe_trips(star.facts, star.locations))
+        surprises = learn_surprises(trips)
+        for aspect, part in zip(ASPECTS, parts):
+            key = [*_GROUP, aspect]
+            known = surprises.where(F.col("aspect") == aspect).drop("aspect").toDF(*key, part)
+            scored = lookup(scored, known, key, spread_by="id", null_safe=True, keys_from=trips)
+
+        score = F.round(reduce(add, map(F.col, parts)), 3)
+        scored = scored.withColumn("score", score).drop(*ASPECTS)
+        ranked = keep(number_rows(scored, [F.desc("score"), "id"], "rank"))
     strongest = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
     return with_source_name(ranked, star.datasources, spread_by="id").select(
         "rank",

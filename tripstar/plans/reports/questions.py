@@ -34,12 +34,19 @@ def pool_standings(standings: DataFrame, key: str) -> DataFrame:
 def region_standings(facts: DataFrame, locations: DataFrame) -> DataFrame:
     """How often each region appears, and its latest trip, from one pass over the facts.
 
-    The facts shrink to one row per location before they meet the dimension, so a hub weighs
-    no more in the join than any other place.
+    The facts shrink to one row per location and datasource before they meet the dimension, so a
+    hub weighs little in the join. Counts and plain maxima aggregate by hashing; ties are broken
+    only among the few rows that remain.
     """
-    ends = trip_ends(facts).withColumn("trip_count", F.lit(1))
-    placed = pool_standings(ends, "location_id").join(location_regions(locations), "location_id")
-    return pool_standings(placed, "region")
+    last = F.max("datetime").alias("datetime")
+    visits = trip_ends(facts).groupBy("location_id", "datasource_id")
+    by_source = (
+        visits.agg(F.count("*").alias("trip_count"), last)
+        .join(location_regions(locations), "location_id")
+        .groupBy("region", "datasource_id")
+        .agg(F.sum("trip_count").alias("trip_count"), last)
+    )
+    return pool_standings(by_source, "region")
 
 
 def latest_in_top_regions(star: Star, regions: int = 2) -> DataFrame:

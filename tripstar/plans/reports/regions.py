@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.functions.aggregates import latest
+from tripstar.operators.lookup import lookup
 from tripstar.operators.numbering import number_rows
 from tripstar.operators.star_joins import (
     ends_with_regions,
@@ -12,7 +12,8 @@ from tripstar.operators.star_joins import (
     with_both_ends,
     with_source_name,
 )
-from tripstar.plans.reports.questions import busiest_first
+from tripstar.plans.reports.questions import busiest_first, region_standings
+from tripstar.scratch import materialize
 from tripstar.sources.tables import Star, read_facts_and_locations, read_star
 
 _END_COLUMNS = ("trip_id", "location_id", "region", "datetime", "datasource_id")
@@ -69,11 +70,18 @@ def list_top_region_trips(star: Star, regions: int = 2) -> DataFrame:
 
 def latest_trip_per_region(star: Star) -> DataFrame:
     """Each region's latest trip; ties go to the lowest datasource, then the lowest trip."""
-    last = latest("datetime", "datasource_id", "id").alias("last")
-    ends = trip_ends(star.facts.dropna(subset="datetime"))
-    per_location = ends.groupBy("location_id").agg(last).select("location_id", "last.*")
-    placed = per_location.join(location_regions(star.locations), "location_id")
-    per_region = placed.groupBy("region").agg(last).select("region", "last.*")
+    standings = region_standings(star.facts, star.locations).dropna(subset="datetime")
+    moment = ["datasource_id", "datetime"]
+    winners = materialize(standings.select(*moment, "region"))
+    moments = winners.select(*moment).distinct()
+    tied = trip_ends(lookup(star.facts, moments, moment, "left_semi", spread_by="id"))
+    lowest = F.min("id").alias("id")
+    at_location = tied.groupBy("location_id", *moment).agg(lowest)
+    placed = at_location.join(location_regions(star.locations), "location_id")
+    in_region = placed.groupBy(*winners.columns).agg(lowest)
+    per_region = lookup(
+        in_region, winners, winners.columns, "left_semi", spread_by="id", null_safe=True
+    )
     return with_source_name(per_region, star.datasources, spread_by="region").select(
         "region",
         F.col("source_name").alias("latest_datasource"),

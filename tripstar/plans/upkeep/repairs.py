@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripstar.operators.lookup import lookup
 from tripstar.operators.star_joins import with_both_ends
 from tripstar.schema import FACTS, FOREIGN_KEYS, LOCATIONS, POINT, Table
-from tripstar.scratch import materialize
+from tripstar.scratch import materialize, temporary_tables
 from tripstar.sources.tables import writable_warehouse
 from tripstar.sources.warehouse import Warehouse
 
@@ -65,9 +65,11 @@ def first_copies(facts: DataFrame) -> DataFrame:
 
 def remove_repeated_facts(warehouse: Warehouse) -> DataFrame:
     """Rewrite the fact table as its :func:`first_copies`, and return those."""
-    kept = materialize(first_copies(warehouse.read(FACTS)))
-    warehouse.commit(replace={FACTS: kept})
-    return kept
+    with temporary_tables(warehouse.spark) as keep:
+        kept = materialize(first_copies(warehouse.read(FACTS)))
+        repeated = keep(kept.where(F.col("copies") > 1).select("id", "copies"))
+        warehouse.commit(replace={FACTS: kept})
+    return warehouse.read(FACTS).join(repeated, "id", "left").fillna(1, "copies")
 
 
 def merge_duplicate_locations(
