@@ -34,6 +34,10 @@ TIME_TEXTS = [
     *["2024-06-01 00:39:44.25-03:30", "1582-10-10 10:10:10", "0001-01-01", "9999-12-31 23:59:59"],
     *["2023-02-29", "0000-01-01", "2024-01-01 24:00", "2024-01-01 10:15Z", "junk", "", None],
 ]
+OTHER_LAYOUTS = [
+    *["30/02/2025", " 13/2/2025 ", "03/02/2025T10:15", "2/13/2025", "1/1/0000", "001/1/2025"],
+    *["1-2-2025", "1.2.2025", "1/2/20255", "2025/1/011", "2025/10/1", "2025/2/03 01:02:03.5Z"],
+]
 TIMES = [
     *[datetime(2024, 3, 10, 1, 45) + timedelta(minutes=30 * n) for n in range(4)],
     datetime(2024, 3, 10, 3, 45, 0, 1),
@@ -94,6 +98,8 @@ def _raw_trips() -> list[tuple]:
         ("Alder", "POINT(1 2)", f"POINT (1 {'2' * 26})", None, "d" * 256),
         ("Elm", "POINT (77 7)", "POINT (+1 2)", None, None),
     ]
+    uploads[11] = [(*good, time, "tram") for time in OTHER_LAYOUTS]
+    uploads[12] = [(*good, time, "kiosk") for time in reversed(OTHER_LAYOUTS)]
     uploads[6] += [(None, *good[1:], "", "tram")]
     uploads[8] = [*reversed(uploads[6][:3]), ("", *good[1:], None, "tram")]
     uploads[9] = [*uploads[6], uploads[6][0]]
@@ -153,6 +159,7 @@ def _odd_tables() -> dict[schema.Table, list[tuple]]:
         schema.DELETE_REQUESTS: [
             *[(1, 2, None), (2, 2, 1), (3, None, None), (4, 999, 99), (5, 2**33, 7)]
         ],
+        schema.WITHDRAW_REQUESTS: list(enumerate([6, 6, None, 5, 1, 8, 777, 2**40])),
         schema.REPORT_AREAS: [
             (1, "everything", -inf, -inf, inf, inf),
             (2, "one point", 1.0, 10.0, 1.0, 10.0),

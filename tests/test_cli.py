@@ -29,7 +29,7 @@ def test_from_files_to_answers(spark, tmp_path, root, capsys):
     run("undo", root, 1, 3)
     assert "|2|" in run("sql", root, dated)[1]
     outcomes = run("sql", root, "SELECT upload_id, status FROM upload_log ORDER BY 1")[1]
-    assert "|1|undone|\n|2|loaded|\n|3|rejected|" in outcomes
+    assert "|1|withdrawn|\n|2|loaded|\n|3|rejected|" in outcomes
     assert "/fact_trips/" in run("unused", root)[1]
 
 

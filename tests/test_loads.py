@@ -39,7 +39,7 @@ def test_a_stopped_load_is_finished_by_running_it_again(spark, root, uploads):
     load_uploads(warehouse, uploads)
     load_uploads(warehouse, uploads)
     assert star_rows(warehouse) == STAR_ROWS
-    assert rows_of(warehouse.read(UPLOAD_LOG)) == [
+    assert rows_of(warehouse.read(UPLOAD_LOG).drop("loaded_from", "content_hash")) == [
         (1, None, "loaded", 6, 0, 6, 1, 3, 4, 1, None),
         (2, None, "rejected", 2, 1, 0, 0, 0, 0, 0, "datasource_missing,origin_point"),
         (3, None, "loaded", 2, 0, 2, 0, 1, 1, 1, None),

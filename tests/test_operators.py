@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, physical_plan, rows_of, settings
+from tripstar.operators import numbering
 from tripstar.operators.lookup import SALT, HotKeys, lookup
 from tripstar.operators.numbering import number_rows
 from tripstar.operators.selection import exact_quantiles, stratified_sample
@@ -50,6 +52,20 @@ def test_hot_keys_are_spread_over_all_tasks(spark, no_broadcasts, skewed, member
     assert max(Counter(tasks.to_pylist()).values()) < 60_000 / 4
 
 
+def test_keys_of_different_types_are_refused_at_any_size(spark, skewed):
+    for rows in (1, 10**9):
+        members = spark.range(rows).selectExpr("int(id) AS key")
+        with pytest.raises(TypeError):
+            lookup(skewed, members, "key", spread_by="id")
+
+
+def test_running_totals_cross_their_blocks(spark, no_broadcasts):
+    rows = spark.range(100).selectExpr("-id AS place", "id AS size")
+    with patch.object(numbering, "_ROWS_PER_SUBTOTAL", 8):
+        totals = rows_of(numbering.total_before(rows, "place", "size", "before"), "size", "before")
+    assert totals == [(size, sum(range(size + 1, 100))) for size in range(100)]
+
+
 def test_only_small_sides_are_broadcast(spark, skewed, members):
     large = spark.range(10**9).selectExpr("id AS key", "id AS value")
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, members, "key", spread_by="id"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.batches import FACT_ROWS, STAR_ROWS
 from tests.support import frame, rows_of, star_rows
-from tripstar.plans.ingest.setup import create_star_schema, create_warehouse
+from tripstar.plans.ingest.setup import create_star_schema, set_up_warehouse
 from tripstar.schema import CALENDAR, DATASOURCES, FACTS, LOCATIONS, Table
 from tripstar.sources.tables import STAR_TABLES, read_star, writable_warehouse
 from tripstar.sources.warehouse import ConcurrentWriteError, Warehouse
@@ -16,8 +16,8 @@ MONTHLY = Table("monthly", {"time": "timestamp_ntz", "value": "bigint"}, month_o
 
 
 def test_a_new_warehouse_has_typed_tables_and_one_calendar(spark, root):
-    create_warehouse(spark, root)
-    warehouse = create_warehouse(spark, root)
+    set_up_warehouse(spark, root)
+    warehouse = set_up_warehouse(spark, root)
     assert warehouse.read(CALENDAR).count() == warehouse.highest_id(CALENDAR) == 5479
     for table in STAR_TABLES:
         assert table.name in warehouse.tables()

@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 from tripstar.catalog import JOBS, SUBJECTS
 from tripstar.plans.ingest.database import prepare_database
 from tripstar.plans.ingest.files import load_files, screen_files
-from tripstar.plans.ingest.setup import create_warehouse
+from tripstar.plans.ingest.setup import set_up_warehouse
 from tripstar.plans.reports.questions import DEFAULT_DATASOURCE, answer_both
 from tripstar.plans.upkeep.layout import compact
-from tripstar.plans.upkeep.undo import undo_uploads
-from tripstar.schema import UPLOAD_LOG
+from tripstar.plans.upkeep.undo import withdraw_uploads
+from tripstar.schema import CHANNELS, FROM_CSV, UPLOAD_LOG
 from tripstar.session import build_session
 from tripstar.sources.database import Database
 from tripstar.sources.tables import Star, Store
 from tripstar.sources.warehouse import ConcurrentWriteError, Warehouse
-from tripstar.streaming.landing import load_landed_files, load_landed_uploads
+from tripstar.streaming.landing import FILES_PER_COMMIT, load_landed_files
 
 _OPTION_TYPES: dict[Any, Callable[[str], Any]] = {
     str: str,
@@ -56,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--rows", type=int, default=50, help="how many rows to print")
     output.add_argument("--output", help="write all rows as Parquet into this new folder instead")
+    times = argparse.ArgumentParser(add_help=False)
+    times.add_argument("--time-format", help="a further layout, such as 'dd/MM/yyyy', or 'infer'")
 
     def add(function: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = function.__name__.lstrip("_")
@@ -65,14 +67,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_create, store)
     add(_screen, output).add_argument("paths", nargs="+")
-    load = add(_load, store, output)
-    load.add_argument("paths", nargs="+")
-    load.add_argument("--time-format", help="a further layout of times, such as 'dd/MM/yyyy HH:mm'")
-    land = add(_land)
+    add(_load, store, output, times).add_argument("paths", nargs="+")
+    land = add(_land, times)
     land.add_argument("warehouse")
     land.add_argument("landing")
     land.add_argument("progress", help="a folder in which to record what has been read")
-    land.add_argument("--numbered", action="store_true", help="files carry row_seq and upload_id")
+    land.add_argument("--max-files", type=int, default=FILES_PER_COMMIT, help="files per commit")
     add(_status, store, output)
     add(_ask, store, output).add_argument("--datasource", default=DEFAULT_DATASOURCE)
     sql = add(_sql, output)
@@ -81,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     undo = add(_undo)
     undo.add_argument("warehouse")
     undo.add_argument("upload_ids", nargs="+", type=int)
+    undo.add_argument("--loaded-from", choices=CHANNELS, default=FROM_CSV, help="as in the status")
     add(_compact).add_argument("warehouse")
     add(_unused).add_argument("warehouse")
     add(_jobs)
@@ -112,8 +113,8 @@ def _load(options: argparse.Namespace) -> int:
 
 def _land(options: argparse.Namespace) -> None:
     """Load the files that have landed in a folder since the last run."""
-    load = load_landed_uploads if options.numbered else load_landed_files
-    load(build_session(), options.landing, options.warehouse, options.progress)
+    folders = options.landing, options.warehouse, options.progress
+    load_landed_files(build_session(), *folders, options.time_format, options.max_files)
 
 
 def _status(options: argparse.Namespace) -> None:
@@ -139,7 +140,7 @@ def _undo(options: argparse.Namespace) -> None:
     """Take the facts of loaded uploads out again."""
     warehouse = _existing_warehouse(options.warehouse)
     uploads = warehouse.read(UPLOAD_LOG).where(F.col("upload_id").isin(options.upload_ids))
-    undo_uploads(warehouse, uploads)
+    print(f"Removed {withdraw_uploads(warehouse, uploads, options.loaded_from)} facts.")
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -179,10 +180,10 @@ def _open_store(options: argparse.Namespace, create: bool = False) -> Store:
         properties = json.loads(options.properties.read_text()) if options.properties else {}
         database = Database(build_session(), options.warehouse, properties)
         if create:
-            prepare_database(database)
+            prepare_database(database, enforce=True)
         return database
     if create:
-        return create_warehouse(build_session(), options.warehouse)
+        return set_up_warehouse(build_session(), options.warehouse)
     return _existing_warehouse(options.warehouse)
 
 

@@ -4,6 +4,8 @@ Trip times have no zone. Spark's ``date_trunc``, ``date_format`` and ``timestamp
 through the session's time zone and so shift times that daylight saving skips; nothing here does.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,18 @@ _WITH_SECONDS = rf"[ T]{_HOUR_MINUTE}:[0-5][0-9](?:\.[0-9]{{1,6}})?"
 _WITHOUT_SECONDS = rf"(?:[ T]{_HOUR_MINUTE})?(?= *\z)"
 _TIME = rf"\A *({_DATE}(?:{_WITH_SECONDS}|{_WITHOUT_SECONDS}))(?:Z|[+-]{_HOUR_MINUTE})? *\z"
 
+# The other ways in which senders write dates, in the order in which they are tried.
+DATE_LAYOUTS = (
+    "MM/dd/yyyy",
+    "dd/MM/yyyy",
+    "MM-dd-yyyy",
+    "dd-MM-yyyy",
+    "MM.dd.yyyy",
+    "dd.MM.yyyy",
+    "yyyy/MM/dd",
+)
+_DATE_PARTS = {"yyyy": "(?<y>[0-9]{4})", "MM": "(?<m>[0-9]{1,2}+)", "dd": "(?<d>[0-9]{1,2}+)"}
+
 
 def parse_timestamp(text: Column | str) -> Column:
     """An ISO date with an optional time of day; any other text gives null.
@@ -22,6 +36,15 @@ def parse_timestamp(text: Column | str) -> Column:
     return F.nullif(F.regexp_extract(text, _TIME, 1), F.lit("")).try_cast("timestamp_ntz")
 
 
+def parse_in_layout(text: Column, layout: str) -> Column:
+    """Like :func:`parse_timestamp`, for text that starts with a date in one of ``DATE_LAYOUTS``."""
+    date = re.sub(r"\w+", lambda part: _DATE_PARTS[part[0]], re.escape(layout))
+    start = rf"\A *{date}(?![0-9])"
+    overpadded = F.regexp_replace(text, start, "${y}-0${m}-0${d}")
+    iso = F.regexp_replace(overpadded, r"\A(.{5})0?([0-9]{2}-)0?([0-9]{2})", "$1$2$3")
+    return F.when(text.rlike(start), parse_timestamp(iso))
+
+
 def to_iso(text: Column | str, pattern: str) -> Column:
     """Rewrite times in a layout such as ``dd/MM/yyyy HH:mm`` for :func:`parse_timestamp`.
 

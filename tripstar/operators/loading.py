@@ -6,18 +6,19 @@ is a single aggregate.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.operators import staging
 from tripstar.operators.dimensions import Members, plan_members, resolve_keys
-from tripstar.operators.lookup import lookup
-from tripstar.operators.numbering import number_sorted, sort_in_ranges
+from tripstar.operators.lookup import is_small, lookup
+from tripstar.operators.numbering import number_sorted, sort_in_ranges, total_before
 from tripstar.parallel import in_parallel
-from tripstar.schema import DATASOURCES, FACT_LINEAGE, FACTS, LOCATIONS, Table
+from tripstar.schema import DATASOURCES, FACT_LINEAGE, FACTS, FROM_UPLOAD, LOCATIONS, Table
+from tripstar.scratch import materialize
 from tripstar.sources.tables import Store
 
 
@@ -40,54 +41,86 @@ class Additions(NamedTuple):
     locations: DataFrame
     facts: DataFrame
 
-    def by_table(self) -> dict[Table, DataFrame]:
+    def by_table(self, loaded_from: str = FROM_UPLOAD) -> dict[Table, DataFrame]:
         """The rows to append, members before the facts that point to them."""
         return {
             DATASOURCES: self.datasources,
             LOCATIONS: self.locations,
             FACTS: self.facts,
-            FACT_LINEAGE: self.trips,
+            FACT_LINEAGE: self.trips.withColumn("loaded_from", F.lit(loaded_from)),
         }
 
 
-def judge_uploads(raw: DataFrame, uploads: DataFrame | None = None) -> DataFrame:
+def tally_rows(staged: DataFrame, by: Sequence[str] = (), first: str = "row_seq") -> DataFrame:
+    """What verdicts rest on, per upload and any further columns, with the ``first`` row of each."""
+    rules = staging.load_rules()
+    is_good = staging.reasons(rules).isNull()
+    content = F.xxhash64("region", "datasource", "datetime", *staging.COORDINATES)
+    return staged.groupBy("upload_id", *by).agg(
+        F.count("*").alias("rows_read"),
+        F.count_if(~is_good).alias("bad_rows"),
+        F.count_if(is_good & F.isnull("datetime")).alias("null_times"),
+        F.sum(content.cast("decimal(28)")).alias("hash_sum"),
+        F.min(first).alias("first"),
+        *(F.bool_or(test).alias(name) for name, test in rules.items()),
+    )
+
+
+def judge_uploads(tallies: DataFrame, uploads: DataFrame | None = None) -> DataFrame:
     """One verdict per upload: ``rejected``, with the ``reasons``, if any row breaks a rule.
 
-    ``uploads`` may list uploads by ``upload_id`` and ``file_name``, also those without rows. If
-    it has a ``problem`` column, an upload with a problem is rejected for that reason.
+    ``uploads`` may list uploads by ``upload_id`` and ``file_name``, also those without rows. One
+    with a ``problem`` is rejected for that reason, and one that is ``held_back`` is ``withdrawn``.
     """
-    rules = staging.load_rules()
-    broken_by_any_row = {name: F.bool_or(test) for name, test in rules.items()}
-    verdicts = (
-        staging.stage(raw)
-        .groupBy("upload_id")
-        .agg(
-            F.count("*").alias("rows_read"),
-            F.count(staging.reasons(rules)).alias("bad_rows"),
-            staging.reasons(broken_by_any_row).alias("reasons"),
-        )
+    counts = ["rows_read", "bad_rows", "null_times"]
+    verdicts = tallies.groupBy("upload_id").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.xxhash64(F.sum("hash_sum")).alias("content_hash"),
+        F.min("first").alias("first"),
+        staging.reasons({name: F.bool_or(name) for name in staging.load_rules()}).alias("reasons"),
     )
     if uploads is not None:
-        verdicts = verdicts.join(uploads, "upload_id", "full").fillna(0, ["rows_read", "bad_rows"])
+        verdicts = verdicts.join(uploads, "upload_id", "full").fillna(0, [*counts, "content_hash"])
     if "problem" in verdicts.columns:
         verdicts = verdicts.withColumn("reasons", F.coalesce("problem", "reasons")).drop("problem")
-    status = F.when(F.isnull("reasons"), "loaded").otherwise("rejected")
-    return verdicts.withColumn("status", status)
+    status = F.when(F.isnotnull("reasons"), "rejected")
+    if "held_back" in verdicts.columns:
+        status = status.when(F.col("held_back"), "withdrawn")
+    return verdicts.withColumn("status", status.otherwise("loaded"))
+
+
+def is_accepted() -> Column:
+    """Whether an upload's ``status`` lets its good rows into the warehouse."""
+    return F.col("status").isin("loaded", "partial")
 
 
-def accepted_rows(raw: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The raw rows of the uploads that have a verdict other than ``rejected``."""
-    accepted = verdicts.where(F.col("status") != "rejected").select("upload_id")
-    return lookup(raw, accepted, "upload_id", "left_semi", spread_by="row_seq")
+def accepted_rows(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of the uploads that are accepted."""
+    accepted = verdicts.where(is_accepted()).select("upload_id")
+    return lookup(rows, accepted, "upload_id", "left_semi", spread_by="row_seq")
 
 
-def number_trips(store: Store, raw: DataFrame, order: LoadOrder) -> DataFrame:
-    """Stage raw rows and give each the ``id`` of its fact.
+def stage_in_order(raw: DataFrame, order: LoadOrder, name: str, after: int = 0) -> DataFrame:
+    """Stage raw rows, write them, and number them in the column ``name``.
 
     Parsing follows the sort, because Spark reads a sort's input twice to choose its ranges.
     """
-    staged = staging.stage(sort_in_ranges(raw, order.rows))
-    return number_sorted(staged, after=store.highest_id(FACTS))
+    return number_sorted(staging.stage(sort_in_ranges(raw, order.rows)), name, after)
+
+
+def number_trips(store: Store, staged: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The staged rows of accepted uploads, each with the ``id`` of its fact.
+
+    An upload's rows have consecutive values of ``position``, so one offset per upload turns those
+    into ids, and no row has to be sorted for it.
+    """
+    accepted = verdicts.where(is_accepted()).select("upload_id", "rows_read", "first")
+    offset = F.col("before") + (store.highest_id(FACTS) + 1) - F.col("first")
+    totals = total_before(accepted, "upload_id", "rows_read", "before")
+    offsets = materialize(totals.select("upload_id", offset.alias("offset")))
+    trips = lookup(staged, offsets, "upload_id", "inner", spread_by="row_seq")
+    trips = trips.withColumn("id", F.col("position") + F.col("offset")).drop("position", "offset")
+    return trips if is_small(offsets) else materialize(trips)
 
 
 def plan_additions(store: Store, trips: DataFrame, order: LoadOrder) -> Additions:
@@ -107,21 +140,21 @@ def plan_additions(store: Store, trips: DataFrame, order: LoadOrder) -> Addition
 
 
 def describe_uploads(
-    verdicts: DataFrame, trips: DataFrame, new_datasources: DataFrame, new_locations: DataFrame
+    verdicts: DataFrame, new_datasources: DataFrame, new_locations: DataFrame
 ) -> DataFrame:
     """Add to each verdict the numbers of facts and members that its upload brings."""
-    is_origin = F.col("role") == staging.ORIGIN
-    partial_counts = [
-        trips.groupBy("upload_id").agg(
-            F.count("*").alias("facts_added"), F.count_if(F.isnull("datetime")).alias("null_times")
-        ),
-        new_datasources.groupBy("upload_id").agg(F.count("*").alias("new_datasources")),
-        new_locations.groupBy("upload_id").agg(
-            F.count_if(is_origin).alias("new_origins"),
-            F.count_if(~is_origin).alias("new_destinations"),
-        ),
-    ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), partial_counts)
-    names = [name for name in stacked.columns if name != "upload_id"]
-    counts = stacked.groupBy("upload_id").agg(*(F.sum(name).alias(name) for name in names))
-    return verdicts.join(counts, "upload_id", "left").fillna(0, names)
+    members = new_locations.select("upload_id", "role").unionByName(
+        new_datasources.select("upload_id"), allowMissingColumns=True
+    )
+    counts = members.groupBy("upload_id").agg(
+        F.count_if(F.isnull("role")).alias("new_datasources"),
+        F.count_if(F.col("role") == staging.ORIGIN).alias("new_origins"),
+        F.count_if(F.col("role") == staging.DESTINATION).alias("new_destinations"),
+    )
+    good_rows = F.col("rows_read") - F.col("bad_rows")
+    facts = {
+        "facts_added": F.when(is_accepted(), good_rows).otherwise(0),
+        "null_times": F.when(is_accepted(), F.col("null_times")).otherwise(0),
+    }
+    described = verdicts.withColumns(facts).join(counts, "upload_id", "left")
+    return described.fillna(0, counts.columns[1:])

@@ -8,14 +8,17 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstar.operators.lookup import is_small
 from tripstar.scratch import materialize
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
+_ROWS_PER_SUBTOTAL = 1 << 20
+
 
 def sort_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort all rows. If ``order`` has no ties, the ranges are even however skewed it begins."""
@@ -44,3 +47,19 @@ def number_rows(
 ) -> DataFrame:
     """Add the column ``name``, counting from ``after + 1`` in an order without ties."""
     return number_sorted(sort_in_ranges(rows, order), name, after)
+
+
+def total_before(rows: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all earlier rows, in an order without ties."""
+
+    def earlier(window: Window, of: str) -> Column:
+        return F.sum(of).over(window) - F.col(of)
+
+    if is_small(rows):
+        return rows.coalesce(1).withColumn(name, earlier(Window.orderBy(order), value))
+    block = F.floor(F.col("_block") / _ROWS_PER_SUBTOTAL)
+    blocks = number_rows(rows, [order], "_block").withColumn("_block", block)
+    subtotals = blocks.groupBy("_block").agg(F.sum(value).alias(name))
+    bases = subtotals.withColumn(name, earlier(Window.orderBy("_block"), name))
+    within = earlier(Window.partitionBy("_block").orderBy(order), value)
+    return blocks.join(bases, "_block").withColumn(name, F.col(name) + within).drop("_block")

@@ -1,8 +1,9 @@
 """Getting trips into the warehouse."""
 
 from tripstar.plans.ingest.backfill import ingest_with_quarantine, merge_new_trips
-from tripstar.plans.ingest.database import ingest_into_database
+from tripstar.plans.ingest.database import ingest_into_database, publish_to_database
 from tripstar.plans.ingest.dry_runs import (
+    infer_time_layouts,
     ingest_report,
     key_match_counts,
     resolve_trip_keys,
@@ -18,14 +19,16 @@ from tripstar.plans.ingest.members import (
     upsert_locations,
     upsert_origins,
 )
-from tripstar.plans.ingest.setup import create_star_schema
+from tripstar.plans.ingest.setup import create_star_schema, create_warehouse
 from tripstar.plans.ingest.uploads import ingest_trips, load_and_answer_questions
 
 __all__ = [
     "check_trip_csv",
     "create_star_schema",
+    "create_warehouse",
     "distinct_datasources",
     "distinct_locations",
+    "infer_time_layouts",
     "ingest_csv_files",
     "ingest_into_database",
     "ingest_report",
@@ -34,6 +37,7 @@ __all__ = [
     "key_match_counts",
     "load_and_answer_questions",
     "merge_new_trips",
+    "publish_to_database",
     "read_trip_csv",
     "resolve_trip_keys",
     "stage_trips",

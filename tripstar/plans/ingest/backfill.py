@@ -11,8 +11,8 @@ from tripstar.operators.dimensions import first_mentions
 from tripstar.operators.lookup import lookup
 from tripstar.operators.numbering import number_rows
 from tripstar.operators.star_joins import with_both_ends, with_source_name
-from tripstar.plans.ingest.uploads import facts_after
-from tripstar.schema import FACTS, FOREIGN_KEYS, POINT, RAW_TRIPS, UPLOAD_LOG, Table
+from tripstar.plans.ingest.uploads import facts_after, waiting_verdicts
+from tripstar.schema import FACTS, FOREIGN_KEYS, FROM_UPLOAD, POINT, RAW_TRIPS, UPLOAD_LOG, Table
 from tripstar.scratch import materialize, materialize_and_measure, temporary_tables
 from tripstar.sources.tables import Star, read_table, writable_warehouse
 from tripstar.sources.warehouse import Warehouse
@@ -33,23 +33,23 @@ TRIP_IDENTITY = (*staging.COORDINATES, "datasource", "datetime")
 def backfill(warehouse: Warehouse, raw: DataFrame) -> None:
     """Load all good rows as one batch, and keep the others unchanged in a quarantine table.
 
-    An upload with quarantined rows is logged as ``partial``. Uploads that the log shows as
-    loaded, wholly or partly, are passed over; those that a regular load rejected are taken.
+    An upload with quarantined rows is logged as ``partial``. Uploads that were taken before with
+    the same rows are passed over, and other rows under their id are an error. Those that a regular
+    load rejected are taken.
     """
     done = warehouse.read(UPLOAD_LOG).where(F.col("status") != "rejected")
     status = F.when(F.col("bad_rows") > 0, "partial").otherwise("loaded")
-    judged = loading.judge_uploads(raw).withColumn("status", status)
+    judged = loading.judge_uploads(loading.tally_rows(staging.stage(raw)))
     with temporary_tables(warehouse.spark):
-        verdicts, rows_read = materialize_and_measure(
-            judged.join(done, "upload_id", "left_anti"), F.sum("rows_read")
-        )
-        if not rows_read:
+        verdicts, waiting = waiting_verdicts(judged.withColumn("status", status), done, FROM_UPLOAD)
+        if not waiting:
             return
+        rows_read = verdicts.agg(F.sum("rows_read")).first()[0]
         rows, quarantined = materialize_and_measure(
             staging.with_reasons(loading.accepted_rows(raw, verdicts)), F.count("reasons")
         )
-        order = loading.AS_ONE_BATCH
-        trips = loading.number_trips(warehouse, rows.where(F.isnull("reasons")), order)
+        order, good = loading.AS_ONE_BATCH, rows.where(F.isnull("reasons"))
+        trips = loading.stage_in_order(good, order, "id", warehouse.highest_id(FACTS))
         loaded = trips.count()
         if loaded + quarantined != rows_read:
             raise RuntimeError(
@@ -57,7 +57,7 @@ def backfill(warehouse: Warehouse, raw: DataFrame) -> None:
                 "The input changed during the run; nothing was written."
             )
         added = loading.plan_additions(warehouse, trips, order)
-        outcomes = loading.describe_uploads(verdicts, trips, added.datasources, added.locations)
+        outcomes = loading.describe_uploads(verdicts, added.datasources, added.locations)
         set_aside = rows.where(F.isnotnull("reasons"))
         warehouse.commit(append={**added.by_table(), QUARANTINE: set_aside, UPLOAD_LOG: outcomes})
     log.info("Loaded %d rows and quarantined %d.", loaded, quarantined)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstar.operators import loading, staging
 from tripstar.operators.dimensions import lowest_ids, resolve_keys, unseen_members
+from tripstar.operators.time_layouts import upload_layouts, with_read_times
 from tripstar.schema import (
     DATASOURCES,
     FOREIGN_KEYS,
@@ -22,6 +23,9 @@ from tripstar.sources.tables import output_warehouse, read_table
 
 UPLOAD_STATUS = Table("upload_status", UPLOAD_LOG.columns)
 NEW_DATASOURCES = Table("new_datasources", {"source_name": "string", "upload_id": "bigint"})
+UPLOAD_LAYOUTS = Table(
+    "upload_layouts", {"upload_id": "bigint", "upload_layout": "string", "untimed_rows": "bigint"}
+)
 
 
 def list_broken_rules(raw: DataFrame) -> DataFrame:
@@ -62,15 +66,17 @@ def preview_load(
     raw: DataFrame, uploads: DataFrame, locations: DataFrame, datasources: DataFrame
 ) -> dict[Table, DataFrame]:
     """The upload log that a regular load would write, and the datasources it would add."""
-    order = loading.UPLOAD_BY_UPLOAD
-    verdicts = materialize(loading.judge_uploads(raw, uploads.select("upload_id", "file_name")))
-    trips = staging.stage(loading.accepted_rows(raw, verdicts))
-    names = unseen_members(staging.datasource_mentions(trips), datasources, DATASOURCES, order.rows)
-    points = unseen_members(staging.point_mentions(trips), locations, LOCATIONS, order.points)
-    return {
-        UPLOAD_STATUS: loading.describe_uploads(verdicts, trips, names, points),
-        NEW_DATASOURCES: names,
-    }
+    order, staged = loading.UPLOAD_BY_UPLOAD, staging.stage(raw)
+    # One scan gives the verdicts and each upload's first mention of a datasource; one the points.
+    tallies = materialize(loading.tally_rows(staged, by=["datasource"]))
+    verdicts = materialize(loading.judge_uploads(tallies, uploads.select("upload_id", "file_name")))
+    firsts = loading.accepted_rows(tallies.withColumnRenamed("first", "row_seq"), verdicts)
+    mentioned = staging.datasource_mentions(firsts)
+    names = materialize(unseen_members(mentioned, datasources, DATASOURCES, order.rows))
+    mentioned = staging.point_mentions(staging.stage(loading.accepted_rows(raw, verdicts)))
+    points = unseen_members(mentioned, locations, LOCATIONS, order.points)
+    report = loading.describe_uploads(verdicts, names, points)
+    return {UPLOAD_STATUS: report, NEW_DATASOURCES: names}
 
 
 def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,4 +124,19 @@ def ingest_report(spark: SparkSession, folder: str, root: str | None = None) ->
     with temporary_tables(spark):
         inputs = read(RAW_TRIPS), read(TRIP_UPLOADS), read(LOCATIONS), read(DATASOURCES)
         output.commit(replace=preview_load(*inputs))
-    return output.read(UPLOAD_STATUS).drop("reasons")
+    return output.read(UPLOAD_STATUS).drop("reasons", "loaded_from", "content_hash")
+
+
+def infer_time_layouts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Work out how each upload writes its dates, and read every row's time accordingly.
+
+    Gives each row's ``layout`` and ``datetime``, both null if it is neither ISO nor in its upload's
+    layout. ``upload_layouts`` at ``root`` has that layout and the rows left without a time.
+    """
+    raw = read_table(spark, folder, RAW_TRIPS)
+    layouts = upload_layouts(raw)
+    timed = with_read_times(raw, layouts)
+    untimed = timed.groupBy("upload_id").agg(F.count_if(F.isnull("time")).alias("untimed_rows"))
+    report = untimed.join(layouts, "upload_id", "left")
+    output_warehouse(spark, root).commit(replace={UPLOAD_LAYOUTS: report})
+    return timed.select("row_seq", "upload_id", "layout", F.col("time").alias("datetime"))

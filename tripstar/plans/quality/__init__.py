@@ -3,6 +3,7 @@
 from tripstar.plans.quality.feeds import arrival_delay_by_source, datasource_silences
 from tripstar.plans.quality.integrity import check_columns, check_foreign_keys, check_primary_keys
 from tripstar.plans.quality.profile import profile_raw_columns
+from tripstar.plans.quality.reconcile import reconcile_uploads
 from tripstar.plans.quality.resends import resent_uploads
 from tripstar.plans.quality.variants import (
     coordinate_spelling_variants,
@@ -19,6 +20,7 @@ __all__ = [
     "datasource_silences",
     "name_variants",
     "profile_raw_columns",
+    "reconcile_uploads",
     "region_conflicts",
     "resent_uploads",
 ]

@@ -1,14 +1,12 @@
 """Trips by period: along the calendar's hierarchy, by month, and by hour of the week."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstar.frames import constants
 from tripstar.functions.calendar import FIRST_DAY, LAST_DAY, day_name, day_of_week, within_days
 from tripstar.functions.times import month_start
-from tripstar.operators.calendar import build_calendar
+from tripstar.operators.calendar import build_calendar, missing_days, stored_calendar
 from tripstar.operators.star_joins import with_origin_region, with_source_name
 from tripstar.schema import FACTS
 from tripstar.sources.tables import Star, read_facts_and_locations, read_star, read_table
@@ -107,12 +105,17 @@ def count_calendar_days(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     return counted.select(*calendar.columns, "trips", "datasources")
 
 
-def trips_by_calendar_day(
-    spark: SparkSession, folder: str, first: date = FIRST_DAY, last: date = LAST_DAY
-) -> DataFrame:
-    """Give each calendar day its trips, so that they can be sliced by week, weekday or month."""
-    facts = read_table(spark, folder, FACTS).where(within_days(F.col("datetime"), first, last))
-    return count_calendar_days(facts, build_calendar(spark, first, last))
+def trips_by_calendar_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each calendar day its trips, so that they can be sliced by week, weekday or month.
+
+    The days are those of the stored ``dim_time``. Without one, they are those that a new calendar
+    has once it is extended to the year of every trip.
+    """
+    facts, calendar = read_table(spark, folder, FACTS), stored_calendar(spark, folder)
+    if calendar is None:
+        usual = build_calendar(spark)
+        calendar = usual.union(missing_days(usual, facts, (LAST_DAY - FIRST_DAY).days + 1))
+    return count_calendar_days(facts, calendar)
 
 
 def calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:

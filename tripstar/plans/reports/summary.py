@@ -45,9 +45,10 @@ def merge_into_summary(warehouse: Warehouse, raw: DataFrame) -> None:
     The uploads are recorded in the same commit as the new totals, so none counts twice.
     """
     counted = warehouse.read(SUMMARIZED_UPLOADS)
+    judged = loading.judge_uploads(loading.tally_rows(stage(raw))).select(*counted.columns)
     with temporary_tables(warehouse.spark):
         verdicts, waiting = materialize_and_measure(
-            loading.judge_uploads(raw).join(counted, "upload_id", "left_anti"), F.count("*")
+            judged.join(counted, "upload_id", "left_anti"), F.count("*")
         )
         if not waiting:
             return

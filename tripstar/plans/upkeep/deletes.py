@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.operators.lookup import lookup
@@ -13,12 +13,15 @@ from tripstar.scratch import materialize, temporary_tables
 from tripstar.sources.tables import Star, read_table, writable_warehouse
 from tripstar.sources.warehouse import Warehouse
 
+# The requests that have been acted on, in the same commit as their effect.
+SETTLED_REQUESTS = Table("settled_delete_requests", DELETE_REQUESTS.columns)
 
-def delete_members(warehouse: Warehouse, requests: DataFrame) -> None:
+
+def delete_members(warehouse: Warehouse, requests: DataFrame) -> int:
     """Delete the requested members, and every fact that points to one, in a single commit.
 
     A request names a ``location_id``, a ``datasource_id`` or both. An id that no member has
-    does nothing, even to a fact that carries it.
+    does nothing, even to a fact that carries it. Returns the number of facts deleted.
     """
 
     def existing(table: Table, column: str) -> DataFrame:
@@ -30,15 +33,20 @@ def delete_members(warehouse: Warehouse, requests: DataFrame) -> None:
         ids = in_parallel(warehouse.spark, *(partial(existing, *item) for item in columns.items()))
         deleted = dict(zip(columns, ids))
 
-        facts = kept_facts = warehouse.read(FACTS)
+        facts = marked = warehouse.read(FACTS)
         for key, table in FOREIGN_KEYS.items():
-            gone = deleted[table].toDF(key)
-            kept_facts = lookup(kept_facts, gone, key, "left_anti", spread_by="id", keys_from=facts)
+            gone = deleted[table].select("id", F.lit(True)).toDF(key, f"{key}_gone")
+            marked = lookup(marked, gone, key, spread_by="id", keys_from=facts)
+        orphaned, tally = F.coalesce(*(f"{key}_gone" for key in FOREIGN_KEYS)), Observation()
+        kept_facts = marked.observe(tally, F.count(orphaned).alias("lost")).where(orphaned.isNull())
         kept_members = {
             table: warehouse.read(table).join(gone, "id", "left_anti")
             for table, gone in deleted.items()
         }
-        warehouse.commit(replace={**kept_members, FACTS: kept_facts})
+        warehouse.commit(
+            replace={**kept_members, FACTS: kept_facts}, append={SETTLED_REQUESTS: requests}
+        )
+    return tally.get["lost"]
 
 
 def prune_members(warehouse: Warehouse) -> DataFrame:

@@ -3,49 +3,89 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.operators.loading import is_accepted
 from tripstar.operators.lookup import lookup
-from tripstar.plans.ingest.uploads import facts_after, load_uploads
+from tripstar.plans.ingest.uploads import facts_after, load_uploads, traced_facts
 from tripstar.plans.quality.resends import find_resent_uploads
-from tripstar.schema import FACT_LINEAGE, FACTS, RAW_TRIPS, UPLOAD_LOG
+from tripstar.schema import (
+    FACT_LINEAGE,
+    FACTS,
+    FROM_UPLOAD,
+    RAW_TRIPS,
+    UPLOAD_LOG,
+    WITHDRAW_REQUESTS,
+    Table,
+)
 from tripstar.scratch import materialize, materialize_and_measure, temporary_tables
 from tripstar.sources.tables import read_table, writable_warehouse
 from tripstar.sources.warehouse import Warehouse
 
+# One row for each time that an upload was named for withdrawal.
+WITHDRAWALS = Table(
+    "withdrawals", {"loaded_from": "string", "upload_id": "bigint", "facts_removed": "bigint"}
+)
 
-def undo_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
-    """Remove the facts that came from some uploads, given by ``upload_id``.
 
-    Their members stay, since later trips may use them. The uploads stay in the log as
-    ``undone``, so that the next load doesn't bring them back.
+def withdraw_uploads(
+    warehouse: Warehouse, uploads: DataFrame, loaded_from: str = FROM_UPLOAD
+) -> int:
+    """Remove exactly the facts that some uploads added; return their number.
+
+    The uploads are given by ``upload_id``, and only those that came the named way are meant. Their
+    members stay, since later trips may use them. The log keeps them as ``withdrawn``, so that the
+    next load doesn't bring them back, and ``withdrawals`` records what each has lost.
     """
-    lineage = warehouse.read(FACT_LINEAGE)
     with temporary_tables(warehouse.spark):
-        undone = materialize(uploads.select("upload_id", F.lit(True).alias("undone")).distinct())
-        their_facts, count = materialize_and_measure(
-            lookup(lineage, undone, "upload_id", "left_semi", spread_by="id"), F.count("*")
+        named = materialize(uploads.select("upload_id").dropna().distinct())
+        same_way = F.col("loaded_from") == loaded_from
+        lineage = warehouse.read(FACT_LINEAGE).where(same_way)
+        added = materialize(lookup(lineage, named, "upload_id", "left_semi", spread_by="id"))
+        stored, removed = materialize_and_measure(
+            warehouse.read(FACTS).select("id").join(added, "id"), F.count("*")
         )
-        if not count:
-            return
-        was_loaded = F.col("undone") & (F.col("status") != "rejected")
-        status = F.when(was_loaded, "undone").otherwise(F.col("status"))
-        outcomes = warehouse.read(UPLOAD_LOG).join(undone, "upload_id", "left")
+        counts = stored.groupBy("upload_id").agg(F.count("*").alias("facts_removed"))
+        report = named.join(counts, "upload_id", "left").fillna(0)
+
+        flagged = named.withColumn("named", F.lit(True))
+        outcomes = warehouse.read(UPLOAD_LOG).join(flagged, "upload_id", "left")
+        is_withdrawn = F.col("named") & same_way & is_accepted()
+        status = F.when(is_withdrawn, "withdrawn").otherwise(F.col("status"))
         warehouse.commit(
-            replace={
-                FACTS: warehouse.read(FACTS).join(their_facts, "id", "left_anti"),
-                FACT_LINEAGE: lineage.join(their_facts, "id", "left_anti"),
-                UPLOAD_LOG: outcomes.withColumn("status", status),
-            }
+            remove=dict.fromkeys((FACTS, FACT_LINEAGE), stored.select("id")) if removed else None,
+            replace={UPLOAD_LOG: outcomes.withColumn("status", status)},
+            append={WITHDRAWALS: report.withColumn("loaded_from", F.lit(loaded_from))},
         )
+    return removed
+
+
+def undo_uploads(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load what is waiting, withdraw the uploads that senders ask back, and give all facts left.
+
+    Equal trips of other uploads stay. A fact has the ``upload_id`` and ``row_seq`` of its raw trip,
+    or nulls if it came another way, and its members' labels.
+    """
+    warehouse = writable_warehouse(spark, folder, root)
+    load_uploads(warehouse, read_table(spark, folder, RAW_TRIPS))
+    withdraw_uploads(warehouse, read_table(spark, folder, WITHDRAW_REQUESTS))
+    is_raw = F.col("loaded_from") == FROM_UPLOAD
+    origin = {name: F.when(is_raw, F.col(name)) for name in ("upload_id", "row_seq")}
+    return traced_facts(warehouse).withColumns(origin).drop("loaded_from")
 
 
 def undo_resent_uploads(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Load what is waiting, undo every upload that repeats an earlier one; give the new facts.
+    """Load what is waiting except the uploads that repeat an earlier one; give the new facts.
 
-    Unlike removing equal facts, this keeps the trips that one file rightly lists twice.
+    Repeats that an earlier load has let in are withdrawn. Unlike removing equal facts, this keeps
+    the trips that one file rightly lists twice.
     """
     warehouse = writable_warehouse(spark, folder, root)
     highest_before = warehouse.highest_id(FACTS)
     raw = read_table(spark, folder, RAW_TRIPS)
-    load_uploads(warehouse, raw)
-    undo_uploads(warehouse, find_resent_uploads(raw))
+    with temporary_tables(spark):
+        resent = find_resent_uploads(raw).select("upload_id", F.lit(True).alias("held_back"))
+        load_uploads(warehouse, raw, resent)
+        is_in = (F.col("loaded_from") == FROM_UPLOAD) & is_accepted()
+        let_in = warehouse.read(UPLOAD_LOG).where(is_in).join(resent, "upload_id", "left_semi")
+        if not let_in.isEmpty():
+            withdraw_uploads(warehouse, let_in)
     return facts_after(warehouse, highest_before)

@@ -1,3 +1,3 @@
--- uses: ingest_trips, resent_uploads
+-- uses: first_sendings as to_load, loaded
 SELECT id, location_orig_id, location_dest_id, datasource_id, f.datetime, upload_id, row_seq
-FROM ingest_trips f JOIN raw_trips USING (row_seq) ANTI JOIN resent_uploads USING (upload_id)
+FROM loaded f JOIN raw_trips USING (row_seq)

@@ -102,10 +102,18 @@ FACTS = Table(
     not_null=tuple(FOREIGN_KEYS),
 )
 
+# The ways in which uploads arrive: as rows of raw_trips, as texts in trip_files, and as CSV files
+# that the warehouse numbers itself. Each has its own ids, so an upload is identified by
+# ``loaded_from`` and ``upload_id`` together.
+FROM_UPLOAD, FROM_FILE, FROM_CSV = CHANNELS = ("upload", "file", "csv")
+
 # Which uploaded row each fact came from.
-FACT_LINEAGE = Table("fact_lineage", {"id": "bigint", "upload_id": "bigint", "row_seq": "bigint"})
+FACT_LINEAGE = Table(
+    "fact_lineage",
+    {"id": "bigint", "upload_id": "bigint", "row_seq": "bigint", "loaded_from": "string"},
+)
 
-# The outcome of every upload that a warehouse has seen.
+# The outcome of every upload that a warehouse has seen. A rejected one may be sent again.
 UPLOAD_LOG = Table(
     "upload_log",
     {
@@ -120,6 +128,8 @@ UPLOAD_LOG = Table(
         "new_origins": "bigint",
         "new_destinations": "bigint",
         "reasons": "string",
+        "loaded_from": "string",
+        "content_hash": "bigint",
     },
     key="upload_id",
 )
@@ -139,6 +149,8 @@ DELETE_REQUESTS = Table(
     "delete_requests", {"request_id": "bigint", "location_id": "bigint", "datasource_id": "bigint"}
 )
 
+WITHDRAW_REQUESTS = Table("withdraw_requests", {"request_id": "bigint", "upload_id": "bigint"})
+
 REPORT_AREAS = Table(
     "report_areas",
     {

@@ -5,7 +5,6 @@ under ``spark.checkpoint.dir``. Unlike a cache, such a table outlives any execut
 tells the planner its true size.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -20,6 +19,14 @@ from tripstar.sources.files import SharedPath
 
 _tables_in_scope: ContextVar[list[str] | None] = ContextVar("tables_in_scope", default=None)
 
+# An application that is handed its sessions can name a step that gives them the shared folder.
+session_setup: Callable[[SparkSession], None] | None = None
+
+
+def configured_folder(spark: SparkSession) -> str | None:
+    """The shared folder that the session names, if any."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet and that every executor can reach."""
@@ -85,11 +92,8 @@ def _write(rows: DataFrame) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripstar-"))
-    return context.getCheckpointDir()
+    if not configured_folder(spark) and session_setup:
+        session_setup(spark)
+    if folder := configured_folder(spark):
+        return folder
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")

@@ -1,19 +1,17 @@
 """A Spark session with the settings that suit the warehouse's jobs."""
 
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tripstar.scratch import configured_folder
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Hash instead of sort the sides of a join whose partitions turn out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # No stream has a watermark, so state grows with the data and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording the Python call site of every column expression makes planning several
     # times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,4 +21,13 @@ SETTINGS = {
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Results never depend on these settings; speed does."""
     settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("tripstar").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName("tripstar").config(map=settings).getOrCreate()
+    provide_local_folder(spark)
+    return spark
+
+
+def provide_local_folder(spark: SparkSession) -> None:
+    """Give a session that runs in one process a temporary checkpoint folder, if it has none."""
+    context = spark.sparkContext
+    if context.master.partition("[")[0] == "local" and not configured_folder(spark):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripstar-"))

@@ -6,13 +6,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
-def file_stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that takes every new file.
+def file_stream_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A stream reader that takes every new file, at most ``max_files`` per micro-batch.
 
     By default Spark passes over files that were last changed a week before the newest one, as
     a backfill that is moved into place may well have been.
     """
-    return spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
 class SharedPath:
@@ -45,6 +46,21 @@ class SharedPath:
             return []
         return [entry.getPath().getName() for entry in self.file_system.listStatus(self.path)]
 
+    def hidden_entries(self) -> list[str]:
+        """The URIs of what Spark's readers pass over, at any depth below a folder or pattern.
+
+        The markers and checksums that its own writers leave don't count.
+        """
+        found, level = [], self.path
+        while self.file_system.globStatus(level):
+            for entry in self.file_system.globStatus(self._new_path(level, "[._]*")) or []:
+                name = entry.getPath().getName()
+                is_read = name.startswith("_") and "=" in name
+                if not (is_read or name == "_SUCCESS" or name.endswith(".crc")):
+                    found.append(entry.getPath().toUri().toString())
+            level = self._new_path(level, "[^._]*")
+        return found
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self.file_system.open(self.path)

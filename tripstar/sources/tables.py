@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.schema import DATASOURCES, FACTS, IMPORTED, LOCATIONS, Table
 from tripstar.scratch import scratch_folder
+from tripstar.sources.files import SharedPath
 from tripstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,27 +53,41 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 
+def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """Tables of a plain folder, or of a warehouse root as they stood at one moment."""
+    warehouse = Warehouse(spark, folder)
+    return [
+        warehouse.read(table)
+        if table.name in warehouse.tables()
+        else spark.read.schema(table.ddl).parquet(table_path(folder, table))
+        for table in tables
+    ]
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table of a warehouse root or of a plain folder of tables."""
-    warehouse = Warehouse(spark, folder)
-    if table.name in warehouse.tables():
-        return warehouse.read(table)
-    return spark.read.schema(table.ddl).parquet(table_path(folder, table))
+    return read_tables(spark, folder, table)[0]
+
+
+def has_table(spark: SparkSession, folder: str, table: Table) -> bool:
+    """Whether a warehouse root or a plain folder holds the table."""
+    in_warehouse = table.name in Warehouse(spark, folder).tables()
+    return in_warehouse or SharedPath(spark, table_path(folder, table)).exists()
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
     """The star schema of a warehouse root or of a plain folder of tables."""
-    return Star(*(read_table(spark, folder, table) for table in STAR_TABLES))
+    return Star(*read_tables(spark, folder, *STAR_TABLES))
 
 
-def read_facts_and_locations(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_facts_and_locations(spark: SparkSession, folder: str) -> list[DataFrame]:
     """The two tables that jobs need if they don't name datasources."""
-    return read_table(spark, folder, FACTS), read_table(spark, folder, LOCATIONS)
+    return read_tables(spark, folder, FACTS, LOCATIONS)
 
 
 def read_imported_star(spark: SparkSession, folder: str) -> Star:
     """The second warehouse, which waits in the folder to be checked and merged."""
-    return Star(*(read_table(spark, folder, IMPORTED[table]) for table in STAR_TABLES))
+    return Star(*read_tables(spark, folder, *(IMPORTED[table] for table in STAR_TABLES)))
 
 
 def writable_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:

@@ -11,6 +11,7 @@ A job that stops before its manifest appears has changed nothing. No file is eve
 removed, so a DataFrame keeps reading the state in which it was made.
 """
 
+import bisect
 import copy
 import json
 import uuid
@@ -47,9 +48,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        names = SharedPath(spark, f"{self.root}/{_MANIFESTS}").names()
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(versions, default=0)
+        self.version = self._newest_version()
         self._manifest: dict[str, Any] = {"tables": {}, "batches": {}}
         if self.version:
             self._manifest = json.loads(self._manifest_file(self.version).read_text())
@@ -66,11 +65,11 @@ class Warehouse:
             folders = [folder for folder in folders if _month_of_folder(folder) in months]
         return self._read_folders(table, folders)
 
-    def commit_stream(self) -> DataFrame:
+    def commit_stream(self, max_commits: int | None = None) -> DataFrame:
         """A stream with one row per commit, for :meth:`appended_by`."""
-        reader = file_stream_reader(self.spark).schema("appended map<string, array<string>>")
-        reader = reader.options(multiLine=True, maxFilesPerTrigger=_COMMITS_PER_BATCH)
-        return reader.json(f"{self.root}/{_MANIFESTS}")
+        reader = file_stream_reader(self.spark, max_commits or _COMMITS_PER_BATCH)
+        schema = "appended map<string, array<string>>"
+        return reader.json(f"{self.root}/{_MANIFESTS}", schema, multiLine=True)
 
     def appended_by(self, commits: DataFrame, table: Table) -> DataFrame:
         """The rows that a batch of commits appended to a table. Rewrites bring none."""
@@ -113,6 +112,7 @@ class Warehouse:
         create: Collection[Table] = (),
         append: Mapping[Table, DataFrame] | None = None,
         replace: Mapping[Table, DataFrame] | None = None,
+        remove: Mapping[Table, DataFrame] | None = None,
         months: Collection[int] | None = None,
         batch: tuple[str, int] | None = None,
     ) -> None:
@@ -121,21 +121,49 @@ class Warehouse:
         :param create: tables to register, empty, unless they exist.
         :param append: rows to add to tables.
         :param replace: rows that take the place of a table's rows.
+        :param remove: the ``id`` of rows to delete. Only the folders that hold one are rewritten.
         :param months: for tables stored by month, replace only these (as ``yyyyMM``).
         :param batch: the stream and micro-batch that the change belongs to.
         """
-        append, replace = append or {}, replace or {}
-        if append.keys() & replace.keys():
-            raise ValueError("One commit can't both append to a table and replace it.")
+        append, replace, remove = append or {}, replace or {}, remove or {}
+        if len({*append, *replace, *remove}) < len(append) + len(replace) + len(remove):
+            raise ValueError("One commit can change a table in only one way.")
         kept = {table: self._entry(table)["folders"] for table in append}
         kept |= {table: self._other_months(table, months) for table in replace}
         changes = {**append, **replace}
+        for table, ids in remove.items():
+            touched = self._folders_holding(table, ids)
+            kept[table] = [name for name in self._entry(table)["folders"] if name not in touched]
+            changes[table] = self._read_folders(table, touched).join(ids, "id", "left_anti")
         writes = [partial(self._write, table, rows, kept[table]) for table, rows in changes.items()]
         entries = {table.name: self._entry(table) for table in create}
         for table, entry in zip(changes, in_parallel(self.spark, *writes)):
             entries[table.name] = entry
         self._publish(entries, appended_to=append, batch=batch)
 
+    def _newest_version(self) -> int:
+        """Manifests are numbered without gaps, so a few probes find the last without a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self._manifest_file(version).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+
+    def _folders_holding(self, table: Table, ids: DataFrame) -> list[str]:
+        """The table's folders with one of the ids. Attached data counts as a single folder."""
+        folders = self._entry(table)["folders"]
+        if not folders:
+            return []
+        parent = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+\z", 1)
+        placed = self._read_folders(table, folders).select("id", parent.alias("folder"))
+        holding = placed.join(ids, "id", "left_semi").select("folder").distinct()
+        found = {folder for (folder,) in holding.collect()}
+        in_attached = not found <= set(folders)
+        return [name for name in folders if name in found or (in_attached and ":/" in name)]
+
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         """Attached folders are absolute. Others are relative, so the root can be moved."""
         if not folders:

@@ -1,6 +1,8 @@
 """Running a stream into a warehouse, with each micro-batch taking effect exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +14,23 @@ from tripstar.sources.warehouse import Warehouse
 # Commits a micro-batch's rows to the warehouse, passing on the mark that identifies the batch.
 BatchHandler = Callable[[Warehouse, DataFrame, tuple[str, int]], None]
 
+FILES_PER_BATCH = 1000
 
-def table_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table of a plain folder as a file stream."""
+# No stream has a watermark, so state grows with the data and must not live on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = threading.Lock()
+
+
+def table_stream(spark: SparkSession, folder: str, table: Table, max_files: int) -> DataFrame:
+    """A table of a plain folder as a file stream. Files beyond ``max_files`` wait their turn."""
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     pattern = f"{folder.rstrip('/')}/{{{table.name}.parquet}}"
-    return file_stream_reader(spark).schema(table.ddl).parquet(pattern)
+    return file_stream_reader(spark, max_files).schema(table.ddl).parquet(pattern)
 
 
 def run_until_idle(
@@ -28,7 +41,8 @@ def run_until_idle(
 ) -> None:
     """Hand over what has arrived since the run recorded in ``progress``, and then stop."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+    with _state_on_disk(stream.sparkSession):
+        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -60,19 +74,33 @@ def commit_batches(
 
 
 def follow_table(
-    folder: str, table: Table, output: Warehouse, name: str, handle: BatchHandler
+    folder: str, table: Table, output: Warehouse, name: str, handle: BatchHandler, max_files: int
 ) -> None:
     """Handle the rows appended to a table of a plain folder or of a warehouse.
 
     A warehouse is followed through its commits, because its folders also hold the files of
-    rewrites and of loads that never finished.
+    rewrites and of loads that never finished. There ``max_files`` counts commits.
     """
     source = Warehouse(output.spark, folder)
     if table.name not in source.tables():
-        commit_batches(table_stream(output.spark, folder, table), output, name, handle)
+        commit_batches(table_stream(output.spark, folder, table, max_files), output, name, handle)
         return
 
     def handle_commits(warehouse: Warehouse, commits: DataFrame, batch: tuple[str, int]) -> None:
         handle(warehouse, source.appended_by(commits, table), batch)
 
-    commit_batches(source.commit_stream(), output, name, handle_commits)
+    commit_batches(source.commit_stream(max_files), output, name, handle_commits)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it lacks. A stream copies them as it starts."""
+    with _starting:
+        lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)

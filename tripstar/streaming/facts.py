@@ -16,7 +16,7 @@ from tripstar.schema import FACTS, Table
 from tripstar.scratch import materialize
 from tripstar.sources.tables import output_warehouse, read_star
 from tripstar.sources.warehouse import Warehouse
-from tripstar.streaming.batches import follow_table
+from tripstar.streaming.batches import FILES_PER_BATCH, follow_table
 
 REGION_STANDINGS = Table(
     "region_standings",
@@ -47,17 +47,21 @@ FIRST_APPEARANCES = Table(
 
 
 def stream_latest_datasource_top_regions(
-    spark: SparkSession, folder: str, root: str | None = None, regions: int = 2
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    regions: int = 2,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Publish at ``root``, after each batch, the busiest regions and their latest datasources."""
     output = output_warehouse(spark, root)
     publish = partial(_publish_top_regions, folder, regions)
-    follow_table(folder, FACTS, output, TOP_REGIONS.name, publish)
+    follow_table(folder, FACTS, output, TOP_REGIONS.name, publish, max_files)
     return output.read(TOP_REGIONS)
 
 
 def stream_datasource_regions(
-    spark: SparkSession, folder: str, root: str | None = None
+    spark: SparkSession, folder: str, root: str | None = None, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append a row at ``root`` whenever a datasource appears in a region for the first time.
 
@@ -65,7 +69,7 @@ def stream_datasource_regions(
     """
     output = output_warehouse(spark, root)
     announce = partial(_announce_new_pairs, folder)
-    follow_table(folder, FACTS, output, FIRST_APPEARANCES.name, announce)
+    follow_table(folder, FACTS, output, FIRST_APPEARANCES.name, announce, max_files)
     return output.read(FIRST_APPEARANCES)
 
 

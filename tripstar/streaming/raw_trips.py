@@ -10,7 +10,7 @@ from tripstar.schema import RAW_TRIPS, TRIP_FIELDS, Table
 from tripstar.scratch import materialize_and_measure
 from tripstar.sources.tables import output_warehouse
 from tripstar.sources.warehouse import Warehouse
-from tripstar.streaming.batches import commit_batches, table_stream
+from tripstar.streaming.batches import FILES_PER_BATCH, commit_batches, table_stream
 
 HOURLY_COUNTS = Table(
     "hourly_region_counts",
@@ -65,17 +65,17 @@ def first_arrivals(raw: DataFrame) -> DataFrame:
 
 
 def stream_hourly_region_counts(
-    spark: SparkSession, folder: str, root: str | None = None
+    spark: SparkSession, folder: str, root: str | None = None, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep trip counts per region and hour current at ``root``; late rows correct old hours."""
     output = output_warehouse(spark, root)
-    counts = count_by_hour(table_stream(spark, folder, RAW_TRIPS))
+    counts = count_by_hour(table_stream(spark, folder, RAW_TRIPS, max_files))
     commit_batches(counts, output, HOURLY_COUNTS.name, _update_hours, "update")
     return output.read(HOURLY_COUNTS)
 
 
 def stream_deduplicate_trips(
-    spark: SparkSession, folder: str, root: str | None = None
+    spark: SparkSession, folder: str, root: str | None = None, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append each distinct trip once to a table at ``root``, however often it is sent.
 
@@ -83,7 +83,7 @@ def stream_deduplicate_trips(
     the copy that was passed on.
     """
     output = output_warehouse(spark, root)
-    trips = first_arrivals(table_stream(spark, folder, RAW_TRIPS))
+    trips = first_arrivals(table_stream(spark, folder, RAW_TRIPS, max_files))
     commit_batches(trips, output, DISTINCT_TRIPS.name, _append_trips, "update")
     return output.read(DISTINCT_TRIPS)
 

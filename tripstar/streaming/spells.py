@@ -8,12 +8,14 @@ no spell can break. A location thus has at most 48 pieces a day, however busy it
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstar.functions.times import floor_to_minutes, month_number
+from tripstar.frames import empty_table
+from tripstar.functions.times import floor_to_minutes
+from tripstar.operators.numbering import sort_in_ranges
 from tripstar.schema import FACTS, Table
-from tripstar.scratch import materialize_and_measure
+from tripstar.scratch import materialize, materialize_and_measure
 from tripstar.sources.tables import output_warehouse
 from tripstar.sources.warehouse import Warehouse
-from tripstar.streaming.batches import follow_table
+from tripstar.streaming.batches import FILES_PER_BATCH, follow_table
 
 LONGEST_GAP_MINUTES = 30
 
@@ -26,9 +28,16 @@ SPELLS = Table(
         "spell_end": "timestamp_ntz",
         "trips": "bigint",
     },
-    month_of="spell_start",
 )
 
+# The rows of that table that a longer spell has replaced. A spell only ever gains trips, so these
+# columns name one version of it.
+REPLACED = Table(
+    "replaced_spells", {"location_id": "bigint", "spell_start": "timestamp_ntz", "trips": "bigint"}
+)
+
+_BATCHES_PER_COMPACTION = 200
+
 
 def departure_pieces(facts: DataFrame) -> DataFrame:
     """The timed departures of each location and half hour, as one piece of a spell."""
@@ -53,16 +62,22 @@ def number_spells(pieces: DataFrame) -> DataFrame:
     return marked.withColumn("spell", F.count_if("after_break").over(in_order)).drop("after_break")
 
 
+def current_spells(output: Warehouse) -> DataFrame:
+    """The stored spells that nothing has replaced, lone departures included."""
+    current = output.read(SPELLS).join(output.read(REPLACED), list(REPLACED.columns), "left_anti")
+    return current.select(*SPELLS.columns)
+
+
 def stream_location_busy_spells(
-    spark: SparkSession, folder: str, root: str | None = None
+    spark: SparkSession, folder: str, root: str | None = None, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep at ``root`` the runs of departures at most half an hour apart, late ones included.
 
     Gives the spells of two trips or more, with the times of their first and last departure.
     """
     output = output_warehouse(spark, root)
-    follow_table(folder, FACTS, output, SPELLS.name, _merge_departures)
-    return output.read(SPELLS).where(F.col("trips") > 1)
+    follow_table(folder, FACTS, output, SPELLS.name, _merge_departures, max_files)
+    return current_spells(output).where(F.col("trips") > 1)
 
 
 def _longest_gap() -> Column:
@@ -70,21 +85,23 @@ def _longest_gap() -> Column:
 
 
 def _merge_departures(output: Warehouse, facts: DataFrame, batch: tuple[str, int]) -> None:
-    """Replace the stored spells that the new trips touch, rewriting only their months."""
+    """Append the spells that the new trips make, and mark the stored ones that these replace."""
+    if (batch[1] + 1) % _BATCHES_PER_COMPACTION == 0:
+        by_time = sort_in_ranges(current_spells(output), ["spell_start", "location_id"])
+        output.commit(replace={SPELLS: by_time, REPLACED: empty_table(output.spark, REPLACED)})
+
     reach = F.array(F.min("spell_start") - _longest_gap(), F.max("spell_end") + _longest_gap())
     new, times = materialize_and_measure(departure_pieces(facts), reach.cast("array<string>"))
     earliest, latest = (F.lit(time).cast("timestamp_ntz") for time in times)
     old = (
-        output.read(SPELLS)
+        current_spells(output)
         .where((F.col("spell_end") >= earliest) & (F.col("spell_start") <= latest))
         .join(new.select("location_id").distinct(), "location_id", "left_semi")
     )
     pieces = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
     has_grown = F.bool_or("is_new").over(Window.partitionBy("location_id", "spell"))
-    touched, months = materialize_and_measure(
-        number_spells(pieces).withColumn("has_grown", has_grown).where("has_grown"),
-        F.collect_set(month_number(F.col("spell_start"))),
-    )
+    grown = number_spells(pieces).withColumn("has_grown", has_grown).where("has_grown")
+    touched = materialize(grown)
 
     united = touched.groupBy("location_id", "spell").agg(
         F.min("spell_start").alias("spell_start"),
@@ -92,6 +109,5 @@ def _merge_departures(output: Warehouse, facts: DataFrame, batch: tuple[str, int
         F.sum("trips").alias("trips"),
     )
     absorbed = touched.where(~F.col("is_new"))
-    kept = output.read(SPELLS, months).join(absorbed, ["location_id", "spell_start"], "left_anti")
-    spells = kept.unionByName(united.drop("spell"))
-    output.commit(replace={SPELLS: spells}, months=months, batch=batch)
+    spells = united.sortWithinPartitions("spell_start")
+    output.commit(append={SPELLS: spells, REPLACED: absorbed}, batch=batch)
