@@ -88,9 +88,10 @@ def test_a_lookup_refuses_what_salting_would_get_wrong(no_broadcasts, skewed, me
 
 
 @pytest.mark.parametrize("partitions", ["1", "7"])
-def test_numbers_are_dense_whatever_the_partitioning(spark, skewed, partitions):
+@pytest.mark.parametrize("small_below", ["-1", "10m"])
+def test_numbers_are_dense_whatever_the_partitioning(spark, skewed, partitions, small_below):
     changes = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"}
-    with settings(spark, changes):
+    with settings(spark, changes | {"spark.sql.autoBroadcastJoinThreshold": small_below}):
         numbered = number_rows(skewed, [F.desc_nulls_last("key"), "id"], "number", after=2**40)
         rows = rows_of(numbered, "number", "key", "id")
     assert [row[0] for row in rows] == list(range(2**40 + 1, 2**40 + 60_001))

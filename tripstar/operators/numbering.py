@@ -45,7 +45,13 @@ def number_sorted(rows: DataFrame, name: str = "id", after: int = 0) -> DataFram
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str = "id", after: int = 0
 ) -> DataFrame:
-    """Add the column ``name``, counting from ``after + 1`` in an order without ties."""
+    """Add the column ``name``, counting from ``after + 1`` in an order without ties.
+
+    A table that is small enough to broadcast is numbered by one task, which saves several jobs.
+    """
+    if is_small(rows):
+        number = F.row_number().over(Window.orderBy(*order)).cast("bigint") + after
+        return materialize(rows.repartition(1).withColumn(name, number))
     return number_sorted(sort_in_ranges(rows, order), name, after)
 
 
