@@ -15,6 +15,11 @@ SETTINGS = {
     # Recording the Python call site of every column expression makes planning several
     # times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default of 100, so the next would compile all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars to its session. With a class loader per session, generated code is slower to
+    # compile and isn't shared with the sessions that streams run in.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
