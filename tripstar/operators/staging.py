@@ -19,7 +19,7 @@ DESTINATION_POINT = ("destin_longitude", "destin_latitude")
 COORDINATES = (*ORIGIN_POINT, *DESTINATION_POINT)
 
 
-def stage(raw: DataFrame) -> DataFrame:
+def stage(raw: DataFrame, *carried: Column) -> DataFrame:
     """Parse raw trips. No row is dropped: whatever doesn't parse becomes null."""
     return _with_coordinates(raw).select(
         "row_seq",
@@ -28,9 +28,17 @@ def stage(raw: DataFrame) -> DataFrame:
         empty_to_null("datasource").alias("datasource"),
         parse_timestamp("datetime").alias("datetime"),
         *COORDINATES,
+        *carried,
     )
 
 
+def stage_with_originals(raw: DataFrame) -> DataFrame:
+    """Staged trips. One that can't be loaded has its ``reasons`` and its ``original`` raw row."""
+    staged = stage(raw, F.struct(*raw.columns).alias("original"))
+    judged = staged.withColumn("reasons", reasons(load_rules()))
+    return judged.withColumn("original", F.when(F.isnotnull("reasons"), F.col("original")))
+
+
 def load_rules() -> dict[str, Column]:
     """For each rule, in alphabetical order, a test that is true if a staged trip breaks it.
 

@@ -39,26 +39,25 @@ def backfill(warehouse: Warehouse, raw: DataFrame) -> None:
     """
     done = warehouse.read(UPLOAD_LOG).where(F.col("status") != "rejected")
     status = F.when(F.col("bad_rows") > 0, "partial").otherwise("loaded")
-    judged = loading.judge_uploads(loading.tally_rows(staging.stage(raw)))
     with temporary_tables(warehouse.spark):
+        staged = materialize(staging.stage_with_originals(raw))
+        judged = loading.judge_uploads(loading.tally_rows(staged))
         verdicts, waiting = waiting_verdicts(judged.withColumn("status", status), done, FROM_UPLOAD)
         if not waiting:
             return
+        rows, order = loading.accepted_rows(staged, verdicts), loading.AS_ONE_BATCH
+        good = rows.where(F.isnull("reasons")).drop("reasons", "original")
+        trips = number_rows(good, order.rows, after=warehouse.highest_id(FACTS))
+        set_aside = rows.where(F.isnotnull("reasons")).select("original.*", "reasons")
         rows_read = verdicts.agg(F.sum("rows_read")).first()[0]
-        rows, quarantined = materialize_and_measure(
-            staging.with_reasons(loading.accepted_rows(raw, verdicts)), F.count("reasons")
-        )
-        order, good = loading.AS_ONE_BATCH, rows.where(F.isnull("reasons"))
-        trips = loading.stage_in_order(good, order, "id", warehouse.highest_id(FACTS))
-        loaded = trips.count()
+        loaded, quarantined = trips.count(), set_aside.count()
         if loaded + quarantined != rows_read:
             raise RuntimeError(
                 f"Of {rows_read} rows, {loaded} would be loaded and {quarantined} quarantined. "
-                "The input changed during the run; nothing was written."
+                "Nothing was written."
             )
         added = loading.plan_additions(warehouse, trips, order)
         outcomes = loading.describe_uploads(verdicts, added.datasources, added.locations)
-        set_aside = rows.where(F.isnotnull("reasons"))
         warehouse.commit(append={**added.by_table(), QUARANTINE: set_aside, UPLOAD_LOG: outcomes})
     log.info("Loaded %d rows and quarantined %d.", loaded, quarantined)
 
