@@ -62,6 +62,15 @@ def test_odd_rows_and_labels(spark):
     assert len({row["score"] for row in result if not row["text"]}) == 1
 
 
+def test_labels_of_other_documents_leave_the_sample_whole(spark):
+    # The shouted texts are made up, as examples of junk.
+    texts = [prose(n, 40) if n % 2 else prose(n, 40).upper() for n in range(60)]
+    docs = documents(spark, enumerate(texts))
+    labels = table(spark, [(n, n % 2) for n in range(20_000)], LABELS)
+    result = records(score_quality(docs, train_quality_model(docs, labels, sample_rows=60)))
+    assert all(row["predicted"] == row["doc_id"] % 2 for row in result)
+
+
 def test_without_labels_or_documents(spark):
     docs, nothing = documents(spark, [(1, "ka lo")]), documents(spark, [])
     unlabelled = train_quality_model(docs, table(spark, [], LABELS))

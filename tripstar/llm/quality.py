@@ -48,7 +48,9 @@ def train_quality_model(
     """
     known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
     averaged = known.agg(F.avg("quality").alias("label"))
-    sample = averaged.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
+    # Labels of other documents must not use up the sample, as they would for part of a corpus.
+    present = averaged.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    sample = present.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     def describe(texts: pa.Array) -> pa.Array:
