@@ -6,6 +6,8 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import (
     assert_clashes_survive,
@@ -17,7 +19,7 @@ from tests.llm.corpus import (
     table,
     with_clashes,
 )
-from tripstar.llm import anchors
+from tripstar.llm import anchors, simhash
 from tripstar.llm.queries import read_corpus_table, simhash_components
 from tripstar.llm.simhash import drop_near_duplicates, near_duplicate_groups
 
@@ -55,6 +57,13 @@ def brute_force(rows) -> Counter:
     return result
 
 
+@settings(deadline=None)
+@given(st.text("aBé \n\x0b\x1c", max_size=40), st.integers(1, 9))
+def test_stretches_of_any_size_give_the_whole_fingerprint(text, size):
+    with patch.object(simhash, "_STRETCH_BYTES", size):
+        assert simhash._fingerprint(text.encode(), 3) % 2**64 == plain_fingerprint(text)
+
+
 def test_the_given_documents_match_brute_force(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     rows = read_corpus_table(spark, folder, "documents").select("doc_id", "text").collect()

@@ -5,6 +5,8 @@ more than a single document. The others are linked at anchor points, and chains
 the groups.
 """
 
+import re
+from collections.abc import Iterable, Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -21,6 +23,10 @@ from tripstar.scratch import materialize, materialize_and_measure
 
 _HASH_SEED = 42
 
+# A word takes over a hundred bytes while it is hashed, so a long text is read in stretches.
+_STRETCH_BYTES = 1 << 18
+_WORD_END = re.compile(rb"\s|\Z")
+
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """The 64 bits that are set in over half of the XXH64 hashes of the text's shingles.
@@ -92,9 +98,22 @@ def _grouped(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    columns = [islice(words, shift, None) for shift in range(min(shingle_words, len(words)))]
-    shingles = map(b" ".join, zip(*columns))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2), "little", signed=True)
+    votes, total = np.zeros(64, np.uint32), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        total += len(hashes)
+    return int.from_bytes(np.packbits(votes > total // 2), "little", signed=True)
+
+
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """All shingles, a stretch of the text at a time. Its last words begin the next stretch."""
+    words, start, seen = [], 0, 0
+    while start < len(text):
+        end = _WORD_END.search(text, start + _STRETCH_BYTES).end()
+        fresh = text[start:end].lower().split()
+        words = words[max(len(words) - shingle_words + 1, 0) :] + fresh
+        yield map(b" ".join, zip(*(islice(words, shift, None) for shift in range(shingle_words))))
+        start, seen = end, seen + len(fresh)
+    if 0 < seen < shingle_words:
+        yield [b" ".join(words)]
