@@ -1,9 +1,12 @@
 import math
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
@@ -44,6 +47,15 @@ def test_rare_languages_are_learned_and_useless_labels_are_not(spark, model):
         assert row["lang_pred"] == row["lang"] and 0.5 < row["score"] <= 1
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aB é🙂", max_size=12), min_size=1, max_size=4), st.integers(1, 9))
+def test_stretches_of_any_size_count_each_ngram_once(texts, size):
+    whole = language._count_ngrams(pa.array(texts))
+    with patch.object(language, "_STRETCH_CHARACTERS", size):
+        assert all(map(np.array_equal, language._count_ngrams(pa.array(texts)), whole))
+    assert whole.values.sum() == sum(3 * len(text) + 3 for text in texts)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     text = prose(1, 2000, TONGUES["bb"][:1]) + " " + prose(2, 200_000, TONGUES["aa"])
     assert identify_languages(documents(spark, [(1, text)]), model).first().lang_pred == "aa"

@@ -7,7 +7,7 @@ pass without a shuffle.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstar.llm.arrays import runs
+from tripstar.llm.arrays import offsets_of, runs
 from tripstar.llm.ftrl import Ftrl, OnlineSoftmax, fit_temperature, log_softmax
 from tripstar.llm.rows import readable, uniform
 from tripstar.llm.texts import blocks, joined_bytes, lowered_and_padded
@@ -29,6 +29,9 @@ _FEATURES = 1 << _FEATURE_BITS
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _CALIBRATION_EVERY = 5
 
+# A character takes some fifty bytes while it is counted, so a long text is read in stretches.
+_STRETCH_CHARACTERS = 1 << 19
+
 # With the number of features, this bounds the model that is broadcast at 128 MiB.
 _MAX_LANGUAGES = 256
 
@@ -98,25 +101,47 @@ class _Vectors(NamedTuple):
         return np.column_stack(sums)
 
 
+class _Tally(NamedTuple):
+    """Sorted entries, each a text's number above the bits of a feature, and their counts."""
+
+    entries: np.ndarray
+    counts: np.ndarray
+
+    def plus(self, other: "_Tally") -> "_Tally":
+        entries, at = np.unique(np.append(self.entries, other.entries), return_inverse=True)
+        return _Tally(entries, np.bincount(at, np.append(self.counts, other.counts)))
+
+
 def _count_ngrams(texts: pa.Array) -> _Vectors:
     """How often each hashed n-gram occurs in each text. The padding leaves no row empty."""
     padded = lowered_and_padded(texts)
-    wide = joined_bytes(padded)[0].tobytes().decode().encode("utf-32-le")
-    characters = np.frombuffer(wide, np.uint32)
+    joined = str(joined_bytes(padded)[0], "utf-8")
+    offsets = offsets_of(pc.utf8_length(padded).to_numpy())
     prefixes = np.arange(len(texts) + 1, dtype=np.uint32) << _FEATURE_BITS
-    owners = np.repeat(prefixes[:-1], pc.utf8_length(padded).to_numpy())
 
-    hashes, entries = np.ones(len(characters), np.uint32), []
+    def tally_from(start: int) -> _Tally:
+        end = start + _STRETCH_CHARACTERS + _LONGEST_NGRAM - 1
+        characters = np.frombuffer(joined[start:end].encode("utf-32-le"), np.uint32)
+        return _tally(characters, np.repeat(prefixes[:-1], np.diff(offsets.clip(start, end))))
+
+    tallies = map(tally_from, range(0, len(joined), _STRETCH_CHARACTERS))
+    entries, counts = reduce(_Tally.plus, tallies)
+    features = (entries & (_FEATURES - 1)).astype(np.intp)
+    return _Vectors(np.searchsorted(entries, prefixes), features, counts)
+
+
+def _tally(characters: np.ndarray, owners: np.ndarray) -> _Tally:
+    """The n-grams that start in one stretch. The characters run on to where its last one ends."""
+    hashes, entries = np.ones(min(len(characters), _STRETCH_CHARACTERS), np.uint32), []
     for last in range(_LONGEST_NGRAM):
-        hashes = hashes[: len(characters) - last]
-        hashes = (hashes ^ (hashes >> 15) ^ characters[last:]) * _HASH_MULTIPLIER
-        in_one_text = owners[: len(hashes)] == owners[last:]
-        entries.append((owners[last:] | (hashes >> (32 - _FEATURE_BITS)))[in_one_text])
+        hashes = hashes[: len(characters[last:])]
+        ends = slice(last, last + len(hashes))
+        hashes = (hashes ^ (hashes >> 15) ^ characters[ends]) * _HASH_MULTIPLIER
+        in_one_text = owners[: len(hashes)] == owners[ends]
+        entries.append((owners[ends] | (hashes >> (32 - _FEATURE_BITS)))[in_one_text])
     ordered = np.sort(np.concatenate(entries))
     starts, counts = runs(ordered)
-    distinct = ordered[starts]
-    features = (distinct & (_FEATURES - 1)).astype(np.intp)
-    return _Vectors(np.searchsorted(distinct, prefixes), features, counts)
+    return _Tally(ordered[starts], counts)
 
 
 def _tf_idf(texts: pa.Array, idf: np.ndarray) -> _Vectors:
