@@ -4,7 +4,8 @@ from collections import Counter
 from unittest.mock import patch
 
 import numpy as np
-from hypothesis import given
+import pyarrow as pa
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import (
@@ -17,10 +18,11 @@ from tests.llm.corpus import (
     table,
     with_clashes,
 )
-from tripstar.llm import contamination
-from tripstar.llm.alignment import smith_waterman
+from tripstar.llm import alignment, contamination
+from tripstar.llm.alignment import Items, align_texts, rarest_seeds, smith_waterman
 from tripstar.llm.contamination import Evidence, decontaminate, flag_contamination
 from tripstar.llm.queries import benchmark_leaks, read_corpus_table
+from tripstar.llm.texts import split_words
 
 ITEMS = "item_id long, text string"
 
@@ -42,6 +44,25 @@ def test_alignment_matches_the_textbook_table(item, passage):
     assert score == best_score(item, passage) == best_score(item, passage[start:end])
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.text("abc", min_size=3, max_size=9), min_size=1, max_size=6),
+    st.lists(st.text("abcd", max_size=25), min_size=1, max_size=4),
+    st.integers(1, 60),
+)
+def test_items_that_share_seeds_are_all_found_in_shares_of_any_size(items, texts, hits_at_once):
+    encoded = Items.of(*split_words(pa.array(map(" ".join, items))), np.full(len(items), 3))
+    seeds = rarest_seeds(encoded, np.zeros(len(encoded.pairs), np.int64))
+    with patch.object(alignment, "_HITS_AT_ONCE", hits_at_once):
+        found = sorted(align_texts(pa.array(map(" ".join, texts)), encoded, seeds))
+    assert {(text, item): best.score for text, item, best in found} == {
+        (text_no, item_no): score
+        for text_no, text in enumerate(texts)
+        for item_no, item in enumerate(items)
+        if (score := best_score(item, text)) >= 3
+    }
+
+
 def test_seeds_miss_nothing_that_aligning_all_pairs_finds(spark, no_broadcasts):
     draw, vocabulary = random.Random(0), "a b c d e f g h i j k l".split()
     items = [draw.choices(vocabulary, k=size) for size in (3, 6, 9, 14, 20, 25, 30, 40)]

@@ -6,17 +6,21 @@ miss nothing.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tripstar.llm.arrays import merge_spans, offsets_of, owners_of, ranges
+from tripstar.llm.arrays import merge_spans, offsets_of, owners_of, ranges, runs, slices_of
 from tripstar.llm.texts import positions_in, split_words
 
 # A passage is aligned if it has this many of an item's seeds. Each more needs one more seed.
 _SEED_HITS = 5
 
+# Thousands of items may share a seed, so hits can far outnumber the words of the texts.
+_HITS_AT_ONCE = 1 << 18
+
 # Cells of the alignment hold a score in the high bits and the position where it began in the low.
 _POINT = 1 << 32
 
@@ -84,7 +88,9 @@ def align_texts(
     """The text, the item and the best alignment of each passage that reaches the item's score."""
     words, sizes = split_words(texts)
     ids, offsets = positions_in(items.vocabulary, words), offsets_of(sizes)
-    for text, item, start, end in _seeded_passages(ids, sizes, items, seeds):
+    shares = _seed_hits(*items.find_pairs(ids, sizes), items, seeds)
+    passages = (_seeded_passages(*hits, sizes, items, seeds) for hits in shares)
+    for text, item, start, end in chain.from_iterable(passages):
         passage = ids[offsets[text] + start : offsets[text] + end]
         best = smith_waterman(items.words[items.offsets[item] : items.offsets[item + 1]], passage)
         if best.score >= items.needed[item]:
@@ -105,14 +111,36 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:
     return Alignment(*divmod(int(best[end]), _POINT), end)
 
 
+def _seed_hits(
+    positions: np.ndarray, pairs: np.ndarray, items: Items, seeds: Seeds
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each seed with each position of its pair, for a bounded share of whole items at a time.
+
+    An item that has too few of its seeds in all the texts together has no passage, and no hits.
+    """
+    by_pair = np.argsort(pairs)
+    firsts, occurrences = runs(pairs[by_pair])
+    present = pairs[by_pair[firsts]]
+    uses = seeds.offsets[present + 1] - seeds.offsets[present]
+    met = ranges(seeds.offsets[present], uses)
+    by_item = np.argsort(seeds.items[met])
+    met, pair = met[by_item], owners_of(uses)[by_item]
+
+    starts, counts = runs(seeds.items[met])
+    enough = counts >= _hits_needed(items)[seeds.items[met[starts]]]
+    starts, counts, totals = starts[enough], counts[enough], offsets_of(occurrences[pair])
+    for share in slices_of(totals[starts + counts] - totals[starts], _HITS_AT_ONCE, len(starts)):
+        chosen = ranges(starts[share], counts[share])
+        times = occurrences[pair[chosen]]
+        yield np.repeat(met[chosen], times), positions[by_pair[ranges(firsts[pair[chosen]], times)]]
+
+
 def _seeded_passages(
-    ids: np.ndarray, sizes: np.ndarray, items: Items, seeds: Seeds
+    hits: np.ndarray, positions: np.ndarray, sizes: np.ndarray, items: Items, seeds: Seeds
 ) -> list[list[int]]:
     """The text, item, start and end of each stretch around enough seeds to hold a copy."""
-    positions, pairs = items.find_pairs(ids, sizes)
-    uses = seeds.offsets[pairs + 1] - seeds.offsets[pairs]
-    hits, positions = ranges(seeds.offsets[pairs], uses), np.repeat(positions, uses)
-    item, place, text = seeds.items[hits], seeds.places[hits], owners_of(sizes)[positions]
+    item, place = seeds.items[hits], seeds.places[hits]
+    text = np.searchsorted(offsets_of(sizes), positions, "right") - 1
 
     length = items.offsets[item + 1] - items.offsets[item]
     slack = length - items.needed[item]
