@@ -25,7 +25,9 @@ def assert_exact_slots(result: list[dict], shards: int) -> None:
     assert bag(result, "shard", "slot") == expected
 
 
-@pytest.mark.parametrize("rows, parts, shards", [(0, 1, 8), (3, 5, 8), (1003, 70, 7), (50, 2, 1)])
+@pytest.mark.parametrize(
+    "rows, parts, shards", [(0, 1, 8), (3, 5, 8), (1003, 70, 7), (50, 2, 1), (1500, 4, 1025)]
+)
 def test_sizes_are_exact_and_slots_have_no_gaps(spark, rows, parts, shards):
     result = records(assign_shards(spark.range(rows, numPartitions=parts), shards))
     assert sorted(row["id"] for row in result) == list(range(rows))

@@ -54,9 +54,10 @@ def assign_shards(rows: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
     routes = materialize(matrix.select("part", running.alias("ends")))
     buckets = max(_MIN_BUCKETS, _BUCKETS_PER_PARTITION * parts) // shards + 1
     redraw = F.xxhash64(F.lit(seed), "part", "rank")
-    routed = placed.join(_broadcast_if_few(routes, parts * shards), "part").select(
+    with_routes = placed.join(_broadcast_if_few(routes, parts * shards), "part")
+    routed = _with_shard(with_routes, shards).select(
         "row",
-        F.size(F.filter("ends", lambda end: end <= F.col("rank"))).alias("shard"),
+        "shard",
         F.pmod(redraw, F.lit(buckets)).alias("bucket"),
         F.struct(redraw, "part", "rank").alias("order"),
     )
@@ -96,6 +97,20 @@ def communication_matrix(sizes: DataFrame, shards: int, seed: int) -> DataFrame:
     return groups.select(F.explode("parts.part").alias("part"), "counts")
 
 
+def _with_shard(rows: DataFrame, shards: int) -> DataFrame:
+    """Add ``shard``: how many of the sorted ``ends`` the ``rank`` has reached, by binary search.
+
+    Unlike a function over the array, plain expressions are compiled together with the join that
+    brings ``ends``, so no row is given a copy of them.
+    """
+    rows = rows.withColumn("shard", F.lit(0))
+    for bit in reversed(range((shards - 1).bit_length())):
+        further = F.col("shard") + (1 << bit)
+        reached = F.get("ends", further - 1) <= F.col("rank")
+        rows = rows.withColumn("shard", F.when(reached, further).otherwise(F.col("shard")))
+    return rows
+
+
 def _halve(groups: DataFrame, seed: int, level: int) -> DataFrame:
     half = F.shiftright(F.size("parts"), 1)
     halves = groups.select(
