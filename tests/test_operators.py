@@ -52,6 +52,17 @@ def test_hot_keys_are_spread_over_all_tasks(spark, no_broadcasts, skewed, member
     assert max(Counter(tasks.to_pylist()).values()) < 60_000 / 4
 
 
+def test_counted_members_name_the_hot_keys_without_a_sample(no_broadcasts, skewed):
+    counted = skewed.groupBy("key").agg(F.min("id").alias("value"), F.count("*").alias("uses"))
+    hot = HotKeys.from_counts(counted, ["key"], "uses")
+    assert set(hot.hashes) == set(HotKeys.find(skewed, ["key"]).hashes)
+    with patch.object(HotKeys, "find", side_effect=AssertionError("The rows were sampled.")):
+        found = lookup(skewed, counted, "key", spread_by="id", counted_in="uses")
+    plain = skewed.join(counted, "key", "left").select("id", "key", "value")
+    assert SALT in physical_plan(found)
+    assert found.toArrow().sort_by("id").to_pydict() == plain.toArrow().sort_by("id").to_pydict()
+
+
 def test_keys_of_different_types_are_refused_at_any_size(spark, skewed):
     for rows in (1, 10**9):
         members = spark.range(rows).selectExpr("int(id) AS key")

@@ -12,12 +12,15 @@ from tripstar.operators.staging import DESTINATION_POINT, ORIGIN_POINT
 from tripstar.schema import POINT, Table
 from tripstar.scratch import materialize
 
+USES = "uses"
+
 
 class Members(NamedTuple):
     """What a batch means for one dimension.
 
     ``new`` holds the first mention of each unseen member, with the ``id`` it is given.
-    ``ids`` holds the natural key and the ``id`` of every member that the batch mentions.
+    ``ids`` holds the natural key and the ``id`` of every member that the batch mentions, and the
+    number of those mentions as ``uses``.
     """
 
     new: DataFrame
@@ -35,11 +38,17 @@ def lowest_ids(stored: DataFrame, table: Table) -> DataFrame:
     return stored.groupBy(*table.natural_key).agg(F.min("id").alias("id"))
 
 
-def first_mentions(mentions: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key. As an aggregate, it shrinks a hub before the shuffle."""
+def first_mentions(
+    mentions: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
+    """The first row of each key, with any ``totals`` over all of its rows.
+
+    As an aggregate, it shrinks a hub before the shuffle.
+    """
     others = [name for name in mentions.columns if name not in (*key, *order)]
     first = F.min(F.struct(*order, *others)).alias("first")
-    return mentions.groupBy(*key).agg(first).select(*key, "first.*")
+    named = [total.alias(name) for name, total in totals.items()]
+    return mentions.groupBy(*key).agg(first, *named).select(*key, "first.*", *totals)
 
 
 def unseen_members(
@@ -57,10 +66,11 @@ def plan_members(
     """Number the unseen members after ``highest_id``, in the order of their first mentions."""
     key = list(table.natural_key)
     known = lowest_ids(narrowed_to(stored, mentions, key), table)
-    matched = materialize(first_mentions(mentions, key, order).join(known, key, "left"))
+    firsts = first_mentions(mentions, key, order, uses=F.count("*"))
+    matched = materialize(firsts.join(known, key, "left"))
     new = number_rows(matched.where(F.isnull("id")).drop("id"), order, after=highest_id)
     ids = matched.where(F.isnotnull("id")).unionByName(new)
-    return Members(new, ids.select(*table.natural_key, "id"))
+    return Members(new.drop(USES), ids.select(*table.natural_key, "id", USES))
 
 
 def resolve_keys(
@@ -68,21 +78,21 @@ def resolve_keys(
 ) -> DataFrame:
     """Add the three foreign keys to staged trips; a key is null where nothing matches.
 
-    The id tables must hold each natural key once, as those of :func:`lowest_ids` do.
+    The id tables are those of :func:`lowest_ids` or of :func:`plan_members`. The latter tell the
+    hubs by their ``uses``, so the trips are read only once.
     """
-    points = location_ids.select(*POINT, "id")
-    names = datasource_ids.select("source_name", "id")
     resolved = staged
-    for members, natural_key, foreign_key in (
-        (names, ["datasource"], "datasource_id"),
-        (points, ORIGIN_POINT, "location_orig_id"),
-        (points, DESTINATION_POINT, "location_dest_id"),
+    for members, stored_key, natural_key, foreign_key in (
+        (datasource_ids, ["source_name"], ["datasource"], "datasource_id"),
+        (location_ids, POINT, ORIGIN_POINT, "location_orig_id"),
+        (location_ids, POINT, DESTINATION_POINT, "location_dest_id"),
     ):
         resolved = lookup(
             resolved,
-            members.toDF(*natural_key, foreign_key),
+            members.withColumnsRenamed(dict(zip(stored_key, natural_key), id=foreign_key)),
             natural_key,
             spread_by=["upload_id", "row_seq"],
             keys_from=staged,
+            counted_in=USES if USES in members.columns else None,
         )
     return resolved

@@ -46,16 +46,21 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Estimate the hot keys in one pass over the key columns."""
-        slices = min(4 * _shuffle_partitions(rows), _MAX_SLICES)
-        enough = max(_MIN_SAMPLED_ROWS, slices * _MIN_ROWS_PER_SLICE * _SAMPLE_FRACTION)
         sampled = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
-        commonest = (
-            sampled.groupBy(F.xxhash64(*keys).alias("hash"))
-            .count()
-            .where(F.col("count") >= enough)
-            .orderBy(F.desc("count"))
-            .limit(_MAX_HOT_KEYS)
-        )
+        estimate = F.count("*") / _SAMPLE_FRACTION
+        return cls._commonest(sampled.groupBy(F.xxhash64(*keys)).agg(estimate))
+
+    @classmethod
+    def from_counts(cls, counted: DataFrame, keys: Sequence[str], count: str) -> "HotKeys":
+        """The hot keys of a table whose rows have been counted by key already."""
+        return cls._commonest(counted.select(F.xxhash64(*keys), count))
+
+    @classmethod
+    def _commonest(cls, counted_hashes: DataFrame) -> "HotKeys":
+        slices = min(4 * _shuffle_partitions(counted_hashes), _MAX_SLICES)
+        enough = round(max(_MIN_SAMPLED_ROWS / _SAMPLE_FRACTION, slices * _MIN_ROWS_PER_SLICE))
+        hot = counted_hashes.toDF("hash", "count").where(F.col("count") >= enough)
+        commonest = hot.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
         return cls(tuple(row["hash"] for row in commonest.collect()), slices)
 
     def spread(self, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -95,6 +100,7 @@ def lookup(
     spread_by: str | Sequence[str],
     null_safe: bool = False,
     keys_from: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``members``, which holds only a few rows per key.
 
@@ -107,18 +113,23 @@ def lookup(
     :param null_safe: whether a null key matches a null key.
     :param keys_from: a table with the same keys as ``rows`` that is cheaper to read, such as
         ``rows`` before earlier lookups.
+    :param counted_in: for members that were aggregated from the rows, their column with the number
+        of rows. It spares a pass over those to find the hot keys, and isn't returned.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops rows; it can't be a {how!r} join.")
     keys = _as_list(on)
     if rows.select(*keys).dtypes != members.select(*keys).dtypes:
         raise TypeError(f"The key {keys} must have the same types on both sides to hash alike.")
+    counted, members = members, members.drop(counted_in) if counted_in else members
     if is_small(members):
         return _join(rows, F.broadcast(members), keys, how, null_safe)
 
-    keyed = rows if keys_from is None else keys_from
-    members = narrowed_to(members, keyed, keys, null_safe)
-    hot = HotKeys.find(keyed, keys)
+    if counted_in:
+        hot = HotKeys.from_counts(counted, keys, counted_in)
+    else:
+        keyed = rows if keys_from is None else keys_from
+        members, hot = narrowed_to(members, keyed, keys, null_safe), HotKeys.find(keyed, keys)
     if not hot.hashes:
         return _join(rows, members, keys, how, null_safe)
     salted_rows = hot.spread(rows, keys, _as_list(spread_by))

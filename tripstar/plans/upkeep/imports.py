@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.operators.dimensions import fits, plan_members
+from tripstar.operators.dimensions import USES, fits, plan_members
 from tripstar.operators.lookup import lookup
 from tripstar.operators.numbering import number_rows
 from tripstar.operators.staging import reasons
@@ -94,7 +94,9 @@ def _merge_dimension(warehouse: Warehouse, table: Table, rows: DataFrame) -> _Me
     mentions = usable.withColumnRenamed("id", "import_id")
     stored, highest_id = warehouse.read(table), warehouse.highest_id(table)
     members = plan_members(mentions, stored, table, ["import_id"], highest_id)
-    matched = lookup(mentions, members.ids, table.natural_key, "inner", spread_by="import_id")
+    matched = lookup(
+        mentions, members.ids, table.natural_key, "inner", spread_by="import_id", counted_in=USES
+    )
     stored_ids = materialize(matched.select("import_id", "id"))
     return _MergedDimension(members.new, stored_ids, _skipped(judged, table))
 
