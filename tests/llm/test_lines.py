@@ -18,6 +18,7 @@ from tests.support import settings
 from tripstar.llm import lines
 from tripstar.llm.lines import remove_repeated_lines
 from tripstar.llm.prefix_doubling import suffix_array
+from tripstar.llm.queries import documents_without_repeated_lines
 
 # Many small partitions and batches, so that ties cross their borders.
 FINELY_CUT = {
@@ -27,7 +28,7 @@ FINELY_CUT = {
 }
 
 
-def brute_force(rows, min_lines=1, min_chars=40) -> Counter:
+def brute_force(rows, min_lines=1, min_chars=1) -> Counter:
     earlier, result = defaultdict(list), Counter()
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
         own, gone = text.split("\n") if text else [], set()
@@ -53,6 +54,16 @@ def test_maximal_runs_by_hand(spark):
     assert [row.removed_runs for row in result] == [[], [(0, 1), (3, 1)], [(1, 3)], []]
 
 
+def test_the_job_deletes_short_lines_between_unique_ones(spark, tmp_path):
+    rows = [(n, f"first {n}\nShare\nsecond {n}\n\nthird {n}") for n in range(25)]
+    rows.append((25, "x\nonce\nx"))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    result = documents_without_repeated_lines(spark, str(tmp_path)).orderBy("doc_id").collect()
+    later = [f"first {n}\nsecond {n}\n\nthird {n}" for n in range(1, 25)]
+    assert [row.text for row in result] == [rows[0][1], *later, "x\nonce"]
+    assert [row.removed_runs for row in result] == [[], *[[(1, 1)]] * 24, [(2, 1)]]
+
+
 @pytest.mark.parametrize("min_lines, min_chars", [(3, 0), (1, 12)])
 def test_matches_brute_force_with_a_hot_line(spark, min_lines, min_chars):
     draw, choices = random.Random(min_lines), ["hot"] * 4 + ["", "b", "longer line", "ü"]

@@ -23,7 +23,7 @@ _BLOCKS_PER_MERGE = 1 << 10
 _ENTRY = {"index": pa.int64(), "lcp": pa.int32(), "key": pa.int64(), "position": pa.int32()}
 
 
-def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 1, min_chars: int = 40) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """Delete from ``text`` each line in a long enough run of lines that also starts earlier.
 
     Earlier means in a document with a lower ``doc_id`` or further up in the same one; null ids come
@@ -35,8 +35,8 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 1, min_chars: int
     document that loses all lines stays, with an empty text.
 
     :param min_lines: the fewest lines of a run that is deleted.
-    :param min_chars: its fewest characters, without line feeds. This spares blank and short lines
-        unless they repeat as part of something longer.
+    :param min_chars: its fewest characters, without line feeds. By default any repeated text goes,
+        however short; an empty line, which only parts paragraphs, goes as part of a run with text.
     """
     rows = keyed(docs)
     with working_tables(docs.sparkSession) as keep:
