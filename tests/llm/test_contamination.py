@@ -114,6 +114,23 @@ def test_odd_rows_and_items(spark):
     assert_clashes_survive(flagged + kept)
 
 
+def test_short_items_and_long_excerpts_are_found(spark):
+    # The benchmark items and their copies are made up.
+    long = prose(1, 59)
+    items = ["Which river runs through the city of Velmora?", "Zorblat quenched", long, "ka lo"]
+    rows = [
+        (0, f"{prose(2, 40)} {items[0]} {prose(3, 40)}"),
+        (1, " ".join(["before", *long.split()[10:33], "after"])),
+        (2, "Which river runs through the city of Tessaly?"),
+        (3, f"{prose(4, 20_000)} ka lo"),
+        *((n, f"{prose(n, 5)} {items[1]}") for n in range(10, 310)),
+    ]
+    benchmark = table(spark, enumerate(items), ITEMS)
+    found = flag_contamination(documents(spark, rows), benchmark).collect()
+    leaks = {(row.doc_id, of.item_id, of.score) for row in found for of in row.leaks}
+    assert leaks == {(0, 0, 8), (1, 2, 23), *((n, 1, 2) for n in range(10, 310))}
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(1, 20))]
     assert flag_contamination(documents(spark, []), table(spark, rows, ITEMS)).isEmpty()

@@ -60,6 +60,11 @@ class Seeds(NamedTuple):
     items: np.ndarray
     places: np.ndarray
 
+    def of_items(self, wanted: np.ndarray) -> "Seeds":
+        """Only the seeds of the items for which ``wanted`` is true."""
+        kept = np.flatnonzero(wanted[self.items])
+        return Seeds(np.searchsorted(kept, self.offsets), self.items[kept], self.places[kept])
+
 
 class Alignment(NamedTuple):
     """A score, and the half-open range of the passage's words that earns it."""

@@ -1,6 +1,6 @@
 """Finding and removing documents that contain benchmark items, verbatim or edited.
 
-One pass counts the items' word pairs in the whole corpus. In a second, the rarest pairs of each
+One pass counts the items' words and word pairs in the corpus. In a second, the rarest pairs of each
 item join passages to it, and Smith-Waterman alignment scores those. The benchmark is broadcast in
 batches of bounded size, so no text is shuffled and a much-copied item burdens no single task.
 """
@@ -33,13 +33,16 @@ class Evidence:
 
     :param share: the score as a share of the item's words. At 0.4, three words in ten may be
         changed, or two fifths of the item may be quoted exactly.
-    :param at_least: the lowest score that isn't chance. An item with fewer words is never found.
-    :param always: a score that is enough however long the item is.
+    :param at_least: the lowest score of a partial or edited copy that isn't chance. An item with
+        fewer words must be copied whole. It is passed over only if it is a single word, or if its
+        words are so common that the corpus is expected to hold it by chance.
+    :param always: a score that is enough however long the item is, such as that of an excerpt of
+        so many words.
     """
 
     share: float = 0.4
     at_least: int = 9
-    always: int = 50
+    always: int = 13
 
 
 def flag_contamination(
@@ -79,33 +82,56 @@ def _find_leaks(rows: DataFrame, benchmark: DataFrame, evidence: Evidence) -> Da
     by_share = F.ceil(F.round(size * evidence.share, 9))
     needed = F.greatest(F.lit(evidence.at_least), F.least(F.lit(evidence.always), by_share))
     items = benchmark.select(F.col("item_id").cast("long"), words_of("text").alias("words"))
-    items = items.withColumn("needed", needed).where(size >= F.col("needed"))
+    items = items.withColumn("needed", F.least(needed, size)).where(size >= 2)
 
     leaks = GrowingTable(rows.sparkSession, _LEAKS)
     for batch in bounded_batches(items, size, _BATCH_WORDS):
         table = batch.toArrow()
         encoded = Items.of(*flat_list(table["words"]), table["needed"].to_numpy())
-        seeds = rarest_seeds(encoded, _count_pairs(texts, encoded))
+        pair_counts, word_counts = _count_pairs_and_words(texts, encoded)
+        telling = encoded.needed >= evidence.at_least
+        telling |= _chance_copies(encoded, pair_counts, word_counts) < 1
+        seeds = rarest_seeds(encoded, pair_counts).of_items(telling)
         leaks.append(_align(texts, encoded, seeds, table["item_id"].combine_chunks()))
     return leaks.read()
 
 
-def _count_pairs(texts: DataFrame, items: Items) -> np.ndarray:
-    """How often each of the items' word pairs occurs in the corpus."""
+def _count_pairs_and_words(texts: DataFrame, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """How often each of the items' word pairs and words occurs in the corpus.
+
+    The last count of words is that of all the words that no item has.
+    """
+    first_word, n_words = len(items.pairs), len(items.vocabulary) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(items.pairs), np.int64)
+        counts = np.zeros(first_word + n_words, np.int64)
         for column in (batch["text"] for batch in batches):
             for words, sizes in (split_words(column[rows]) for rows in blocks(column)):
-                _, pairs = items.find_pairs(positions_in(items.vocabulary, words), sizes)
+                ids = positions_in(items.vocabulary, words)
+                _, pairs = items.find_pairs(ids, sizes)
                 np.add.at(counts, pairs, 1)
-        yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
+                np.add.at(counts[first_word:], ids, 1)
+        yield pa.record_batch({"term": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    by_task = texts.select("text").mapInArrow(count, "term long, count long")
+    totals = by_task.groupBy("term").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.zeros(first_word + n_words, np.int64)
+    counts[totals["term"].to_numpy()] = totals["count"].to_numpy()
+    return counts[:first_word], counts[first_word:]
 
-    by_task = texts.select("text").mapInArrow(count, "pair long, count long")
-    totals = by_task.groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(len(items.pairs), np.int64)
-    counts[totals["pair"].to_numpy()] = totals["count"].to_numpy()
-    return counts
+
+def _chance_copies(items: Items, pair_counts: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    """How many whole copies of each item to expect if the corpus's words were shuffled.
+
+    An item has at most as many copies as its rarest pair. They count as one, so that being copied
+    often doesn't make its words look common.
+    """
+    sizes, starts = np.diff(items.offsets), items.offsets[:-1]
+    _, pairs = items.find_pairs(items.words, sizes)
+    copies = np.minimum.reduceat(pair_counts[pairs], starts - np.arange(len(sizes)))
+    total = word_counts.sum() + 1
+    shares = (word_counts[items.words] - np.repeat(copies, sizes) + 1) / total
+    return total * np.multiply.reduceat(shares, starts)
 
 
 def _align(texts: DataFrame, items: Items, seeds: Seeds, item_ids: pa.Array) -> DataFrame:
