@@ -137,6 +137,18 @@ def test_empty_tables(spark):
     assert decontaminate(documents(spark, rows), table(spark, [], ITEMS)).collect() == rows
 
 
+def test_the_job_lists_every_item_that_a_document_holds(spark, tmp_path):
+    # The benchmark items and their copies are made up.
+    whole, quoted = prose(1, 20), prose(2, 30)
+    rows = [(1, " ".join([whole, *quoted.split()[:15]])), (2, prose(3, 40))]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, [(7, whole), (8, quoted)], ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+    leaking, clean = benchmark_leaks(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert (leaking.n_items, leaking.item_id) == (2, 7)
+    assert leaking.leaks == [(1.0, 7, 20, 0, 20), (0.5, 8, 15, 20, 35)]
+    assert clean.leaks == []
+
+
 def test_the_given_leaks_are_found_and_little_else(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     items = [row.text for row in read_corpus_table(spark, folder, "benchmark").collect()]

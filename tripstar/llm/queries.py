@@ -100,11 +100,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds a benchmark item, and its closest alignment with one."""
+    """Whether each document holds benchmark items, its closest alignment, and all its ``leaks``."""
     benchmark = read_corpus_table(spark, folder, "benchmark")
     flagged = flag_contamination(_texts(spark, folder), benchmark)
     closest = flagged.withColumns({"closest": F.get("leaks", 0), "n_items": F.size("leaks")})
-    return closest.select("doc_id", "contaminated", "n_items", "closest.*")
+    return closest.select("doc_id", "contaminated", "n_items", "closest.*", "leaks")
 
 
 def repeated_substring_report(spark: SparkSession, folder: str) -> DataFrame:
