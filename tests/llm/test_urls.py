@@ -68,6 +68,25 @@ def test_templates_generalise_merge_and_reject(spark, no_broadcasts):
     assert list(purities) == [pytest.approx((1 + 4 * 84 / 264) / 5)]
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    stem, trap = "/a/b/c/d/e/f", "/loop" * 2000
+    rows = [
+        *((f"http://deep.org{stem}/ads/{n}", True) for n in range(20)),
+        *((f"http://deep.org{stem}/news/{n}", False) for n in range(20)),
+        *((f"http://trap.org{trap}/ads", True) for _ in range(20)),
+        *((f"http://trap.org{trap}/news", False) for _ in range(20)),
+        (f"http://rare.org{trap}", None),
+    ]
+    result = records(filter_urls(table(spark, rows, PAGES), F.col("bad")))
+    assert bag(result, "template", "verdict") == {
+        (f"{stem}/ads/*", "block"): 20,
+        (f"{stem}/news/*", "allow"): 20,
+        (f"{trap}/ads", "block"): 20,
+        (f"{trap}/news", "allow"): 20,
+        ("/*" * 2000, "allow"): 1,
+    }
+
+
 def test_an_empty_table(spark):
     assert filter_urls(table(spark, [], PAGES), F.col("bad")).isEmpty()
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripstar.llm.rows import packed, unpacked
 from tripstar.operators.lookup import lookup
-from tripstar.scratch import materialize, temporary_tables
+from tripstar.scratch import materialize, materialize_and_measure, temporary_tables
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -43,14 +43,14 @@ class TemplateTree:
     """How templates are formed and judged.
 
     :param min_support: the fewest URLs that keep a segment from being a wildcard.
-    :param max_depth: the levels that are told apart; what lies deeper is one wildcard, ``**``.
+    :param max_depth: if given, what lies below this many levels is one wildcard, ``**``.
     :param critical_z: branches differ if a test of two proportions exceeds this.
     :param prior_labels: the weight, in labels, of the overall share of bad ones in a purity.
     :param reject_purity: the purity above which a template is blocked.
     """
 
     min_support: int = 5
-    max_depth: int = 6
+    max_depth: int | None = None
     critical_z: float = 1.96
     prior_labels: float = 4.0
     reject_purity: float = 0.6
@@ -113,14 +113,17 @@ def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(*cases, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column, max_depth: int | None) -> Column:
     """The path's segments, with wildcards for those that look like ids."""
     segments = F.regexp_extract_all(path, F.lit("[^/]+"), 0)
+    if max_depth is not None:
+        segments = F.transform(
+            F.slice(segments, 1, max_depth + 1),
+            lambda segment, level: F.when(level == max_depth, _DEEPER).otherwise(segment),
+        )
     return F.transform(
-        F.slice(segments, 1, max_depth + 1),
-        lambda segment, level: F.when(level == max_depth, _DEEPER)
-        .when(segment.rlike(_VARIABLE_SEGMENT), _WILDCARD)
-        .otherwise(segment),
+        segments,
+        lambda segment: F.when(segment.rlike(_VARIABLE_SEGMENT), _WILDCARD).otherwise(segment),
     )
 
 
@@ -132,10 +135,14 @@ def _learn_templates(rows: DataFrame, tree: TemplateTree) -> DataFrame:
             F.count("bad").alias("labelled"),
             F.count_if("bad").alias("bad"),
         )
-        paths = materialize(counted.withColumn("template", F.lit("")))
+        paths = materialize(counted.withColumns({"template": F.lit(""), "rest": F.col("shape")}))
         depth, labelled, bad = paths.agg(F.max(F.size("shape")), *_sums("labelled", "bad")).first()
-        for level in range(depth or 0):
-            paths = materialize(_grow_level(paths, level, tree))
+        while depth:
+            paths, depth = materialize_and_measure(_grow_level(paths, tree), F.max(F.size("rest")))
+            if depth > 1:
+                skipped = _skip_to_forks(paths, tree.min_support)
+                paths, depth = materialize_and_measure(skipped, F.max(F.size("rest")))
+        paths = paths.drop("rest")
 
         overall = ((bad or 0) + 1) / ((labelled or 0) + 2)
         prior = tree.prior_labels
@@ -147,14 +154,43 @@ def _learn_templates(rows: DataFrame, tree: TemplateTree) -> DataFrame:
         return keep(found.replace("", "/", "template").hint("rebalance"))
 
 
-def _grow_level(paths: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
+def _skip_to_forks(paths: DataFrame, min_support: int) -> DataFrame:
+    """Extend templates by all the levels at which nothing is to be decided, however many.
+
+    These are the segments that all paths below a node share, or all that are left if the node has
+    too few URLs to name a branch.
+    """
+    node, rest = ["host", "template"], F.col("rest")
+    agree = F.zip_with(F.min(rest), F.max(rest), lambda first, last: first.eqNullSafe(last))
+    below = paths.where(F.size(rest) > 0).groupBy(*node)
+    nodes = below.agg(
+        (F.array_position(F.array_append(agree, False), False) - 1).cast("int").alias("shared"),
+        (F.sum("urls") >= min_support).alias("supported"),
+    )
+    supported = F.col("supported")
+    step = F.when(supported, F.slice(rest, 1, "shared")).otherwise(F.transform(rest, _unnamed))
+    found = lookup(paths, materialize(nodes), node, spread_by="shape")
+    return _descend(found, step).drop("shared", "supported")
+
+
+def _descend(paths: DataFrame, names: Column) -> DataFrame:
+    """Append names to each ``template``, and take as many segments off the path's ``rest``."""
+    rest = F.slice("rest", F.size(names) + 1, F.size("rest"))
+    return paths.withColumns({"template": F.concat_ws("/", "template", names), "rest": rest})
+
+
+def _unnamed(segment: Column) -> Column:
+    return F.when(segment == _DEEPER, _DEEPER).when(segment.isNotNull(), _WILDCARD)
+
+
+def _grow_level(paths: DataFrame, tree: TemplateTree) -> DataFrame:
     """Extend each path's template by one level.
 
     Among the named branches of a node, the trunk is the one with the most labels. Those that are
     labelled like it join it and go by its name; a branch without labels stays apart.
     """
     node, segment = ["host", "template"], F.col("segment")
-    paths = paths.withColumn("segment", F.get("shape", level))
+    paths = paths.withColumn("segment", F.get("rest", 0))
     counted = paths.where(segment != _WILDCARD).groupBy(*node, "segment").agg(*_sums(*_COUNTS))
     branches = materialize(counted.where(F.col("urls") >= tree.min_support))
     trunk = F.max(F.struct("labelled", "urls", "segment", "bad")).alias("trunk")
@@ -163,9 +199,7 @@ def _grow_level(paths: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
     names = materialize(compared.select(*node, "segment", name.alias("name")))
 
     named = lookup(paths, names, [*node, "segment"], spread_by="shape")
-    unnamed = F.when(segment == _DEEPER, _DEEPER).when(segment.isNotNull(), _WILDCARD)
-    grown = F.concat_ws("/", "template", F.coalesce("name", unnamed))
-    return named.withColumn("template", grown).drop("segment", "name")
+    return _descend(named, F.array(F.coalesce("name", _unnamed(segment)))).drop("segment", "name")
 
 
 def _like_trunk(critical_z: float) -> Column:
