@@ -87,6 +87,22 @@ def test_branches_are_told_apart_at_any_depth(spark):
     }
 
 
+def test_siblings_that_differ_from_the_largest_pool_their_labels(spark):
+    rows = [
+        *((f"http://a.org/news?{n}", False) for n in range(200)),
+        *((f"http://a.org/forum?{n}", n < 10) for n in range(100)),
+        *((f"http://a.org/ad{n % 10}?{n}", True if n < 20 else None) for n in range(50)),
+        *((f"http://a.org/unknown?{n}", None) for n in range(5)),
+    ]
+    result = records(filter_urls(table(spark, rows, PAGES), F.col("bad")))
+    assert bag(result, "template", "verdict") == {
+        ("/news", "allow"): 200,
+        ("/forum", "allow"): 100,
+        ("/ad9", "block"): 50,
+        ("/unknown", "allow"): 5,
+    }
+
+
 def test_an_empty_table(spark):
     assert filter_urls(table(spark, [], PAGES), F.col("bad")).isEmpty()
 

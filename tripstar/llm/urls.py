@@ -12,6 +12,7 @@ Every step is an aggregate or a salted lookup, so one host may hold any share of
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -184,24 +185,39 @@ def _unnamed(segment: Column) -> Column:
 
 
 def _grow_level(paths: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Extend each path's template by one level.
-
-    Among the named branches of a node, the trunk is the one with the most labels. Those that are
-    labelled like it join it and go by its name; a branch without labels stays apart.
-    """
+    """Extend each path's template by one level."""
     node, segment = ["host", "template"], F.col("segment")
     paths = paths.withColumn("segment", F.get("rest", 0))
     counted = paths.where(segment != _WILDCARD).groupBy(*node, "segment").agg(*_sums(*_COUNTS))
     branches = materialize(counted.where(F.col("urls") >= tree.min_support))
-    trunk = F.max(F.struct("labelled", "urls", "segment", "bad")).alias("trunk")
-    compared = lookup(branches, branches.groupBy(*node).agg(trunk), node, spread_by="segment")
-    name = F.when(_like_trunk(tree.critical_z), F.col("trunk.segment")).otherwise(segment)
-    names = materialize(compared.select(*node, "segment", name.alias("name")))
+    names = _merge_siblings(branches, tree.critical_z)
 
     named = lookup(paths, names, [*node, "segment"], spread_by="shape")
     return _descend(named, F.array(F.coalesce("name", _unnamed(segment)))).drop("segment", "name")
 
 
+def _merge_siblings(branches: DataFrame, critical_z: float) -> DataFrame:
+    """The ``name`` that each branch goes by.
+
+    Among the branches of a node, the trunk is the one with the most labels. Those that are labelled
+    like it join it and go by its name. The others choose a trunk among themselves, until none is
+    left. A branch without labels stays apart.
+    """
+    node, segment, waiting = ["host", "template"], F.col("segment"), F.col("name").isNull()
+    trunk = F.max(F.struct("labelled", "urls", "segment", "bad")).alias("trunk")
+    own_name = (F.col("labelled") == 0) | (segment == F.col("trunk.segment"))
+    name = F.when(own_name, segment).when(_like_trunk(critical_z), F.col("trunk.segment"))
+    names = []
+    while True:
+        compared = lookup(branches, branches.groupBy(*node).agg(trunk), node, spread_by="segment")
+        named = compared.withColumn("name", name).drop("trunk")
+        named, left = materialize_and_measure(named, F.count_if(waiting))
+        names.append(named.where(~waiting).select(*node, "segment", "name"))
+        if not left:
+            return reduce(DataFrame.union, names)
+        branches = named.where(waiting).drop("name")
+
+
 def _like_trunk(critical_z: float) -> Column:
     """Whether a test of two proportions fails to tell a branch from its trunk; null if untested."""
     own, other = F.nullif("labelled", F.lit(0)), F.nullif("trunk.labelled", F.lit(0))
