@@ -1,8 +1,10 @@
 import math
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 from tests.support import assert_matches_statement, rows_of, run_sql, write_tables
+from tripstar.operators import nearest
 from tripstar.plans import geography
 from tripstar.schema import FACTS, LOCATIONS, RAW_TRIPS
 from tripstar.statements import sql_statement
@@ -39,6 +41,28 @@ def test_snapping_stays_exact_in_crowds(spark, tmp_path):
     assert_matches_statement(snapped, "snap_points_to_locations", folder)
 
 
+def test_snapping_in_a_busy_district_needs_no_finer_grid(spark, tmp_path, no_broadcasts):
+    draw = random.Random(6)
+
+    def district(width, size):
+        places = [(draw.uniform(-width, width), draw.uniform(-width, width)) for _ in range(size)]
+        return [(f"{x % 360 - 180:.8f}", f"{y:.8f}") for x, y in places]
+
+    sites = district(1e-3, 1500)
+    points = district(1.2e-3, 500) + [(f"{x}0", y) for x, y in sites[:20]]
+    tables = {
+        LOCATIONS: [(id_, None, y, x) for id_, (x, y) in enumerate(sites + sites[:100])],
+        RAW_TRIPS: [
+            (n, 1, None, f"POINT ({x} {y})", None, None, None) for n, (x, y) in enumerate(points)
+        ],
+    }
+    folder = write_tables(tmp_path, tables)
+    with patch.object(nearest, "_promising", wraps=nearest._promising) as refinement:
+        snapped = geography.snap_points_to_locations(spark, folder)
+    assert_matches_statement(snapped, "snap_points_to_locations", folder)
+    assert not refinement.called
+
+
 def test_a_zone_follows_corners_but_not_around_the_globe(spark, tmp_path):
     staircase = [(f"{n / 100:.2f}", f"{-n / 100:.2f}") for n in range(-6, 6)]
     dense = [*staircase, ("179.999", "0"), ("-180", "0")]

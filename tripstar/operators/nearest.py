@@ -1,15 +1,18 @@
 """An exact nearest-neighbour join on the globe, within a small radius.
 
 Positions become points in space and are joined on the cubes of a grid, so poles and the date
-line need no special care. Position noise can put any number of sites and points into one cube,
-and pairing them all would be quadratic. So a crowded cube is represented by its bounding box
+line need no special care. A cube lists all sites within reach of it, so a point is shuffled once,
+to its own cube, and finds its answer there.
+
+Position noise can put any number of sites and points into one cube, and pairing them all would be
+quadratic. So where a list would be too long, a crowded cube is represented by its bounding box
 and its site with the lowest id. The nearest representative shortens a point's reach, and the
 point looks on, in a finer grid, only where something better could lie.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
-from operator import add
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +23,14 @@ from tripstar.parallel import in_parallel
 from tripstar.scratch import materialize, materialize_and_measure, temporary_tables
 
 _AXES = ("a", "b", "c")
+_ANSWER = ("id", "distance_m")
 _SITES_PER_CUBE = 16
 _REFINEMENT = 4
 
+# With an edge of this many radii, a site is on the lists of three or four cubes on average.
+_LIST_CUBE_RADII = 4
+_SITES_PER_LIST = 1024
+
 # With an edge of this many radii, a point has two or three cubes within reach on average.
 _FIRST_CUBE_RADII = 6
 
@@ -41,25 +49,85 @@ def nearest_sites(
     :param points: rows with a unique ``key`` and a ``position``.
     :param sites: rows with an ``id`` and a ``position``.
     """
+    spark, margin_m = points.sparkSession, radius_m + 0.001
+    size = _LIST_CUBE_RADII * margin_m
+    with temporary_tables(spark) as keep:
+        points, sites = in_parallel(
+            spark,
+            partial(materialize, points.select(*key, "position")),
+            partial(materialize, sites.select("id", "position")),
+        )
+        own_cube = _cube_name(_grid_index(size, _in_space("position")))
+        points = points.withColumn("cube", own_cube)
+        sites = sites.select("id", F.col("position").alias("site"), _in_space("position"))
+        offers = _cubes_around(sites, size, margin_m).drop("position")
+        overfull, crowds = materialize_and_measure(
+            offers.groupBy("cube").count().where(F.col("count") > _SITES_PER_LIST).select("cube"),
+            F.count("*"),
+        )
+        if not crowds:
+            return keep(_nearest_listed(points, key, offers, radius_m))
+
+        def split(how: str) -> tuple[DataFrame, DataFrame]:
+            return (
+                lookup(points, overfull, "cube", how, spread_by=key),
+                lookup(offers, overfull, "cube", how, spread_by="id"),
+            )
+
+        (apart, listed), (crowding, crowded) = split("left_anti"), split("left_semi")
+        in_crowds = _nearest_in_crowds(crowding, key, crowded, radius_m)
+        return keep(_nearest_listed(apart, key, listed, radius_m).union(in_crowds))
+
+
+def _nearest_listed(
+    points: DataFrame, key: Sequence[str], offers: DataFrame, radius_m: float
+) -> DataFrame:
+    """Each point's best site on the list of its own cube."""
+    entry = F.struct("id", _in_space("site"))
+    lists = offers.repartition("cube").groupBy("cube").agg(F.collect_list(entry).alias("sites"))
+    placed = lookup(points, lists, "cube", spread_by=key)
+
+    def is_close(entry: Column) -> Column:
+        gaps = (F.abs(entry["site"][axis] - F.col("position")[axis]) for axis in _AXES)
+        return reduce(and_, (gap <= radius_m + 0.001 for gap in gaps))
+
+    def ranked(entry: Column) -> Column:
+        metres = _metres_to_site(entry["site"])
+        return F.struct(
+            _millimetres(metres).alias("mm"), entry["id"].alias("id"), metres.alias("distance_m")
+        )
+
+    nearest = F.array_min(F.transform(F.filter("sites", is_close), ranked))
+    in_reach = F.col("best.mm") <= _millimetres(F.lit(radius_m))
+    return (
+        placed.select(*key, "sites", _in_space("position"))
+        .select(*key, nearest.alias("best"))
+        .select(*key, *(F.when(in_reach, F.col("best")[of]).alias(of) for of in _ANSWER))
+    )
+
+
+def _nearest_in_crowds(
+    points: DataFrame, key: Sequence[str], sites: DataFrame, radius_m: float
+) -> DataFrame:
+    """Each point's best site, found in ever finer grids."""
     numbered = points.select(
         *key, _in_space("position"), F.monotonically_increasing_id().alias("point")
     )
-    distinct_sites = sites.groupBy(F.col("position").alias("site")).agg(F.min("id").alias("id"))
+    distinct_sites = sites.groupBy("site").agg(F.min("id").alias("id"))
     distance = F.col("distance_m")
-    with temporary_tables(points.sparkSession) as keep:
-        points, sites = in_parallel(
-            points.sparkSession,
-            partial(materialize, numbered),
-            partial(materialize, distinct_sites.select("id", _in_space("site"))),
-        )
-        best = (
-            _candidates(points.drop(*key), sites, radius_m)
-            .withColumn("distance_m", _metres_to_site())
-            .where(_millimetres(distance) <= F.col("reach_mm"))
-            .groupBy("point")
-            .agg(F.min(F.struct(_millimetres(distance), "id", distance)).alias("best"))
-        )
-        return keep(points.join(best, "point", "left").select(*key, "best.id", "best.distance_m"))
+    points, sites = in_parallel(
+        points.sparkSession,
+        partial(materialize, numbered),
+        partial(materialize, distinct_sites.select("id", _in_space("site"))),
+    )
+    best = (
+        _candidates(points.drop(*key), sites, radius_m)
+        .withColumn("distance_m", _metres_to_site(F.col("site")))
+        .where(_millimetres(distance) <= F.col("reach_mm"))
+        .groupBy("point")
+        .agg(F.min(F.struct(_millimetres(distance), "id", distance)).alias("best"))
+    )
+    return points.join(best, "point", "left").select(*key, "best.id", "best.distance_m")
 
 
 def _candidates(points: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
@@ -70,7 +138,7 @@ def _candidates(points: DataFrame, sites: DataFrame, radius_m: float) -> DataFra
     probes = _cubes_around(reaching, size, margin_m)
     found = []
     while True:
-        sites = sites.withColumn("cube", _cube_name(_grid_index(size)))
+        sites = sites.withColumn("cube", _cube_name(_grid_index(size, F.col("site"))))
         counts = sites.groupBy("cube").count()
         crowded, crowds = materialize_and_measure(
             counts.where(F.col("count") > _SITES_PER_CUBE).select("cube"), F.count("*")
@@ -104,7 +172,7 @@ def _summarize_cubes(sites: DataFrame, part_size: float) -> DataFrame:
     return sites.groupBy("cube").agg(
         F.min("id").alias("id"),
         F.min_by("site", "id").alias("site"),
-        F.collect_set(_grid_index(part_size)).alias("parts"),
+        F.collect_set(_grid_index(part_size, F.col("site"))).alias("parts"),
         F.struct(*(F.min(f"site.{axis}").alias(axis) for axis in _AXES)).alias("low"),
         F.struct(*(F.max(f"site.{axis}").alias(axis) for axis in _AXES)).alias("high"),
     )
@@ -113,7 +181,7 @@ def _summarize_cubes(sites: DataFrame, part_size: float) -> DataFrame:
 def _promising(visits: DataFrame) -> DataFrame:
     """Of the crowded cubes that a point visits, the best and those that may hold better."""
     to_box = _least_millimetres(lambda axis: (F.col("low")[axis], F.col("high")[axis]))
-    represented = F.struct(_millimetres(_metres_to_site()).alias("mm"), "id")
+    represented = F.struct(_millimetres(_metres_to_site(F.col("site"))).alias("mm"), "id")
     at_best, to_beat = F.col("at_best"), F.col("to_beat")
     kept = (
         visits.withColumn("at_best", F.struct(to_box.alias("mm"), "id"))
@@ -150,8 +218,8 @@ def _in_space(position: str) -> Column:
     return F.struct(f"{position}.x", f"{position}.y", *metres).alias(position)
 
 
-def _grid_index(size: float) -> Column:
-    return F.struct(*(F.floor(F.col("site")[axis] / size).alias(axis) for axis in _AXES))
+def _grid_index(size: float, position: Column) -> Column:
+    return F.struct(*(F.floor(position[axis] / size).alias(axis) for axis in _AXES))
 
 
 def _cube_name(index: Column) -> Column:
@@ -159,8 +227,8 @@ def _cube_name(index: Column) -> Column:
     return F.xxhash64(*(index[axis] for axis in _AXES))
 
 
-def _metres_to_site() -> Column:
-    point, site = F.col("position"), F.col("site")
+def _metres_to_site(site: Column) -> Column:
+    point = F.col("position")
     return great_circle_km(point["x"], point["y"], site["x"], site["y"]) * 1000
 
 
