@@ -1,14 +1,19 @@
 """Large loads move little data and start few tasks, and stay exact."""
 
+from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_statement
-from tripstar.operators import dimensions, numbering, staging
+from tests.batches import FIRST, SECOND, SPOILED, STAR_ROWS, csv_text
+from tests.support import assert_matches_statement, settings, star_rows
+from tripstar.operators import dimensions, loading, numbering, staging
 from tripstar.plans import ingest
+from tripstar.plans.ingest.setup import set_up_warehouse
+from tripstar.sources import csv_files
+from tripstar.streaming.landing import load_landed_files
 
 
 def columns_sorted_by(job, *arguments):
@@ -18,6 +23,19 @@ def columns_sorted_by(job, *arguments):
     return result, {name for call in sort.call_args_list for name in call.args[0].columns}
 
 
+@contextmanager
+def scan_tasks():
+    """Collect the number of tasks of each scan of trip files."""
+    tasks, parse_lines = [], csv_files.parse_lines
+
+    def counting(lines):
+        tasks.append(lines.rdd.getNumPartitions())
+        return parse_lines(lines)
+
+    with patch.object(csv_files, "parse_lines", counting):
+        yield tasks
+
+
 def test_a_load_sorts_keys_instead_of_texts(spark, folders, root, no_broadcasts):
     facts, columns = columns_sorted_by(ingest.ingest_trips, spark, folders["odd"], root)
     assert_matches_statement(facts, "ingest_trips", folders["odd"])
@@ -31,3 +49,26 @@ def test_points_that_share_a_hash_keep_their_own_ids(spark, folders, no_broadcas
     with patch.object(dimensions, "point_hash", lambda point: F.xxhash64(*point) % 2):
         facts = ingest.ingest_trips(spark, folders["odd"])
     assert_matches_statement(facts, "ingest_trips", folders["odd"])
+
+
+def test_a_backlog_is_planned_once_for_all_its_commits(spark, tmp_path, root):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, lines in zip("abc", (FIRST, SPOILED, SECOND)):
+        (landing / f"{name}.csv").write_text(csv_text(lines))
+    version = set_up_warehouse(spark, root).version
+    with patch.object(loading, "plan_additions", wraps=loading.plan_additions) as plan:
+        warehouse = load_landed_files(spark, str(landing), root, f"{tmp_path}/seen", max_files=1)
+    assert star_rows(warehouse) == STAR_ROWS
+    assert (plan.call_count, warehouse.version - version) == (1, 3)
+
+
+def test_small_landed_files_share_tasks(spark, tmp_path, root):
+    landing, cores = tmp_path / "landing", spark.sparkContext.defaultParallelism
+    landing.mkdir()
+    for number in range(5 * cores):
+        (landing / f"{number}.csv").write_text(csv_text(FIRST))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}), scan_tasks() as tasks:
+        load_landed_files(spark, str(landing), root, f"{tmp_path}/seen")
+    assert 0 < sum(tasks) <= 2 * cores
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
