@@ -11,6 +11,7 @@ from tests.batches import FIRST, SECOND, SPOILED, STAR_ROWS, csv_text
 from tests.support import assert_matches_statement, settings, star_rows
 from tripstar.operators import dimensions, loading, numbering, staging
 from tripstar.plans import ingest
+from tripstar.plans.ingest import backfill
 from tripstar.plans.ingest.setup import set_up_warehouse
 from tripstar.sources import csv_files
 from tripstar.streaming.landing import load_landed_files
@@ -72,3 +73,11 @@ def test_small_landed_files_share_tasks(spark, tmp_path, root):
         load_landed_files(spark, str(landing), root, f"{tmp_path}/seen")
     assert 0 < sum(tasks) <= 2 * cores
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_a_merge_sorts_keys_and_does_not_trust_hashes(spark, folders, no_broadcasts):
+    with patch.object(backfill, "point_hash", lambda point: F.xxhash64(*point) % 2):
+        facts, columns = columns_sorted_by(ingest.merge_new_trips, spark, folders["odd"])
+    assert_matches_statement(facts, "merge_new_trips", folders["odd"])
+    assert "location_orig_id" in columns
+    assert not columns & set(staging.COORDINATES)

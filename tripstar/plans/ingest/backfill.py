@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstar.frames import constants
 from tripstar.operators import loading, staging
-from tripstar.operators.dimensions import first_mentions
+from tripstar.operators.dimensions import first_mentions, point_hash
 from tripstar.operators.lookup import lookup
 from tripstar.operators.numbering import number_rows
 from tripstar.operators.star_joins import with_both_ends, with_source_name
@@ -75,7 +75,7 @@ def merge_trips(warehouse: Warehouse, raw: DataFrame) -> None:
         )
         loadable = staged.where(F.isnull("reasons")).drop("reasons")
         unseen = _unseen_trips(loadable, Star.of(warehouse))
-        trips = number_rows(unseen, order.rows, after=warehouse.highest_id(FACTS))
+        trips = materialize(unseen)
         added = trips.count()
         counts = dict(zip(MERGE_LOG.columns, (added, rows_read - unloadable - added, unloadable)))
         report = constants(spark, *(F.lit(count).alias(name) for name, count in counts.items()))
@@ -124,10 +124,12 @@ def _unseen_trips(staged: DataFrame, star: Star) -> DataFrame:
     """The first row of each trip that no stored fact equals.
 
     Only facts between points that the batch mentions can match, so the others are dropped
-    before their text is looked up.
+    before their text is looked up. Hashes will do for that, since the texts are compared later.
     """
-    mentioned = staging.point_mentions(staged).select(*POINT).distinct()
-    points = lookup(star.locations, mentioned, POINT, "left_semi", spread_by="id")
+    point = point_hash(POINT).alias("point")
+    mentioned = staging.point_mentions(staged).select(point).distinct()
+    stored = star.locations.select("id", *POINT, point)
+    points = lookup(stored, mentioned, "point", "left_semi", spread_by="id")
     placed = with_both_ends(star.facts, materialize(points.select("id", *POINT)), "inner")
     stored_identity = F.struct(
         *staging.ORIGIN_POINT,
