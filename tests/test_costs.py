@@ -13,7 +13,9 @@ from tripstar.id_sets import IdSet
 from tripstar.operators import dimensions, loading, numbering, staging
 from tripstar.plans import ingest
 from tripstar.plans.ingest import backfill
+from tripstar.plans.ingest.files import load_file_texts
 from tripstar.plans.ingest.setup import set_up_warehouse
+from tripstar.schema import FACTS
 from tripstar.sources import csv_files
 from tripstar.sources.warehouse import Warehouse
 from tripstar.streaming.landing import load_landed_files
@@ -102,3 +104,12 @@ def test_removing_a_long_run_of_facts_does_not_shuffle_the_rest(spark, root):
     assert rows_of(warehouse.read(FACTS), "id") == [(0,), (1,), (59_999,)]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
         assert "hashpartitioning" not in physical_plan(write.call_args.args[1])
+
+
+def test_small_saved_files_share_tasks(spark, stocked):
+    cores, before = spark.sparkContext.defaultParallelism, stocked.read(FACTS).count()
+    texts = spark.range(5 * cores).select("id", F.lit(csv_text(FIRST))).toDF("file_id", "content")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}), scan_tasks() as tasks:
+        load_file_texts(stocked, texts)
+    assert 0 < sum(tasks) <= 2 * cores
+    assert stocked.read(FACTS).count() == before + 5 * cores * len(FIRST)
