@@ -113,3 +113,10 @@ def test_small_saved_files_share_tasks(spark, stocked):
         load_file_texts(stocked, texts)
     assert 0 < sum(tasks) <= 2 * cores
     assert stocked.read(FACTS).count() == before + 5 * cores * len(FIRST)
+
+
+def test_a_saved_upload_is_a_single_file(spark, tmp_path):
+    texts = spark.range(3).select("id", F.lit(csv_text(FIRST))).toDF("file_id", "content")
+    csv_files.save_uploads(texts, str(tmp_path / "saved"))
+    saved = [path.read_bytes() for path in tmp_path.glob("saved/bundle=*/*")]
+    assert saved == [f"{csv_text(FIRST)}\n".encode()] * 3
